@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clintab.jobs.sqlparts import norm
+from clintab.jobs.sqlparts import norm, raw_date, raw_time
 from clintab.operators import terminology
 from clintab.plans import disposition as dsp
 from clintab.sources.tables import load_domain, load_tables
@@ -125,35 +125,6 @@ def codelist_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Plain SQL statements of the results above (DuckDB dialect).
 
-MDY = r"(\d{1,2})-(\d{1,2})-(\d{4}|\d{2})"
-HM = r"(\d{1,2}):(\d{2})"
-
-
-def _mdy(x: str) -> str:
-    y = f"CAST(regexp_extract({x}, '{MDY}', 3) AS INTEGER)"
-    year = (
-        f"CASE WHEN length(regexp_extract({x}, '{MDY}', 3)) = 4 THEN {y} "
-        f"WHEN {y} <= 68 THEN {y} + 2000 ELSE {y} + 1900 END"
-    )
-    text = (
-        f"lpad(CAST({year} AS VARCHAR), 4, '0') || '-' || lpad(regexp_extract({x}, '{MDY}', 1), 2, '0') "
-        f"|| '-' || lpad(regexp_extract({x}, '{MDY}', 2), 2, '0')"
-    )
-    return (
-        f"CASE WHEN coalesce(regexp_full_match({x}, '{MDY}'), false) "
-        f"THEN strftime(CAST(try_strptime({text}, '%Y-%m-%d') AS DATE), '%Y-%m-%d') END"
-    )
-
-
-def _hm(x: str) -> str:
-    h = f"CAST(regexp_extract({x}, '{HM}', 1) AS INTEGER)"
-    m = f"CAST(regexp_extract({x}, '{HM}', 2) AS INTEGER)"
-    return (
-        f"CASE WHEN coalesce(regexp_full_match({x}, '{HM}'), false) AND {h} <= 23 AND {m} <= 59 "
-        f"THEN lpad(CAST({h} AS VARCHAR), 2, '0') || ':' || regexp_extract({x}, '{HM}', 2) END"
-    )
-
-
 def _ds_ctes(corrected: bool) -> str:
     """CTEs ending in ``ds`` (all DS columns plus row_id and helpers)."""
     spell_norm = norm if corrected else (lambda c: c)
@@ -206,8 +177,8 @@ def _ds_ctes(corrected: bool) -> str:
     upper(CASE WHEN (IT_DSTERM IS NULL OR IT_DSTERM = '' OR IT_DSTERM = 'NA') AND {usable} THEN OTHERSP ELSE IT_DSTERM END) AS DSTERM,
     CASE WHEN (coded IS NULL OR coded = 'NA') AND {usable} THEN upper(OTHERSP) ELSE coded END AS DSDECOD,
     INSTANCE AS VISIT,
-    CASE WHEN {_hm('DSTMCOL')} IS NOT NULL THEN {_mdy('DSDTCOL')} || 'T' || {_hm('DSTMCOL')} ELSE {_mdy('DSDTCOL')} END AS DSDTC,
-    {_mdy('IT_DSSTDAT')} AS DSSTDTC,
+    CASE WHEN {raw_time('DSTMCOL')} IS NOT NULL THEN {raw_date('DSDTCOL')} || 'T' || {raw_time('DSTMCOL')} ELSE {raw_date('DSDTCOL')} END AS DSDTC,
+    {raw_date('IT_DSSTDAT')} AS DSSTDTC,
     OTHERSP, L,
     CASE WHEN regexp_matches(L, '^WEEK\\s*\\d') THEN CAST(regexp_extract(L, '\\d+', 0) AS INTEGER) END AS w
   FROM c

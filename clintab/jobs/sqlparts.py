@@ -53,3 +53,34 @@ def impute_flag(x: str, ignore_seconds: bool) -> str:
 
     sec = "" if ignore_seconds else f" WHEN {g(7)} = '' THEN 'S'"
     return f"CASE WHEN {ok} THEN CASE WHEN {g(3)} = '' THEN 'H' WHEN {g(5)} = '' THEN 'M'{sec} END END"
+
+
+MDY = r"(\d{1,2})-(\d{1,2})-(\d{4}|\d{2})"
+HM = r"(\d{1,2}):(\d{2})"
+
+
+def raw_date(x: str) -> str:
+    """Raw month-day-year text to ISO date text, null when invalid."""
+    y = f"CAST(regexp_extract({x}, '{MDY}', 3) AS INTEGER)"
+    year = (
+        f"CASE WHEN length(regexp_extract({x}, '{MDY}', 3)) = 4 THEN {y} "
+        f"WHEN {y} <= 68 THEN {y} + 2000 ELSE {y} + 1900 END"
+    )
+    text = (
+        f"lpad(CAST({year} AS VARCHAR), 4, '0') || '-' || lpad(regexp_extract({x}, '{MDY}', 1), 2, '0') "
+        f"|| '-' || lpad(regexp_extract({x}, '{MDY}', 2), 2, '0')"
+    )
+    return (
+        f"CASE WHEN coalesce(regexp_full_match({x}, '{MDY}'), false) "
+        f"THEN strftime(CAST(try_strptime({text}, '%Y-%m-%d') AS DATE), '%Y-%m-%d') END"
+    )
+
+
+def raw_time(x: str) -> str:
+    """Raw H:MM or HH:MM text to HH:MM, null when invalid."""
+    h = f"CAST(regexp_extract({x}, '{HM}', 1) AS INTEGER)"
+    m = f"CAST(regexp_extract({x}, '{HM}', 2) AS INTEGER)"
+    return (
+        f"CASE WHEN coalesce(regexp_full_match({x}, '{HM}'), false) AND {h} <= 23 AND {m} <= 59 "
+        f"THEN lpad(CAST({h} AS VARCHAR), 2, '0') || ':' || regexp_extract({x}, '{HM}', 2) END"
+    )
