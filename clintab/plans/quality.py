@@ -61,19 +61,23 @@ def passed_entries(ds_raw: DataFrame, quarantined: DataFrame) -> DataFrame:
     return ds_raw.join(quarantined.select("row_id").distinct(), "row_id", "left_anti")
 
 
-def dtc_profile(columns: Sequence[tuple[str, str, DataFrame]]) -> DataFrame:
+def dtc_profile(tables: Sequence[tuple[str, DataFrame, Sequence[str]]]) -> DataFrame:
     """Shape counts of ISO 8601 date columns.
 
-    ``columns`` lists (table name, column name, table).  One row per table,
-    column and shape that occurs, with rows and distinct subjects.
+    ``tables`` lists (table name, table, date columns).  Each table is scanned
+    once: its date columns become (column, value) pairs, so the scan reads
+    only USUBJID and those columns.  One row per table, column and shape that
+    occurs, with rows and distinct subjects.
     """
-    parts = [
-        df.select(
-            F.lit(table).alias("TABLE_NAME"), F.lit(col).alias("COLUMN_NAME"),
-            dtc_shape(F.col(col)).alias("SHAPE"), "USUBJID",
+    parts = []
+    for name, df, columns in tables:
+        pairs = F.explode(F.array(*[
+            F.struct(F.lit(c).alias("COLUMN_NAME"), dtc_shape(F.col(c)).alias("SHAPE")) for c in columns
+        ])).alias("p")
+        parts.append(
+            df.select(F.lit(name).alias("TABLE_NAME"), "USUBJID", pairs)
+            .select("TABLE_NAME", "p.COLUMN_NAME", "p.SHAPE", "USUBJID")
         )
-        for table, col, df in columns
-    ]
     stacked = parts[0]
     for p in parts[1:]:
         stacked = stacked.unionByName(p)
