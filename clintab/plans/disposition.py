@@ -1,11 +1,13 @@
 """Standard disposition table (DS) from raw disposition form entries.
 
 Plan shape: row-level columns (identifiers, term and decode fallbacks,
-category, ISO dates, visit-label parsing) are plain projections; the optional
-codelist decode is a broadcast join to a one-row-per-spelling lookup of one
-codelist.  Every per-subject step (sequence number, reference date, study
-day, week ranks, running visit counter) is a window over the same
-``USUBJID`` partitioning, so Spark shuffles the entries once.
+category, ISO dates, visit-label parsing) are plain projections; the codelist
+decode is a broadcast join to a one-row-per-spelling lookup of one codelist.
+The per-subject steps never put a subject's entries in one task: sequence
+numbers and the running visit counter come from ``sequence_within`` (range
+partitions plus per-subject offsets), the reference date from the same
+per-subject aggregation, and week ranks from the distinct (subject, week)
+pairs, whose number per subject is bounded by the visit calendar.
 """
 
 from __future__ import annotations
@@ -13,9 +15,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clintab.functions.dates import raw_hm_to_iso, raw_mdy_to_iso, raw_to_iso8601, study_day
+from clintab.functions.dates import raw_to_iso8601, study_day
 from clintab.functions.text import blank_to_null, is_missing, normalize_text, paste
-from clintab.operators.records import dense_rank_non_null, number_rows, running_count
+from clintab.operators.records import DEFAULT_MAX_KEY_ROWS, number_rows, sequence_within
 from clintab.operators.terminology import codelist_lookup, map_to_terms, standard_terms
 
 DISPOSITION_CODELIST = "C90021"
@@ -145,55 +147,109 @@ def with_row_columns(raw: DataFrame, study_ct: DataFrame, corrected: bool = Fals
     ).drop("OTHERSP")
 
 
-def sequence_window() -> Window:
+def sequence_order() -> list[Column]:
     """Each subject's entries by DSSTDTC text (nulls last), then row_id."""
-    return Window.partitionBy("USUBJID").orderBy(F.asc_nulls_last("DSSTDTC"), F.asc("row_id"))
+    return [F.asc_nulls_last("DSSTDTC"), F.asc("row_id")]
 
 
-def visit_number_column(corrected: bool = False) -> Column:
-    """VISITNUM from the label, the subject's week ranks and a running counter.
+def _labels(L: Column) -> dict[str, Column]:
+    return {
+        "screening": L.startswith("SCREENING"),
+        "baseline": L == "BASELINE",
+        "unscheduled": L.startswith("UNSCHEDULED"),
+    }
+
 
-    As written the counter counts every non-screening entry so far and is null
-    from the first null label on; ``corrected`` counts only entries with
-    unplanned labels, and a null label nulls only its own row.
+def counter_flag(corrected: bool = False) -> Column:
+    """Rows the running visit counter counts.
+
+    As written: every entry whose label does not start with SCREENING (null
+    for a null label, which nulls the counter from there on).  Corrected: only
+    non-null labels that meet none of the screening, baseline, week and
+    unscheduled rules.
     """
     L = F.col("_L")
-    screening = L.startswith("SCREENING")
-    baseline = L == "BASELINE"
-    week = F.col("_week").isNotNull()
-    unscheduled = L.startswith("UNSCHEDULED")
-    rank = dense_rank_non_null(F.col("_week"), ["USUBJID"])
-    n_weeks = F.coalesce(F.max(rank).over(Window.partitionBy("USUBJID")), F.lit(0))
-    if corrected:
-        other = L.isNotNull() & ~(
-            F.coalesce(screening, F.lit(False)) | F.coalesce(baseline, F.lit(False))
-            | week | F.coalesce(unscheduled, F.lit(False))
-        )
-        counter = running_count(other, sequence_window(), propagate_null=False)
-    else:
-        counter = running_count(~screening, sequence_window(), propagate_null=True)
+    lab = _labels(L)
+    if not corrected:
+        return ~lab["screening"]
+    planned = (
+        F.coalesce(lab["screening"], F.lit(False)) | F.coalesce(lab["baseline"], F.lit(False))
+        | F.col("_week").isNotNull() | F.coalesce(lab["unscheduled"], F.lit(False))
+    )
+    return L.isNotNull() & ~planned
+
+
+def week_table(rows: DataFrame) -> DataFrame:
+    """Distinct (subject, week) pairs with the week's dense rank and the
+    subject's number of distinct weeks.
+
+    Ranks are taken over the distinct pairs, which per subject are bounded by
+    the visit calendar, not by the number of entries.
+    """
+    weeks = rows.select("USUBJID", "_week").where(F.col("_week").isNotNull()).distinct()
+    subject = Window.partitionBy("USUBJID")
+    return weeks.select(
+        "USUBJID", "_week",
+        F.row_number().over(subject.orderBy("_week")).alias("_week_rank"),
+        F.count(F.lit(1)).over(subject).alias("_n_weeks"),
+    )
+
+
+def with_week_ranks(rows: DataFrame) -> DataFrame:
+    """Add _week_rank (null without a week) and _n_weeks (0 without weeks)."""
+    table = week_table(rows)
+    ranks = table.select(F.col("USUBJID").alias("_wu"), F.col("_week").alias("_ww"), "_week_rank")
+    totals = table.select(F.col("USUBJID").alias("_nu"), "_n_weeks").distinct()
+    out = rows.join(ranks, (F.col("USUBJID") == F.col("_wu")) & (F.col("_week") == F.col("_ww")), "left")
+    out = out.join(totals, F.col("USUBJID") == F.col("_nu"), "left")
+    return out.withColumn("_n_weeks", F.coalesce(F.col("_n_weeks"), F.lit(0))).drop("_wu", "_ww", "_nu")
+
+
+def visit_number_column(corrected: bool = False) -> Column:
+    """VISITNUM from the label, week rank, week count and running counter _c."""
+    L = F.col("_L")
+    lab = _labels(L)
     number = (
-        F.when(screening, 0).when(baseline, 1).when(week, 1 + rank).when(unscheduled, 99)
+        F.when(lab["screening"], 0).when(lab["baseline"], 1)
+        .when(F.col("_week").isNotNull(), 1 + F.col("_week_rank"))
+        .when(lab["unscheduled"], 99)
     )
     if corrected:
         number = number.when(L.isNull(), F.lit(None))
-    return number.otherwise(1 + n_weeks + counter).cast("int")
+    return number.otherwise(1 + F.col("_n_weeks") + F.col("_c")).cast("int")
+
+
+def sequenced(
+    rows: DataFrame, corrected: bool = False, per_key: dict | None = None,
+    max_key_rows: int | None = DEFAULT_MAX_KEY_ROWS,
+) -> DataFrame:
+    """rows with DSSEQ and the running visit counter _c, skew-safe per subject."""
+    return sequence_within(
+        rows, ["USUBJID"], sequence_order(), seq_name="DSSEQ",
+        counts={"_c": counter_flag(corrected)},
+        propagate_null=() if corrected else ("_c",),
+        per_key=per_key, max_rows_per_task=max_key_rows,
+    )
 
 
-def build_ds(ds_raw: DataFrame, study_ct: DataFrame, corrected: bool = False) -> DataFrame:
+def build_ds(
+    ds_raw: DataFrame, study_ct: DataFrame, corrected: bool = False,
+    max_key_rows: int | None = DEFAULT_MAX_KEY_ROWS,
+) -> DataFrame:
     """The 12-column DS table, one row per raw entry (double entries included).
 
     ``corrected`` decodes through the whole codelist, treats 'NA' other-specify
-    text as missing everywhere and counts only unplanned visits.
+    text as missing everywhere and counts only unplanned visits.  Subjects
+    with more than ``max_key_rows`` entries switch the per-subject numbering
+    to range partitions (``None`` always uses them).
     """
     rows = with_row_columns(ds_raw, study_ct, corrected)
-    subject = Window.partitionBy("USUBJID")
     start = F.try_to_date(F.col("DSSTDTC"), "yyyy-MM-dd")
-    reference = F.min(F.when(F.col("DSDECOD") == RANDOMIZED, start)).over(subject)
-    out = rows.select(
+    reference = F.min(F.when(F.col("DSDECOD") == RANDOMIZED, start))
+    seq = sequenced(rows, corrected, per_key={"_ref": reference}, max_key_rows=max_key_rows)
+    out = with_week_ranks(seq).select(
         "*",
-        F.row_number().over(sequence_window()).cast("int").alias("DSSEQ"),
-        study_day(start, reference).cast("int").alias("DSSTDY"),
+        study_day(start, F.col("_ref")).cast("int").alias("DSSTDY"),
         visit_number_column(corrected).alias("VISITNUM"),
     )
     return out.select("row_id", *DS_COLUMNS)
@@ -234,20 +290,17 @@ def _subject_rows(ds_raw: DataFrame) -> DataFrame:
 
 
 def visit_numbers(ds_raw: DataFrame, corrected: bool = False) -> DataFrame:
-    return _subject_rows(ds_raw).select(
-        "row_id", "USUBJID", visit_number_column(corrected).alias("VISITNUM")
-    )
+    rows = with_week_ranks(sequenced(_subject_rows(ds_raw), corrected))
+    return rows.select("row_id", "USUBJID", visit_number_column(corrected).alias("VISITNUM"))
 
 
 def week_ranks(ds_raw: DataFrame) -> DataFrame:
     """Per entry: week number, its dense rank among the subject's weeks, and
     the subject's number of distinct weeks."""
-    rows = _subject_rows(ds_raw)
-    rank = dense_rank_non_null(F.col("_week"), ["USUBJID"])
-    n_weeks = F.coalesce(F.max(rank).over(Window.partitionBy("USUBJID")), F.lit(0))
+    rows = with_week_ranks(_subject_rows(ds_raw))
     return rows.select(
         "row_id", "USUBJID", F.col("_week").alias("week"),
-        rank.cast("int").alias("week_rank"), n_weeks.cast("int").alias("week_max"),
+        F.col("_week_rank").cast("int").alias("week_rank"), F.col("_n_weeks").cast("int").alias("week_max"),
     )
 
 
@@ -263,12 +316,8 @@ def subject_week_max(ds_raw: DataFrame) -> DataFrame:
 
 
 def running_visit_count(ds_raw: DataFrame) -> DataFrame:
-    rows = _subject_rows(ds_raw)
-    counter = running_count(~F.col("_L").startswith("SCREENING"), sequence_window())
-    return rows.select(
-        "row_id", "USUBJID", F.row_number().over(sequence_window()).cast("int").alias("DSSEQ"),
-        counter.cast("bigint").alias("OTHER_N"),
-    )
+    rows = sequenced(_subject_rows(ds_raw))
+    return rows.select("row_id", "USUBJID", "DSSEQ", F.col("_c").cast("bigint").alias("OTHER_N"))
 
 
 def visit_week_parse(ds_raw: DataFrame) -> DataFrame:

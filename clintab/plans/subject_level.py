@@ -11,12 +11,12 @@ holding a large share of the vital-sign rows is never one task's whole load.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clintab.functions.dates import complete_date_value, impute_datetime, iso_to_date, study_day
 from clintab.functions.text import blanks_to_null, normalize_text
-from clintab.operators.records import EventSource, stack_events
+from clintab.operators.records import EventSource, sequence_within, stack_events
 
 KEYS = ["STUDYID", "USUBJID"]
 SCREEN_FAILURE = "SCREEN FAILURE"
@@ -256,6 +256,11 @@ def ae_study_day(ae: DataFrame, dm: DataFrame) -> DataFrame:
 
 
 def resequence(ae: DataFrame) -> DataFrame:
-    """Renumber each subject's events 1..n by start text (nulls last), then AESEQ."""
-    w = Window.partitionBy(*KEYS).orderBy(F.asc_nulls_last("AESTDTC"), F.asc("AESEQ"))
-    return ae.select(*KEYS, F.row_number().over(w).alias("NEWSEQ"), "AESEQ", "AESTDTC")
+    """Renumber each subject's events 1..n by start text (nulls last), then AESEQ.
+
+    Numbered with range partitions and per-subject offsets, so a subject with
+    a large share of the events is spread over many tasks.
+    """
+    rows = ae.select(*KEYS, "AESEQ", "AESTDTC")
+    out = sequence_within(rows, KEYS, [F.asc_nulls_last("AESTDTC"), F.asc("AESEQ")], seq_name="NEWSEQ")
+    return out.select(*KEYS, "NEWSEQ", "AESEQ", "AESTDTC")
