@@ -125,7 +125,7 @@ def codelist_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Plain SQL statements of the results above (DuckDB dialect).
 
-def _ds_ctes(corrected: bool) -> str:
+def _ds_ctes(corrected: bool, source: str = "ds_raw") -> str:
     """CTEs ending in ``ds`` (all DS columns plus row_id and helpers)."""
     spell_norm = norm if corrected else (lambda c: c)
     usable = "(OTHERSP IS NOT NULL AND OTHERSP <> ''" + (" AND OTHERSP <> 'NA')" if corrected else ")")
@@ -158,7 +158,7 @@ def _ds_ctes(corrected: bool) -> str:
     return f"""r AS (
   SELECT *, '01-' || coalesce(PATNUM, 'NA') AS USUBJID,
     nullif({norm('IT_DSDECOD')}, '') AS v, {norm('INSTANCE')} AS L
-  FROM ds_raw
+  FROM {source}
 ), terms AS (
   SELECT DISTINCT {norm('term_value')} AS term FROM study_ct WHERE codelist_code = 'C90021'
 ), sp AS (
@@ -198,32 +198,32 @@ def _ds_ctes(corrected: bool) -> str:
 )"""
 
 
-def _ds_select(corrected: bool, cols: str, order: str = "") -> str:
-    return f"WITH {_ds_ctes(corrected)}\nSELECT {cols} FROM ds {order}"
+def ds_select(corrected: bool, cols: str, order: str = "", source: str = "ds_raw") -> str:
+    return f"WITH {_ds_ctes(corrected, source)}\nSELECT {cols} FROM ds {order}"
 
 
-_DS_COLS = (
+DS_COLUMNS_SQL = (
     "STUDYID, DOMAIN, USUBJID, DSSEQ, DSTERM, DSDECOD, DSCAT, VISITNUM, VISIT, DSDTC, DSSTDTC, "
     "CAST(CASE WHEN dd >= 0 THEN dd + 1 ELSE dd END AS INTEGER) AS DSSTDY"
 )
-BUILD_DS_SQL = _ds_select(False, _DS_COLS, "ORDER BY USUBJID, DSSEQ")
-BUILD_DS_CORRECTED_SQL = _ds_select(True, _DS_COLS, "ORDER BY USUBJID, DSSEQ")
-RAW_TO_ISO8601_SQL = _ds_select(False, "row_id, DSDTC, DSSTDTC")
-TERM_FALLBACK_SQL = _ds_select(False, "row_id, DSTERM")
-DECODE_FALLBACK_SQL = _ds_select(False, "row_id, DSDECOD")
-DISPOSITION_CATEGORY_SQL = _ds_select(False, "row_id, DSCAT")
-VISIT_NUMBER_SQL = _ds_select(False, "row_id, USUBJID, VISITNUM")
-DOMAIN_IDENTIFIERS_SQL = _ds_select(False, "row_id, STUDYID, DOMAIN, USUBJID, VISIT")
-DENSE_RANK_WEEKS_SQL = _ds_select(
+BUILD_DS_SQL = ds_select(False, DS_COLUMNS_SQL, "ORDER BY USUBJID, DSSEQ")
+BUILD_DS_CORRECTED_SQL = ds_select(True, DS_COLUMNS_SQL, "ORDER BY USUBJID, DSSEQ")
+RAW_TO_ISO8601_SQL = ds_select(False, "row_id, DSDTC, DSSTDTC")
+TERM_FALLBACK_SQL = ds_select(False, "row_id, DSTERM")
+DECODE_FALLBACK_SQL = ds_select(False, "row_id, DSDECOD")
+DISPOSITION_CATEGORY_SQL = ds_select(False, "row_id, DSCAT")
+VISIT_NUMBER_SQL = ds_select(False, "row_id, USUBJID, VISITNUM")
+DOMAIN_IDENTIFIERS_SQL = ds_select(False, "row_id, STUDYID, DOMAIN, USUBJID, VISIT")
+DENSE_RANK_WEEKS_SQL = ds_select(
     False,
     "row_id, USUBJID, w AS week, CAST(CASE WHEN w IS NOT NULL THEN dense_rank() OVER "
     "(PARTITION BY USUBJID ORDER BY w NULLS LAST) END AS INTEGER) AS week_rank, CAST(n_weeks AS INTEGER) AS week_max",
 )
-SUBJECT_WEEK_MAX_SQL = _ds_select(
+SUBJECT_WEEK_MAX_SQL = ds_select(
     False, "USUBJID, CAST(count(DISTINCT w) AS BIGINT) AS N_WEEKS, CAST(count(DISTINCT w) + 1 AS BIGINT) AS MAXSCHED",
     "GROUP BY USUBJID",
 )
-RUNNING_VISIT_COUNT_SQL = _ds_select(
+RUNNING_VISIT_COUNT_SQL = ds_select(
     False,
     "row_id, USUBJID, DSSEQ, CAST(CASE WHEN max(CASE WHEN L IS NULL THEN 1 ELSE 0 END) OVER "
     "(PARTITION BY USUBJID ORDER BY DSSEQ ROWS UNBOUNDED PRECEDING) = 1 THEN NULL ELSE "
