@@ -128,10 +128,14 @@ def safety_outputs_batch(spark: SparkSession, data_dir: str, out_dir: str | None
         "STUDYID", "USUBJID", "TRT01A", "AEDECOD", "AESOC", "AESEV", "TRTEMFL"
     ).checkpoint(eager=True)
     adsl = load_domain(spark, data_dir, "adsl").select("STUDYID", "USUBJID", "TRT01A").checkpoint(eager=True)
+    # File formats compare column names without case, so the summary table's
+    # arm denominator N is stored as N_ARM next to the subject count n.
+    summary = safety.teae_summary_table(adae, adsl)
+    summary = summary.toDF(*[c if c != "N" else "N_ARM" for c in summary.columns])
     outputs = {
         "severity_distribution": safety.severity_distribution(adae),
         "top_ae_incidence": safety.top_ae_incidence(adae),
-        "teae_summary_table": safety.teae_summary_table(adae, adsl),
+        "teae_summary_table": summary,
     }
     for name, df in outputs.items():
         df.write.mode("overwrite").parquet(f"{out}/{name}")
