@@ -25,8 +25,13 @@ ISO_DATETIME = r"^(\d{4}-\d{2}-\d{2})(T([01]\d|2[0-3])(:([0-5]\d)(:([0-5]\d))?)?
 
 
 def _calendar_date(text: Column) -> Column:
-    """yyyy-MM-dd text to a date; impossible days give null."""
-    return F.try_to_date(text, "yyyy-MM-dd")
+    """Text already shaped YYYY-MM-DD to a date; impossible days give null.
+
+    A plain cast, which parses without a formatter, is several times cheaper
+    than a pattern parse; callers check the shape first, since a cast alone
+    would also accept partial forms such as '2021-03'.
+    """
+    return text.try_cast("date")
 
 
 def raw_mdy_to_iso(col: Column) -> Column:

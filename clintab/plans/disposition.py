@@ -244,7 +244,7 @@ def build_ds(
     to range partitions (``None`` always uses them).
     """
     rows = with_row_columns(ds_raw, study_ct, corrected)
-    start = F.try_to_date(F.col("DSSTDTC"), "yyyy-MM-dd")
+    start = F.col("DSSTDTC").try_cast("date")
     reference = F.min(F.when(F.col("DSDECOD") == RANDOMIZED, start))
     seq = sequenced(rows, corrected, per_key={"_ref": reference}, max_key_rows=max_key_rows)
     out = with_week_ranks(seq).select(
