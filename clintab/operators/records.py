@@ -40,12 +40,15 @@ def number_rows(
     scratch_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = _cols(order)
+    # Persisted so sampling the range boundaries does not recompute the input.
+    source = df.persist()
     placed = (
-        df.repartitionByRange(n, *order_cols)
+        source.repartitionByRange(n, *order_cols)
         .sortWithinPartitions(*order_cols)
         .withColumn("_rid", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
+    source.unpersist()
     part = F.shiftright("_rid", 33)
     sizes = placed.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
@@ -244,6 +247,7 @@ def sequence_within(
     full_order = key_cols + _cols(order)
     flag_cols = {f"_f_{k}": F.coalesce(c, F.lit(False)).cast("long") for k, c in counts.items()}
     null_cols = {f"_n_{k}": counts[k].isNull() for k in propagate_null}
+    # Persisted so sampling the range boundaries does not recompute the input.
     body = df.withColumns({**flag_cols, **null_cols}).persist()
     placed = (
         body.repartitionByRange(n, *full_order)

@@ -6,8 +6,8 @@ decode is a broadcast join to a one-row-per-spelling lookup of one codelist.
 The per-subject steps never put a subject's entries in one task: sequence
 numbers and the running visit counter come from ``sequence_within`` (range
 partitions plus per-subject offsets), the reference date from the same
-per-subject aggregation, and week ranks from the distinct (subject, week)
-pairs, whose number per subject is bounded by the visit calendar.
+per-subject aggregation, and week ranks from each subject's set of distinct
+weeks, gathered in that same aggregation and bounded by the visit calendar.
 """
 
 from __future__ import annotations
@@ -179,30 +179,30 @@ def counter_flag(corrected: bool = False) -> Column:
     return L.isNotNull() & ~planned
 
 
-def week_table(rows: DataFrame) -> DataFrame:
-    """Distinct (subject, week) pairs with the week's dense rank and the
-    subject's number of distinct weeks.
+def week_set() -> Column:
+    """Per-subject aggregate: the subject's distinct week numbers.
 
-    Ranks are taken over the distinct pairs, which per subject are bounded by
-    the visit calendar, not by the number of entries.
+    Bounded by the visit calendar, not by the number of entries.
     """
-    weeks = rows.select("USUBJID", "_week").where(F.col("_week").isNotNull()).distinct()
-    subject = Window.partitionBy("USUBJID")
-    return weeks.select(
-        "USUBJID", "_week",
-        F.row_number().over(subject.orderBy("_week")).alias("_week_rank"),
-        F.count(F.lit(1)).over(subject).alias("_n_weeks"),
-    )
+    return F.collect_set("_week")
+
+
+def week_columns(weeks: Column) -> dict[str, Column]:
+    """_week_rank (dense rank of the row's week, smallest 1; null without a
+    week) and _n_weeks (number of distinct weeks) from the subject's week set."""
+    week = F.col("_week")
+    smaller = F.size(F.filter(weeks, lambda x: x < week))
+    return {
+        "_week_rank": F.when(week.isNotNull(), smaller + 1),
+        "_n_weeks": F.coalesce(F.size(weeks), F.lit(0)),
+    }
 
 
 def with_week_ranks(rows: DataFrame) -> DataFrame:
-    """Add _week_rank (null without a week) and _n_weeks (0 without weeks)."""
-    table = week_table(rows)
-    ranks = table.select(F.col("USUBJID").alias("_wu"), F.col("_week").alias("_ww"), "_week_rank")
-    totals = table.select(F.col("USUBJID").alias("_nu"), "_n_weeks").distinct()
-    out = rows.join(ranks, (F.col("USUBJID") == F.col("_wu")) & (F.col("_week") == F.col("_ww")), "left")
-    out = out.join(totals, F.col("USUBJID") == F.col("_nu"), "left")
-    return out.withColumn("_n_weeks", F.coalesce(F.col("_n_weeks"), F.lit(0))).drop("_wu", "_ww", "_nu")
+    """Add _week_rank and _n_weeks via a per-subject aggregation joined back."""
+    sets = rows.groupBy(F.col("USUBJID").alias("_wu")).agg(week_set().alias("_weeks"))
+    out = rows.join(sets, F.col("USUBJID") == F.col("_wu"), "left")
+    return out.withColumns(week_columns(F.col("_weeks"))).drop("_wu", "_weeks")
 
 
 def visit_number_column(corrected: bool = False) -> Column:
@@ -246,8 +246,10 @@ def build_ds(
     rows = with_row_columns(ds_raw, study_ct, corrected)
     start = F.col("DSSTDTC").try_cast("date")
     reference = F.min(F.when(F.col("DSDECOD") == RANDOMIZED, start))
-    seq = sequenced(rows, corrected, per_key={"_ref": reference}, max_key_rows=max_key_rows)
-    out = with_week_ranks(seq).select(
+    seq = sequenced(
+        rows, corrected, per_key={"_ref": reference, "_weeks": week_set()}, max_key_rows=max_key_rows
+    )
+    out = seq.withColumns(week_columns(F.col("_weeks"))).select(
         "*",
         study_day(start, F.col("_ref")).cast("int").alias("DSSTDY"),
         visit_number_column(corrected).alias("VISITNUM"),
@@ -290,7 +292,8 @@ def _subject_rows(ds_raw: DataFrame) -> DataFrame:
 
 
 def visit_numbers(ds_raw: DataFrame, corrected: bool = False) -> DataFrame:
-    rows = with_week_ranks(sequenced(_subject_rows(ds_raw), corrected))
+    rows = sequenced(_subject_rows(ds_raw), corrected, per_key={"_weeks": week_set()})
+    rows = rows.withColumns(week_columns(F.col("_weeks")))
     return rows.select("row_id", "USUBJID", visit_number_column(corrected).alias("VISITNUM"))
 
 
