@@ -101,6 +101,11 @@ def stacked_bar_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return safety.stacked_bar_data(_adae(spark, data_dir))
 
 
+def teae_max_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subjects per arm and term by their worst treatment-emergent severity."""
+    return safety.worst_severity(_adae(spark, data_dir))
+
+
 def left_join_adsl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each analysis adverse event with its planned arm and safety flag."""
     return safety.attach_subject_columns(_adae(spark, data_dir), load_domain(spark, data_dir, "adsl"))
@@ -323,3 +328,14 @@ SELECT CAST(d.row_order AS INTEGER) AS row_order, d.level, d.AESOC, d.AEDECOD, a
 FROM disp d CROSS JOIN arms a
 LEFT JOIN cnt c ON c.level = d.level AND c.arm = a.arm
   AND c.AESOC IS NOT DISTINCT FROM d.AESOC AND c.AEDECOD IS NOT DISTINCT FROM d.AEDECOD"""
+
+TEAE_MAX_SEVERITY_SQL = """WITH t AS (
+  SELECT TRT01A, AEDECOD, USUBJID,
+    CASE AESEV WHEN 'MILD' THEN 1 WHEN 'MODERATE' THEN 2 WHEN 'SEVERE' THEN 3 END AS p
+  FROM adae
+  WHERE TRTEMFL = 'Y' AND USUBJID IS NOT NULL AND TRT01A IS NOT NULL AND AEDECOD IS NOT NULL
+), w AS (SELECT TRT01A, AEDECOD, USUBJID, max(p) AS p FROM t GROUP BY TRT01A, AEDECOD, USUBJID)
+SELECT TRT01A, AEDECOD, CASE p WHEN 1 THEN 'MILD' WHEN 2 THEN 'MODERATE' WHEN 3 THEN 'SEVERE' END AS AESEV,
+  CAST(p AS INTEGER) AS AESEVN, COUNT(*) AS n,
+  CAST(COUNT(*) AS DOUBLE) / SUM(COUNT(*)) OVER (PARTITION BY TRT01A, AEDECOD) AS Percent
+FROM w GROUP BY TRT01A, AEDECOD, p"""

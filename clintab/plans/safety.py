@@ -219,6 +219,29 @@ def stacked_bar_data(adae: DataFrame, levels: list[str] = SEVERITY_LEVELS) -> Da
     )
 
 
+def worst_severity(adae: DataFrame, levels: list[str] = SEVERITY_LEVELS) -> DataFrame:
+    """Subjects per arm and term by their worst treatment-emergent severity.
+
+    Each subject counts once per arm and term, at the highest listed level
+    among its records; a subject whose records all carry unlisted severities
+    falls in the null group.  Percent is the share of the term's subjects in
+    the arm.  Both reductions aggregate partially before their shuffles.
+    """
+    label, position = ordered_category(F.col("AESEV"), levels)
+    per_subject = (
+        adae.where(is_teae() & F.col(SUBJ).isNotNull() & F.col(ARM).isNotNull() & F.col(TERM).isNotNull())
+        .select(ARM, TERM, SUBJ, position.alias("_p"))
+        .groupBy(ARM, TERM, SUBJ).agg(F.max("_p").alias("AESEVN"))
+    )
+    names = F.array(*[F.lit(v) for v in levels])
+    counts = per_subject.groupBy(ARM, TERM, "AESEVN").agg(F.count(F.lit(1)).alias("n"))
+    share = F.col("n") / F.sum("n").over(Window.partitionBy(ARM, TERM))
+    return counts.select(
+        ARM, TERM, F.when(F.col("AESEVN").isNotNull(), F.element_at(names, F.col("AESEVN"))).alias("AESEV"),
+        F.col("AESEVN").cast("int").alias("AESEVN"), "n", share.alias("Percent"),
+    )
+
+
 def attach_subject_columns(
     adae: DataFrame, adsl: DataFrame, columns: tuple[str, ...] = ("TRT01P", "SAFFL")
 ) -> DataFrame:

@@ -10,7 +10,7 @@ SQL_JOBS = [
     "subjects_per_arm", "subject_count", "wald_interval", "top_ae_incidence",
     "top_ae_incidence_corrected", "top_ae_incidence_by_study", "forest_plot_data",
     "severity_distribution", "stacked_bar_data", "ordered_severity", "left_join_adsl",
-    "teae_summary_table",
+    "teae_summary_table", "teae_max_severity",
 ]
 
 
@@ -113,3 +113,9 @@ def test_summary_counts_recounted_not_summed(spark):
     soc = [r for r in rows if r.level == "SOC" and r.arm == "A"][0]
     assert soc.n == 1 and soc.N == 2 and soc.pct == 50.0
     assert sorted(r.row_order for r in rows if r.arm == "Total") == [1, 2, 3, 4]
+
+
+def test_worst_severity_worked_example(spark):
+    got = {(r.TRT01A, r.AEDECOD, r.AESEV): (r.n, round(r.Percent, 6)) for r in safety.worst_severity(_adae(spark, WORKED)).collect()}
+    assert got == {("A", "RASH", "SEVERE"): (1, 0.5), ("A", "RASH", "MILD"): (1, 0.5),
+                   ("A", "NAUSEA", None): (1, 1.0), ("B", "COUGH", "MODERATE"): (1, 1.0), ("B", "RASH", None): (1, 1.0)}
