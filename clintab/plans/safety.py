@@ -227,7 +227,7 @@ def worst_severity(adae: DataFrame, levels: list[str] = SEVERITY_LEVELS) -> Data
     falls in the null group.  Percent is the share of the term's subjects in
     the arm.  Both reductions aggregate partially before their shuffles.
     """
-    label, position = ordered_category(F.col("AESEV"), levels)
+    _, position = ordered_category(F.col("AESEV"), levels)
     per_subject = (
         adae.where(is_teae() & F.col(SUBJ).isNotNull() & F.col(ARM).isNotNull() & F.col(TERM).isNotNull())
         .select(ARM, TERM, SUBJ, position.alias("_p"))
