@@ -8,23 +8,30 @@ from pyspark.sql import functions as F
 from clintab.jobs.sqlparts import norm, raw_date, raw_time
 from clintab.operators import terminology
 from clintab.plans import disposition as dsp
-from clintab.sources.tables import load_domain, load_tables
+from clintab.sources.tables import load_domain, load_tables, write_ordered
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_domain(spark, data_dir, "ds_raw")
 
 
-def build_ds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The disposition table as the derivation is written, ordered by subject and sequence."""
+def build_ds(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The disposition table as the derivation is written, ordered by subject
+    and sequence; also written as Parquet at ``path`` when given."""
     raw, ct = load_tables(spark, data_dir, "ds_raw", "study_ct")
-    return dsp.build_ds(raw, ct).drop("row_id").orderBy("USUBJID", "DSSEQ")
+    ds = dsp.build_ds(raw, ct).drop("row_id")
+    if path:
+        write_ordered(ds, path, ["USUBJID", "DSSEQ"])
+    return ds.orderBy("USUBJID", "DSSEQ")
 
 
-def build_ds_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The disposition table with the derivation's evident intent."""
+def build_ds_corrected(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The disposition table with the derivation's evident intent; written at ``path`` when given."""
     raw, ct = load_tables(spark, data_dir, "ds_raw", "study_ct")
-    return dsp.build_ds(raw, ct, corrected=True).drop("row_id").orderBy("USUBJID", "DSSEQ")
+    ds = dsp.build_ds(raw, ct, corrected=True).drop("row_id")
+    if path:
+        write_ordered(ds, path, ["USUBJID", "DSSEQ"])
+    return ds.orderBy("USUBJID", "DSSEQ")
 
 
 def raw_to_iso8601(spark: SparkSession, data_dir: str) -> DataFrame:

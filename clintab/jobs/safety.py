@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clintab.plans import safety
 from clintab.session import scratch_path
-from clintab.sources.tables import load_domain
+from clintab.sources.tables import load_domain, write_ordered
 
 
 def _adae(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,9 +116,21 @@ def ae_listing_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     return safety.ae_listing_sorted(_adae(spark, data_dir))
 
 
-def teae_summary_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summary of treatment-emergent events by body system and term, per arm."""
-    return safety.teae_summary_table(_adae(spark, data_dir), load_domain(spark, data_dir, "adsl"))
+def teae_summary_table(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Summary of treatment-emergent events by body system and term, per arm.
+
+    When ``path`` is given the table is also written there for rendering, in
+    display order (row, then arm); file formats compare names without case,
+    so the arm denominator N is stored as N_ARM next to the count n.
+    """
+    table = safety.teae_summary_table(_adae(spark, data_dir), load_domain(spark, data_dir, "adsl"))
+    if path:
+        write_ordered(_stored_summary(table), path, ["row_order", "arm"])
+    return table
+
+
+def _stored_summary(table: DataFrame) -> DataFrame:
+    return table.toDF(*[c if c != "N" else "N_ARM" for c in table.columns])
 
 
 def safety_outputs_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -133,10 +145,7 @@ def safety_outputs_batch(spark: SparkSession, data_dir: str, out_dir: str | None
         "STUDYID", "USUBJID", "TRT01A", "AEDECOD", "AESOC", "AESEV", "TRTEMFL"
     ).checkpoint(eager=True)
     adsl = load_domain(spark, data_dir, "adsl").select("STUDYID", "USUBJID", "TRT01A").checkpoint(eager=True)
-    # File formats compare column names without case, so the summary table's
-    # arm denominator N is stored as N_ARM next to the subject count n.
-    summary = safety.teae_summary_table(adae, adsl)
-    summary = summary.toDF(*[c if c != "N" else "N_ARM" for c in summary.columns])
+    summary = _stored_summary(safety.teae_summary_table(adae, adsl))
     outputs = {
         "severity_distribution": safety.severity_distribution(adae),
         "top_ae_incidence": safety.top_ae_incidence(adae),

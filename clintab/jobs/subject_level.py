@@ -9,7 +9,7 @@ from clintab.functions.dates import impute_datetime, is_complete_date, iso_to_da
 from clintab.functions.text import blanks_to_null as blanks_to_null_df
 from clintab.jobs.sqlparts import complete_date, impute, impute_flag, is_complete, iso_date, norm
 from clintab.plans import subject_level as sl
-from clintab.sources.tables import load_domain, load_tables
+from clintab.sources.tables import load_domain, load_tables, write_ordered
 
 
 def load_ex(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,15 +106,22 @@ def last_known_alive(spark: SparkSession, data_dir: str) -> DataFrame:
     return sl.last_known_alive(dm, vs, ae, ds)
 
 
-def build_adsl(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The subject-level table as the derivation is written, ordered by subject."""
-    return sl.build_adsl(*load_tables(spark, data_dir, "dm", "ex", "vs", "ae", "ds")).orderBy("USUBJID", "STUDYID")
+def build_adsl(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The subject-level table as the derivation is written, ordered by subject;
+    also written as Parquet at ``path`` when given."""
+    adsl = sl.build_adsl(*load_tables(spark, data_dir, "dm", "ex", "vs", "ae", "ds"))
+    if path:
+        write_ordered(adsl, path, ["USUBJID", "STUDYID"])
+    return adsl.orderBy("USUBJID", "STUDYID")
 
 
-def build_adsl_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The subject-level table with the derivation's evident intent, ordered by subject."""
+def build_adsl_corrected(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The subject-level table with the derivation's evident intent; written at ``path`` when given."""
     tables = load_tables(spark, data_dir, "dm", "ex", "vs", "ae", "ds")
-    return sl.build_adsl(*tables, corrected=True).orderBy("USUBJID", "STUDYID")
+    adsl = sl.build_adsl(*tables, corrected=True)
+    if path:
+        write_ordered(adsl, path, ["USUBJID", "STUDYID"])
+    return adsl.orderBy("USUBJID", "STUDYID")
 
 
 def semi_join_dm(spark: SparkSession, data_dir: str) -> DataFrame:

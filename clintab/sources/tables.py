@@ -52,3 +52,20 @@ def load_domain(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def load_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [load_domain(spark, data_dir, n) for n in names]
+
+
+def write_ordered(df: DataFrame, path: str, order: list[str]) -> None:
+    """Write ``df`` as Parquet at ``path`` (replacing it), rows in ``order``.
+
+    The sort range-partitions the rows, so part files follow each other in
+    order and each is sorted; readers that list parts by name read in order.
+    File formats compare column names without case, so names that differ only
+    in case get a numeric suffix.
+    """
+    seen: dict[str, int] = {}
+    names = []
+    for c in df.columns:
+        k = c.lower()
+        seen[k] = seen.get(k, 0) + 1
+        names.append(c if seen[k] == 1 else f"{c}_{seen[k]}")
+    df.toDF(*names).orderBy(*order).write.mode("overwrite").parquet(path)
