@@ -129,6 +129,13 @@ def teae_summary_table(spark: SparkSession, data_dir: str, path: str | None = No
     return table
 
 
+def teae_summary_table_by_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The treatment-emergent summary table computed separately for each study,
+    with that study's arms and subject counts."""
+    adsl = load_domain(spark, data_dir, "adsl")
+    return safety.teae_summary_table(_adae(spark, data_dir), adsl, by=("STUDYID",))
+
+
 def _stored_summary(table: DataFrame) -> DataFrame:
     return table.toDF(*[c if c != "N" else "N_ARM" for c in table.columns])
 
@@ -299,44 +306,59 @@ LEFT JOIN (SELECT DISTINCT STUDYID, USUBJID, TRT01P, SAFFL FROM adsl) s
 
 AE_LISTING_SORTED_SQL = "SELECT * FROM adae ORDER BY USUBJID, ASTDT NULLS LAST, AESEQ, STUDYID"
 
-TEAE_SUMMARY_TABLE_SQL = """WITH ev AS (
-  SELECT DISTINCT USUBJID, TRT01A, AESOC, AEDECOD FROM adae
+def _summary_sql(by: str = "") -> str:
+    """The summary table statement; ``by`` is a leading column list such as 'STUDYID, '."""
+    pb = f"PARTITION BY {by.rstrip(', ')}" if by else ""
+    pbs = f"PARTITION BY {by}AESOC"
+    on = " AND ".join(f"c.{x} IS NOT DISTINCT FROM d.{x}" for x in [*(v.strip() for v in by.split(",") if v.strip()), "AESOC", "AEDECOD"])
+    sel_by = "".join(f"d.{v.strip()}, " for v in by.split(",") if v.strip())
+    arms_join = " AND ".join(f"a.{v.strip()} = d.{v.strip()}" for v in by.split(",") if v.strip()) or "TRUE"
+    soc_join = "".join(f" AND t.{v.strip()} = s.{v.strip()}" for v in by.split(",") if v.strip())
+    term_join = "".join(f" AND term.{v.strip()} = socr.{v.strip()}" for v in by.split(",") if v.strip())
+    return f"""WITH ev AS (
+  SELECT DISTINCT {by}USUBJID, TRT01A, AESOC, AEDECOD FROM adae
   WHERE TRTEMFL = 'Y' AND USUBJID IS NOT NULL AND TRT01A IS NOT NULL
+), subj AS (SELECT * FROM adsl WHERE TRT01A IS NOT NULL
 ), arms AS (
-  SELECT TRT01A AS arm, COUNT(DISTINCT USUBJID) AS N FROM adsl WHERE TRT01A IS NOT NULL GROUP BY TRT01A
+  SELECT {by}TRT01A AS arm, COUNT(DISTINCT USUBJID) AS N FROM subj GROUP BY {by}TRT01A
   UNION ALL
-  SELECT 'Total', COUNT(DISTINCT USUBJID) FROM adsl WHERE TRT01A IS NOT NULL
+  SELECT {by}'Total', COUNT(DISTINCT USUBJID) FROM subj {"GROUP BY " + by.rstrip(", ") if by else ""}
 ), ev2 AS (
-  SELECT USUBJID, TRT01A AS arm, AESOC, AEDECOD FROM ev
-  UNION ALL SELECT USUBJID, 'Total', AESOC, AEDECOD FROM ev
+  SELECT {by}USUBJID, TRT01A AS arm, AESOC, AEDECOD FROM ev
+  UNION ALL SELECT {by}USUBJID, 'Total', AESOC, AEDECOD FROM ev
 ), cnt AS (
-  SELECT 'ANY' AS level, arm, NULL AS AESOC, NULL AS AEDECOD, COUNT(DISTINCT USUBJID) AS n FROM ev2 GROUP BY arm
+  SELECT {by}'ANY' AS level, arm, NULL AS AESOC, NULL AS AEDECOD, COUNT(DISTINCT USUBJID) AS n FROM ev2 GROUP BY {by}arm
   UNION ALL
-  SELECT 'SOC', arm, AESOC, NULL, COUNT(DISTINCT USUBJID) FROM ev2 WHERE AESOC IS NOT NULL GROUP BY arm, AESOC
+  SELECT {by}'SOC', arm, AESOC, NULL, COUNT(DISTINCT USUBJID) FROM ev2 WHERE AESOC IS NOT NULL GROUP BY {by}arm, AESOC
   UNION ALL
-  SELECT 'TERM', arm, AESOC, AEDECOD, COUNT(DISTINCT USUBJID) FROM ev2
-  WHERE AESOC IS NOT NULL AND AEDECOD IS NOT NULL GROUP BY arm, AESOC, AEDECOD
+  SELECT {by}'TERM', arm, AESOC, AEDECOD, COUNT(DISTINCT USUBJID) FROM ev2
+  WHERE AESOC IS NOT NULL AND AEDECOD IS NOT NULL GROUP BY {by}arm, AESOC, AEDECOD
 ), soc AS (
-  SELECT AESOC, n AS tot FROM cnt WHERE level = 'SOC' AND arm = 'Total'
+  SELECT {by}AESOC, n AS tot FROM cnt WHERE level = 'SOC' AND arm = 'Total'
 ), term AS (
-  SELECT AESOC, AEDECOD, n AS tot,
-    row_number() OVER (PARTITION BY AESOC ORDER BY n DESC, AEDECOD) AS trank
+  SELECT {by}AESOC, AEDECOD, n AS tot,
+    row_number() OVER ({pbs} ORDER BY n DESC, AEDECOD) AS trank
   FROM cnt WHERE level = 'TERM' AND arm = 'Total'
 ), socb AS (
-  SELECT s.AESOC, s.tot, 1 + (SELECT COUNT(*) FROM term t WHERE t.AESOC = s.AESOC) AS block FROM soc s
+  SELECT s.*, 1 + (SELECT COUNT(*) FROM term t WHERE t.AESOC = s.AESOC{soc_join}) AS block FROM soc s
 ), socr AS (
-  SELECT AESOC, 2 + COALESCE(SUM(block) OVER (ORDER BY tot DESC, AESOC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS r
+  SELECT {by}AESOC, 2 + COALESCE(SUM(block) OVER ({pb} ORDER BY tot DESC, AESOC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS r
   FROM socb
+), grp AS (SELECT DISTINCT {by}1 AS one FROM subj
 ), disp AS (
-  SELECT 1 AS row_order, 'ANY' AS level, NULL AS AESOC, NULL AS AEDECOD
-  UNION ALL SELECT r, 'SOC', AESOC, NULL FROM socr
-  UNION ALL SELECT socr.r + term.trank, 'TERM', term.AESOC, term.AEDECOD FROM term JOIN socr ON term.AESOC = socr.AESOC
+  SELECT {by}1 AS row_order, 'ANY' AS level, NULL AS AESOC, NULL AS AEDECOD FROM grp
+  UNION ALL SELECT {by}r, 'SOC', AESOC, NULL FROM socr
+  UNION ALL SELECT {"".join(f"term.{v.strip()}, " for v in by.split(",") if v.strip())}socr.r + term.trank, 'TERM', term.AESOC, term.AEDECOD
+  FROM term JOIN socr ON term.AESOC = socr.AESOC{term_join}
 )
-SELECT CAST(d.row_order AS INTEGER) AS row_order, d.level, d.AESOC, d.AEDECOD, a.arm,
+SELECT {sel_by}CAST(d.row_order AS INTEGER) AS row_order, d.level, d.AESOC, d.AEDECOD, a.arm,
   CAST(COALESCE(c.n, 0) AS BIGINT) AS n, a.N AS N, 100.0 * COALESCE(c.n, 0) / a.N AS pct
-FROM disp d CROSS JOIN arms a
-LEFT JOIN cnt c ON c.level = d.level AND c.arm = a.arm
-  AND c.AESOC IS NOT DISTINCT FROM d.AESOC AND c.AEDECOD IS NOT DISTINCT FROM d.AEDECOD"""
+FROM disp d JOIN arms a ON {arms_join}
+LEFT JOIN cnt c ON c.level = d.level AND c.arm = a.arm AND {on}"""
+
+
+TEAE_SUMMARY_TABLE_SQL = _summary_sql()
+TEAE_SUMMARY_TABLE_BY_STUDY_SQL = _summary_sql("STUDYID, ")
 
 TEAE_MAX_SEVERITY_SQL = """WITH t AS (
   SELECT TRT01A, AEDECOD, USUBJID,

@@ -261,25 +261,29 @@ def ae_listing_sorted(adae: DataFrame) -> DataFrame:
 TOTAL_ARM = "Total"
 
 
-def teae_summary_table(adae: DataFrame, adsl: DataFrame) -> DataFrame:
+def teae_summary_table(adae: DataFrame, adsl: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Subjects with any treatment-emergent event, per body system and per term.
 
     One row per display row and arm (each subject-table arm plus 'Total'),
     with n distinct subjects, the arm's subject count N and pct = 100 n / N.
     Counts at every level are recounted from distinct subjects with grouping
     sets, never summed from finer levels, because one subject can have several
-    terms.  Empty cells are 0.
+    terms.  Empty cells are 0.  ``by`` (e.g. ("STUDYID",)) builds one
+    independent table per value of those columns, arms and N included.
     """
+    by = tuple(by)
+    by_cols = [F.col(c) for c in by]
     events = (
         adae.where(is_teae() & F.col(SUBJ).isNotNull() & F.col(ARM).isNotNull())
-        .select(SUBJ, ARM, "AESOC", TERM)
+        .select(*by, SUBJ, ARM, "AESOC", TERM)
         .distinct()
     )
+    arm, soc, term = F.col(ARM), F.col("AESOC"), F.col(TERM)
     sets = [
-        [F.col(ARM)], [F.col(ARM), F.col("AESOC")], [F.col(ARM), F.col("AESOC"), F.col(TERM)],
-        [], [F.col("AESOC")], [F.col("AESOC"), F.col(TERM)],
+        [*by_cols, arm], [*by_cols, arm, soc], [*by_cols, arm, soc, term],
+        [*by_cols], [*by_cols, soc], [*by_cols, soc, term],
     ]
-    grouped = events.groupingSets(sets, ARM, "AESOC", TERM).agg(
+    grouped = events.groupingSets(sets, *by, ARM, "AESOC", TERM).agg(
         F.count_distinct(SUBJ).alias("n"),
         F.grouping(ARM).alias("_g_arm"),
         F.grouping("AESOC").alias("_g_soc"),
@@ -287,7 +291,7 @@ def teae_summary_table(adae: DataFrame, adsl: DataFrame) -> DataFrame:
     )
     level = F.when(F.col("_g_soc") == 1, "ANY").when(F.col("_g_term") == 1, "SOC").otherwise("TERM")
     counts = grouped.select(
-        level.alias("level"),
+        *by, level.alias("level"),
         F.when(F.col("_g_arm") == 1, F.lit(TOTAL_ARM)).otherwise(F.col(ARM)).alias("arm"),
         "AESOC", TERM, "n",
     ).where(
@@ -297,16 +301,16 @@ def teae_summary_table(adae: DataFrame, adsl: DataFrame) -> DataFrame:
     )
 
     # Display rows and their order, from the Total column.
-    totals = counts.where(F.col("arm") == TOTAL_ARM).select("level", "AESOC", TERM, F.col("n").alias("_tot"))
+    totals = counts.where(F.col("arm") == TOTAL_ARM).select(*by, "level", "AESOC", TERM, F.col("n").alias("_tot"))
     socs = totals.where(F.col("level") == "SOC")
     terms = totals.where(F.col("level") == "TERM")
     term_rank = F.row_number().over(
-        Window.partitionBy("AESOC").orderBy(F.desc("_tot"), F.asc(TERM))
+        Window.partitionBy(*by, "AESOC").orderBy(F.desc("_tot"), F.asc(TERM))
     )
     terms = terms.withColumn("_trank", term_rank)
-    per_soc = terms.groupBy("AESOC").agg(F.count(F.lit(1)).alias("_nterms"))
-    soc_order = Window.orderBy(F.desc("_tot"), F.asc("AESOC"))
-    socs = socs.join(per_soc, "AESOC", "left").withColumn(
+    per_soc = terms.groupBy(*by, "AESOC").agg(F.count(F.lit(1)).alias("_nterms"))
+    soc_order = Window.partitionBy(*by).orderBy(F.desc("_tot"), F.asc("AESOC"))
+    socs = socs.join(per_soc, [*by, "AESOC"], "left").withColumn(
         "_block", F.coalesce(F.col("_nterms"), F.lit(0)) + 1
     )
     socs = socs.withColumn(
@@ -315,36 +319,40 @@ def teae_summary_table(adae: DataFrame, adsl: DataFrame) -> DataFrame:
             F.sum("_block").over(soc_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ),
     )
-    soc_rows = socs.select("level", "AESOC", TERM, F.col("_soc_row").alias("row_order"))
-    term_rows = terms.join(socs.select("AESOC", "_soc_row"), "AESOC").select(
-        "level", "AESOC", TERM, (F.col("_soc_row") + F.col("_trank")).alias("row_order")
+    soc_rows = socs.select(*by, "level", "AESOC", TERM, F.col("_soc_row").alias("row_order"))
+    term_rows = terms.join(socs.select(*by, "AESOC", "_soc_row"), [*by, "AESOC"]).select(
+        *by, "level", "AESOC", TERM, (F.col("_soc_row") + F.col("_trank")).alias("row_order")
     )
-    any_row = adae.sparkSession.range(1).select(
-        F.lit("ANY").alias("level"), F.lit(None).cast("string").alias("AESOC"),
+    subjects = adsl.where(F.col(ARM).isNotNull())
+    groups = subjects.select(*by).distinct() if by else adae.sparkSession.range(1).select()
+    any_row = groups.select(
+        *by, F.lit("ANY").alias("level"), F.lit(None).cast("string").alias("AESOC"),
         F.lit(None).cast("string").alias(TERM), F.lit(1).alias("row_order"),
     )
     display = any_row.unionByName(soc_rows).unionByName(term_rows)
 
-    # Arms with their subject counts, as one broadcast row to expand each display row.
-    arm_n = adsl.where(F.col(ARM).isNotNull()).groupBy(ARM).agg(F.count_distinct(SUBJ).alias("N"))
-    overall = adsl.where(F.col(ARM).isNotNull()).agg(F.count_distinct(SUBJ).alias("N"))
-    arms = arm_n.select(F.col(ARM).alias("arm"), "N").unionByName(
-        overall.select(F.lit(TOTAL_ARM).alias("arm"), "N")
-    ).agg(F.collect_list(F.struct("arm", "N")).alias("_arms"))
-    grid = display.crossJoin(F.broadcast(arms)).select(
-        "row_order", "level", "AESOC", TERM, F.explode("_arms").alias("_a")
-    ).select("row_order", "level", "AESOC", TERM, "_a.arm", "_a.N")
-
-    c = counts.select(*[F.col(x).alias(f"_c_{x}") for x in ("level", "arm", "AESOC", TERM, "n")])
-    cond = (
-        (F.col("level") == F.col("_c_level")) & (F.col("arm") == F.col("_c_arm"))
-        & F.col("AESOC").eqNullSafe(F.col("_c_AESOC")) & F.col(TERM).eqNullSafe(F.col(f"_c_{TERM}"))
-    )
+    # Arms with their subject counts, one row per table (a single broadcast
+    # row without ``by``), expanded onto each display row.
+    arm_n = subjects.groupBy(*by, ARM).agg(F.count_distinct(SUBJ).alias("N"))
+    overall = subjects.groupBy(*by).agg(F.count_distinct(SUBJ).alias("N"))
+    arms = arm_n.select(*by, F.col(ARM).alias("arm"), "N").unionByName(
+        overall.select(*by, F.lit(TOTAL_ARM).alias("arm"), "N")
+    ).groupBy(*by).agg(F.collect_list(F.struct("arm", "N")).alias("_arms"))
+    expanded = display.crossJoin(F.broadcast(arms)) if not by else display.join(arms, list(by))
+    grid = expanded.select(
+        *by, "row_order", "level", "AESOC", TERM, F.explode("_arms").alias("_a")
+    ).select(*by, "row_order", "level", "AESOC", TERM, "_a.arm", "_a.N")
+
+    keys = [*by, "level", "arm", "AESOC", TERM, "n"]
+    c = counts.select(*[F.col(x).alias(f"_c_{x}") for x in keys])
+    cond = (F.col("level") == F.col("_c_level")) & (F.col("arm") == F.col("_c_arm"))
+    for x in (*by, "AESOC", TERM):
+        cond = cond & F.col(x).eqNullSafe(F.col(f"_c_{x}"))
     n = F.coalesce(F.col("_c_n"), F.lit(0)).cast("bigint")
     big_n = F.col("N").cast("bigint")
     # n and N differ only in case, so pct is computed before either is named.
     return grid.join(c, cond, "left").select(
-        F.col("row_order").cast("int").alias("row_order"), "level", "AESOC", TERM, "arm",
+        *by, F.col("row_order").cast("int").alias("row_order"), "level", "AESOC", TERM, "arm",
         n.alias("n"), big_n.alias("N"),
         F.try_divide(F.lit(100.0) * n, big_n).alias("pct"),
     )

@@ -10,7 +10,7 @@ SQL_JOBS = [
     "subjects_per_arm", "subject_count", "wald_interval", "top_ae_incidence",
     "top_ae_incidence_corrected", "top_ae_incidence_by_study", "forest_plot_data",
     "severity_distribution", "stacked_bar_data", "ordered_severity", "left_join_adsl",
-    "teae_summary_table", "teae_max_severity",
+    "teae_summary_table", "teae_max_severity", "teae_summary_table_by_study",
 ]
 
 
