@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clintab.jobs.sqlparts import norm, raw_date, raw_time
+from clintab.jobs.sqlparts import iso_date, norm, raw_date, raw_time
 from clintab.operators import terminology
 from clintab.plans import disposition as dsp
 from clintab.sources.tables import load_domain, load_tables, write_ordered
@@ -34,6 +34,12 @@ def build_ds_corrected(spark: SparkSession, data_dir: str, path: str | None = No
     return ds.orderBy("USUBJID", "DSSEQ")
 
 
+def ds_disposition_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subjects per planned arm by final disposition event, with arm totals."""
+    ds, adsl = load_tables(spark, data_dir, "ds", "adsl")
+    return dsp.disposition_summary(ds, adsl)
+
+
 def raw_to_iso8601(spark: SparkSession, data_dir: str) -> DataFrame:
     """ISO 8601 collection and event dates of each raw entry."""
     return dsp.raw_dates(_raw(spark, data_dir))
@@ -266,3 +272,17 @@ FROM v LEFT JOIN lk ON v.v = lk.spelling"""
 CODELIST_CONFLICTS_SQL = f"""WITH {_SPELLINGS}
 SELECT codelist_code, spelling, COUNT(DISTINCT term_value) AS N_TERMS FROM s
 GROUP BY codelist_code, spelling HAVING COUNT(DISTINCT term_value) >= 2"""
+
+DS_DISPOSITION_SUMMARY_SQL = f"""WITH ev AS (
+  SELECT STUDYID, USUBJID, DSDECOD,
+    row_number() OVER (PARTITION BY STUDYID, USUBJID ORDER BY {iso_date('DSSTDTC')} DESC NULLS LAST, DSSEQ DESC,
+                       DSDECOD DESC) AS r
+  FROM ds WHERE DSCAT = 'DISPOSITION EVENT'
+), subj AS (SELECT DISTINCT STUDYID, USUBJID, TRT01P AS arm FROM adsl
+), ps AS (
+  SELECT s.USUBJID, s.arm, e.DSDECOD FROM subj s LEFT JOIN (SELECT * FROM ev WHERE r = 1) e
+    ON s.STUDYID = e.STUDYID AND s.USUBJID = e.USUBJID
+), both_arms AS (SELECT arm, DSDECOD FROM ps UNION ALL SELECT 'Total', DSDECOD FROM ps
+), c AS (SELECT arm, DSDECOD, COUNT(*) AS n FROM both_arms GROUP BY arm, DSDECOD)
+SELECT arm, DSDECOD, n, CAST(SUM(n) OVER (PARTITION BY arm) AS BIGINT) AS total_n,
+  100.0 * n / SUM(n) OVER (PARTITION BY arm) AS pct FROM c"""

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clintab.functions.dates import iso_to_date as iso_date
 from clintab.functions.dates import raw_to_iso8601, study_day
 from clintab.functions.text import blank_to_null, is_missing, normalize_text, paste
 from clintab.operators.records import DEFAULT_MAX_KEY_ROWS, number_rows, sequence_within
@@ -383,3 +384,33 @@ def attach_raw_columns(
     """
     right = lineage.select("oak_id", *columns)
     return mapped.join(right, "oak_id", "left")
+
+
+DISPOSITION_EVENT = "DISPOSITION EVENT"
+TOTAL_ARM = "Total"
+
+
+def disposition_summary(ds: DataFrame, adsl: DataFrame, arm: str = "TRT01P") -> DataFrame:
+    """Subjects per planned arm by their final disposition event.
+
+    A subject's final event is its last disposition-event record of the
+    tabulated DS table by start date (undated first), then sequence; it is
+    picked with a max over a struct, aggregated partially before the shuffle.
+    Every subject of the subject table counts once, in its arm and in
+    'Total'; subjects without a disposition event fall in the null decode
+    group, and a null arm is its own group.  pct = 100 n / total_n.
+    """
+    keys = ["STUDYID", "USUBJID"]
+    events = ds.where(F.col("DSCAT") == DISPOSITION_EVENT).select(
+        *keys, F.struct(iso_date(F.col("DSSTDTC")).alias("d"), "DSSEQ", "DSDECOD").alias("_e")
+    )
+    final = events.groupBy(*keys).agg(F.max("_e").alias("_f"))
+    subjects = adsl.select(*keys, F.col(arm).alias("arm")).dropDuplicates(keys)
+    per_subject = subjects.join(final, keys, "left").select(
+        "USUBJID", F.explode(F.array(F.col("arm"), F.lit(TOTAL_ARM))).alias("arm"),
+        F.col("_f.DSDECOD").alias("DSDECOD"),
+    )
+    counts = per_subject.groupBy("arm", "DSDECOD").agg(F.count(F.lit(1)).alias("n"))
+    total = F.sum("n").over(Window.partitionBy("arm"))
+    return counts.select("arm", "DSDECOD", "n", total.alias("total_n"),
+                         (F.lit(100.0) * F.col("n") / total).alias("pct"))

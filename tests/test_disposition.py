@@ -9,7 +9,7 @@ SQL_JOBS = [
     "disposition_category", "visit_number", "domain_identifiers", "dense_rank_weeks",
     "subject_week_max", "running_visit_count", "lineage_ids", "map_raw_column", "attach_raw_columns",
     "normalize_text", "visit_week_parse", "codelist_lookup", "codelist_terms_present", "map_codelist",
-    "codelist_conflicts",
+    "codelist_conflicts", "ds_disposition_summary",
 ]
 
 
