@@ -187,14 +187,10 @@ DEFAULT_MAX_KEY_ROWS = 2_000_000
 
 def _sequence_by_window(df, keys, order, seq_name, counts, propagate_null, per_key) -> DataFrame:
     w = Window.partitionBy(*keys).orderBy(*_cols(order))
-    run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy(*keys)
     outputs = {seq_name: F.row_number().over(w).cast("int")}
     for name, flag in counts.items():
-        total = F.sum(F.coalesce(flag, F.lit(False)).cast("long")).over(run)
-        if name in propagate_null:
-            total = F.when(F.max(flag.isNull().cast("int")).over(run) == 0, total)
-        outputs[name] = total
+        outputs[name] = running_count(flag, w, propagate_null=name in propagate_null)
     for name, agg in per_key.items():
         outputs[name] = agg.over(whole)
     return df.withColumns(outputs)

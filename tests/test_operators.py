@@ -52,3 +52,17 @@ def test_pick_per_key_null_order_sorts_last(spark):
     first = {r.k: r.v for r in pick_per_key(df, ["k"], ["o"], {"v": "v"}, "first").collect()}
     last = {r.k: r.v for r in pick_per_key(df, ["k"], ["o"], {"v": "v"}, "last").collect()}
     assert first == {"a": 10, "b": 1} and last == {"a": 11, "b": 1}
+
+
+def test_dense_rank_non_null_and_running_count(spark):
+    from clintab.operators.records import dense_rank_non_null, running_count
+    rows = [("a", 1, 5), ("a", 2, None), ("a", 3, 5), ("a", 4, 2), ("b", 1, None), ("b", 2, 7)]
+    df = spark.createDataFrame(rows, "k string, o int, w int")
+    win = Window.partitionBy("k").orderBy("o")
+    got = df.select(
+        "k", "o", dense_rank_non_null(F.col("w"), ["k"]).alias("r"),
+        running_count(F.col("w") > 3, win).alias("c"),
+        running_count(F.col("w") > 3, win, propagate_null=False).alias("c2"),
+    ).orderBy("k", "o").collect()
+    assert [(r.r, r.c, r.c2) for r in got] == [
+        (2, 1, 1), (None, None, 1), (2, None, 2), (1, None, 2), (None, None, 0), (1, None, 1)]
