@@ -100,7 +100,7 @@ def _last_valid(closed_only: bool) -> Column:
             qualifies,
             F.struct(
                 F.col("EXENDTM").isNull().alias("open"), "EXENDTM", "EXSEQ",
-                "EXSTTMF", "EXTRT", "EXDOSE",
+                "EXSTTMF", "EXENTMF", "EXTRT", "EXDOSE",
             ),
         )
     )
@@ -143,13 +143,14 @@ def treatment_period(dm: DataFrame, ex: DataFrame, corrected: bool = False) -> D
 
     As written, TRTETMF carries the start flag of the last dose and an
     open-ended valid dose makes TRTEDTM null; ``corrected`` picks the last
-    dose among closed ones.
+    dose among closed ones and takes that dose's end flag.
     """
     ext = dose_extremes(ex, closed_last=corrected)
+    end_flag = "last.EXENTMF" if corrected else "last.EXSTTMF"
     return subjects(dm).select(*KEYS).join(ext, KEYS, "left").select(
         *KEYS,
         F.col("first.EXSTDTM").alias("TRTSDTM"), F.col("first.EXSTTMF").alias("TRTSTMF"),
-        F.col("last.EXENDTM").alias("TRTEDTM"), F.col("last.EXSTTMF").alias("TRTETMF"),
+        F.col("last.EXENDTM").alias("TRTEDTM"), F.col(end_flag).alias("TRTETMF"),
     )
 
 

@@ -100,3 +100,11 @@ def test_merges_keep_every_subject(spark, sf01):
 
 def test_study_day_never_zero(spark, sf01):
     assert jobs.study_day(spark, sf01).where("AESTDY = 0").count() == 0
+
+
+def test_corrected_treatment_period_uses_end_flag(spark):
+    dm, ex, *_ = _worked(spark)
+    got = {r.USUBJID: (r.TRTEDTM, r.TRTETMF) for r in sl.treatment_period(dm, ex, corrected=True).collect()}
+    assert got["s1"] == ("2020-03-14T23:59:59", "H") and got["s4"] == ("2020-03-04T10:59:59", "M")
+    written = {r.USUBJID: r.TRTETMF for r in sl.treatment_period(dm, ex).collect()}
+    assert written["s2"] is None and written["s4"] == "M"

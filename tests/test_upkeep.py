@@ -1,5 +1,7 @@
 import os
 
+from pyspark.sql import functions as F
+
 from clintab.jobs import upkeep as jobs
 from clintab.plans import disposition
 from clintab.plans.upkeep import apply_ds_increment, refresh_table, write_bucketed
@@ -77,3 +79,32 @@ def test_stream_restart_matches_batch(spark, sf001, tmp_path):
     got = spark.read.parquet(f"{root}/ds").select(*disposition.DS_COLUMNS)
     want = disposition.build_ds(raw, ct).select(*disposition.DS_COLUMNS)
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
+
+
+def test_severity_stream_restart_matches_batch(spark, sf001, tmp_path):
+    from clintab.plans.safety import severity_distribution
+    from clintab.sources.schemas import schema_of
+    from clintab.streaming.severity_stream import OUTPUT_COLUMNS, start_severity_stream
+    (adae,) = load_tables(spark, sf001, "adae")
+    landing, root = str(tmp_path / "landing"), str(tmp_path)
+    year = F.year("ASTDT")
+    years = sorted(r[0] for r in adae.select(year).distinct().collect() if r[0] is not None)
+    parts = [adae.where(year <= years[len(years) // 2]), adae.where(year > years[len(years) // 2]),
+             adae.where(year.isNull())]
+
+    def start():
+        src = spark.readStream.schema(schema_of("adae")).option("maxFilesPerTrigger", 1).parquet(landing)
+        return start_severity_stream(src, f"{root}/out", f"{root}/ck")
+
+    parts[0].coalesce(1).write.mode("append").parquet(landing)
+    q = start()
+    q.processAllAvailable()
+    q.stop()
+    q = start()
+    for p in parts[1:]:
+        p.coalesce(1).write.mode("append").parquet(landing)
+        q.processAllAvailable()
+    q.stop()
+    got = sorted((tuple(r[:4]) + (round(r[4], 9),) for r in spark.read.parquet(f"{root}/out").select(*OUTPUT_COLUMNS).collect()), key=repr)
+    want = sorted((tuple(r[:4]) + (round(r[4], 9),) for r in severity_distribution(adae).collect()), key=repr)
+    assert got == want
