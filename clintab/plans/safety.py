@@ -109,7 +109,10 @@ def top_ae_incidence(
     """
     inc = subject_incidence(adae)
     top = top_terms(inc, k).select(TERM)
-    kept = inc.join(F.broadcast(top), TERM, "left_semi")
+    # An inner join with the (unique) top terms, not a semi join: Catalyst would
+    # push a semi join below the distinct count and recount the kept rows,
+    # while this keeps one incidence subtree whose shuffle is reused.
+    kept = inc.join(F.broadcast(top), TERM, "inner")
     denom = denominators if denominators is not None else subjects_per_arm(adae)
     return with_wald(kept.join(denom, ARM, "left")).select(*INCIDENCE_COLUMNS)
 
@@ -121,7 +124,7 @@ def top_ae_incidence_by_study(adae: DataFrame, k: int = TOP_K) -> DataFrame:
     totals = term_totals(inc, keys)
     w = Window.partitionBy("STUDYID").orderBy(F.desc("total"), F.asc(TERM))
     top = totals.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
-    kept = inc.join(top.select("STUDYID", TERM), ["STUDYID", TERM], "left_semi")
+    kept = inc.join(top.select("STUDYID", TERM), ["STUDYID", TERM], "inner")
     out = with_wald(kept.join(subjects_per_arm(adae, keys), ["STUDYID", ARM], "left"))
     return out.select("STUDYID", *INCIDENCE_COLUMNS)
 
