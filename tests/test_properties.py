@@ -102,3 +102,21 @@ def test_no_python_in_plans_and_scans_are_pruned(spark, sf001):
     assert "ReadSchema: struct<USUBJID:string,TRT01A:string,AEDECOD:string,TRTEMFL:string>" in plan
     assert "ArrowEvalPython" in _plan(s_jobs.incidence_exact_ci(spark, sf001))
     assert q_jobs.dtc_quality_report(spark, sf001).count() > 0
+
+
+def test_record_level_jobs_never_gather_into_one_partition(spark, sf001):
+    # Global windows and single-partition exchanges are allowed only over
+    # bounded inputs (top-k terms, per-partition offsets, body systems); none
+    # of these jobs may move record-level rows into a single partition.
+    jobs = [
+        s_jobs.severity_distribution, s_jobs.subject_incidence, s_jobs.wald_interval,
+        s_jobs.subjects_per_arm, s_jobs.approx_subject_incidence, s_jobs.teae_max_severity,
+        sl_jobs.build_adsl, sl_jobs.build_adsl_corrected, sl_jobs.last_known_alive,
+        sl_jobs.treatment_period, sl_jobs.sequence_number, sl_jobs.study_day, sl_jobs.semi_join_dm,
+        ds_jobs.build_ds, ds_jobs.build_ds_corrected, ds_jobs.visit_number, ds_jobs.running_visit_count,
+        ds_jobs.dense_rank_weeks, q_jobs.ds_raw_quarantine, q_jobs.ds_raw_dedup, q_jobs.dtc_quality_report,
+    ]
+    for job in jobs:
+        df = job(spark, sf001)
+        df.write.format("noop").mode("overwrite").save()
+        assert "SinglePartition" not in _plan(df), job.__name__
