@@ -108,3 +108,16 @@ def test_corrected_treatment_period_uses_end_flag(spark):
     assert got["s1"] == ("2020-03-14T23:59:59", "H") and got["s4"] == ("2020-03-04T10:59:59", "M")
     written = {r.USUBJID: r.TRTETMF for r in sl.treatment_period(dm, ex).collect()}
     assert written["s2"] is None and written["s4"] == "M"
+
+
+def test_last_alive_packed_and_struct_paths_agree(spark):
+    import datetime as dt
+    d = dt.date
+    # Made-up candidates: one subject mixes packable rows with a huge and a
+    # negative sequence number, which take the struct path.
+    rows = [("T", "a", 1, 5, d(2020, 1, 1)), ("T", "a", 2, 2**45, d(2020, 1, 1)), ("T", "a", 3, 7, d(2019, 5, 1)),
+            ("T", "b", 1, -4, d(2021, 3, 3)), ("T", "b", 3, 2, d(2021, 3, 2)),
+            ("T", "c", 2, 9, d(1950, 6, 1)), ("T", "c", 1, 9, d(1950, 6, 1))]
+    ev = spark.createDataFrame(rows, "STUDYID string, USUBJID string, event_nr int, seq bigint, LSTAVLDT date")
+    got = {r.USUBJID: (r.LSTAVLDT, r.LSTAVLSRC, r.LSTAVLSEQ) for r in sl.last_alive_per_subject(ev).collect()}
+    assert got == {"a": (d(2020, 1, 1), "ae", 2**45), "b": (d(2021, 3, 3), "vs", -4), "c": (d(1950, 6, 1), "ae", 9)}
