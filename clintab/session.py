@@ -38,16 +38,23 @@ def scratch_dir(spark: SparkSession) -> str:
     Only a local-mode session without one gets a fresh temporary folder, since
     there every task runs on this machine; a cluster session must name one.
     """
-    sc = spark.sparkContext
-    path = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    path = spark.conf.get(CHECKPOINT_CONF, None) or (sc.getCheckpointDir() if sc else None)
     if not path:
-        if not sc.master.startswith("local"):
+        master = sc.master if sc else spark.conf.get("spark.master", "")
+        if not master.startswith("local"):
             raise RuntimeError(
                 f"set {CHECKPOINT_CONF} to a folder shared by all executors"
             )
         path = tempfile.mkdtemp(prefix="clintab-")
-        spark.conf.set(CHECKPOINT_CONF, path)
-    if not sc.getCheckpointDir():
+        try:
+            spark.conf.set(CHECKPOINT_CONF, path)
+        except Exception:
+            pass
+    if sc is not None and not sc.getCheckpointDir():
         sc.setCheckpointDir(path)
     return path.rstrip("/")
 
