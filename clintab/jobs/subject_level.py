@@ -88,6 +88,12 @@ def treatment_period(spark: SparkSession, data_dir: str) -> DataFrame:
     return sl.treatment_period(dm, ex)
 
 
+def treatment_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of valid doses and treatment duration in days per subject."""
+    dm, ex = load_tables(spark, data_dir, "dm", "ex")
+    return sl.treatment_duration(dm, ex)
+
+
 def complete_date_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vital-sign records whose date is a complete date without time."""
     vs = load_domain(spark, data_dir, "vs")
@@ -211,6 +217,16 @@ TREATMENT_PERIOD_SQL = f"""WITH {_DOSES} SELECT d.STUDYID, d.USUBJID, fd.EXSTDTM
 FROM {DM1} d LEFT JOIN fd ON d.STUDYID = fd.STUDYID AND d.USUBJID = fd.USUBJID
 LEFT JOIN ld ON d.STUDYID = ld.STUDYID AND d.USUBJID = ld.USUBJID"""
 
+TREATMENT_DURATION_SQL = f"""WITH {_DOSES}, nd AS (
+  SELECT STUDYID, USUBJID, COUNT(DISTINCT EXSEQ) AS n FROM vdoses WHERE VALIDFL GROUP BY STUDYID, USUBJID
+)
+SELECT d.STUDYID, d.USUBJID, CAST(coalesce(nd.n, 0) AS BIGINT) AS N_DOSES, fd.EXSTDTM AS TRTSDTM,
+  ld.EXENDTM AS TRTEDTM,
+  CAST(date_diff('day', CAST(substr(fd.EXSTDTM, 1, 10) AS DATE), CAST(substr(ld.EXENDTM, 1, 10) AS DATE)) + 1 AS INTEGER) AS TRTDURD
+FROM {DM1} d LEFT JOIN fd ON d.STUDYID = fd.STUDYID AND d.USUBJID = fd.USUBJID
+LEFT JOIN ld ON d.STUDYID = ld.STUDYID AND d.USUBJID = ld.USUBJID
+LEFT JOIN nd ON d.STUDYID = nd.STUDYID AND d.USUBJID = nd.USUBJID"""
+
 COMPLETE_DATE_FILTER_SQL = f"SELECT * FROM vs WHERE {is_complete('VSDTC')}"
 
 _EVENTS = f"""ev AS (

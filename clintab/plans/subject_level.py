@@ -154,6 +154,28 @@ def treatment_period(dm: DataFrame, ex: DataFrame, corrected: bool = False) -> D
     )
 
 
+def treatment_duration(dm: DataFrame, ex: DataFrame) -> DataFrame:
+    """Per subject: number of valid doses and days from first to last valid dose.
+
+    N_DOSES counts distinct valid exposure records (0 without any). TRTDURD is
+    the last valid dose's end date minus the first valid dose's start date,
+    plus one, with the first and last doses chosen as in the treatment period
+    (so an open-ended last dose gives null).  One aggregation per subject.
+    """
+    doses = dose_records(blanks_to_null(ex))
+    agg = doses.groupBy(*KEYS).agg(
+        _first_valid().alias("first"), _last_valid(False).alias("last"),
+        F.count_distinct(F.when(F.col("VALIDFL"), F.col("EXSEQ"))).alias("_n"),
+    )
+    start = F.substring("first.EXSTDTM", 1, 10).try_cast("date")
+    end = F.substring("last.EXENDTM", 1, 10).try_cast("date")
+    return subjects(dm).select(*KEYS).join(agg, KEYS, "left").select(
+        *KEYS, F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("N_DOSES"),
+        F.col("first.EXSTDTM").alias("TRTSDTM"), F.col("last.EXENDTM").alias("TRTEDTM"),
+        (F.datediff(end, start) + 1).cast("int").alias("TRTDURD"),
+    )
+
+
 def alive_events(vs: DataFrame, ae: DataFrame, ds: DataFrame) -> DataFrame:
     """Candidate last-alive records: complete-date vital signs with a result,
     adverse-event starts and disposition starts, stacked with event numbers 1-3.

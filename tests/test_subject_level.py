@@ -9,7 +9,7 @@ SQL_JOBS = [
     "population_flag", "impute_datetime_first", "impute_datetime_last", "valid_dose_records",
     "first_dose_record", "last_dose_record", "treatment_period", "complete_date_filter",
     "stack_events", "last_known_alive", "build_adsl", "build_adsl_corrected", "semi_join_dm",
-    "iso_to_date", "reference_date", "study_day", "sequence_number",
+    "iso_to_date", "reference_date", "study_day", "sequence_number", "treatment_duration",
 ]
 
 
@@ -121,3 +121,9 @@ def test_last_alive_packed_and_struct_paths_agree(spark):
     ev = spark.createDataFrame(rows, "STUDYID string, USUBJID string, event_nr int, seq bigint, LSTAVLDT date")
     got = {r.USUBJID: (r.LSTAVLDT, r.LSTAVLSRC, r.LSTAVLSEQ) for r in sl.last_alive_per_subject(ev).collect()}
     assert got == {"a": (d(2020, 1, 1), "ae", 2**45), "b": (d(2021, 3, 3), "vs", -4), "c": (d(1950, 6, 1), "ae", 9)}
+
+
+def test_treatment_duration_worked_example(spark):
+    dm, ex, *_ = _worked(spark)
+    got = {r.USUBJID: (r.N_DOSES, r.TRTDURD) for r in sl.treatment_duration(dm, ex).collect()}
+    assert got == {"s1": (2, None), "s2": (1, 121), "s3": (0, None), "s4": (1, 2), "s5": (0, None)}
