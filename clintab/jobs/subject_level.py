@@ -130,6 +130,15 @@ def build_adsl_corrected(spark: SparkSession, data_dir: str, path: str | None =
     return adsl.orderBy("USUBJID", "STUDYID")
 
 
+def adsl_arms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The built subject-level table with planned and actual arm and safety
+    flag from the given subject table (nulls for subjects it lacks)."""
+    tables = load_tables(spark, data_dir, "dm", "ex", "vs", "ae", "ds", "adsl")
+    built, given = sl.build_adsl(*tables[:5]), tables[5]
+    arms = given.select(*sl.KEYS, "TRT01P", "TRT01A", "SAFFL").dropDuplicates(sl.KEYS)
+    return built.join(arms, sl.KEYS, "left")
+
+
 def semi_join_dm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vital-sign records of subjects present in demographics.
 
@@ -269,6 +278,10 @@ SELECT STUDYID, USUBJID, AGEGR9, AGEGR9N, TRTSDTM, TRTSTMF, ITTFL, TRTEDTM,
        ELSE greatest(alive, CAST(substr(TRTEDTM, 1, 10) AS DATE)) END AS LSTAVLDT
 FROM base ORDER BY USUBJID, STUDYID"""
 
+ADSL_ARMS_SQL = f"""WITH b AS ({BUILD_ADSL_SQL.rsplit("ORDER BY", 1)[0]}),
+a AS (SELECT DISTINCT STUDYID, USUBJID, TRT01P, TRT01A, SAFFL FROM adsl)
+SELECT b.*, a.TRT01P, a.TRT01A, a.SAFFL FROM b LEFT JOIN a ON b.STUDYID = a.STUDYID AND b.USUBJID = a.USUBJID"""
+
 SEMI_JOIN_DM_SQL = "SELECT * FROM vs WHERE (STUDYID, USUBJID) IN (SELECT (STUDYID, USUBJID) FROM dm)"
 ISO_TO_DATE_SQL = f"SELECT DISTINCT AESTDTC, {iso_date('AESTDTC')} AS AESTDT FROM ae WHERE AESTDTC IS NOT NULL"
 REFERENCE_DATE_SQL = f"""SELECT STUDYID, USUBJID, min({iso_date('DSSTDTC')}) AS RFSTDT FROM ds

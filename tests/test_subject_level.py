@@ -9,7 +9,7 @@ SQL_JOBS = [
     "population_flag", "impute_datetime_first", "impute_datetime_last", "valid_dose_records",
     "first_dose_record", "last_dose_record", "treatment_period", "complete_date_filter",
     "stack_events", "last_known_alive", "build_adsl", "build_adsl_corrected", "semi_join_dm",
-    "iso_to_date", "reference_date", "study_day", "sequence_number", "treatment_duration",
+    "iso_to_date", "reference_date", "study_day", "sequence_number", "treatment_duration", "adsl_arms",
 ]
 
 
