@@ -11,6 +11,7 @@ from clintab.llm.embeddings import near_vectors
 from clintab.llm.near_copies import near_copies
 from clintab.llm.pieces import encode_pieces
 from clintab.llm.quality import quality
+from clintab.llm.substrings import remove_substrings
 from clintab.llm.suffixes import remove_repeated
 from clintab.llm.token_files import token_checksums, write_tokens
 from clintab.llm.toxicity import toxicity
@@ -76,6 +77,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated(read(spark, data_dir, "documents"), digest=True)
 
 
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same by looking passages up in full-text indexes."""
+    return remove_substrings(read(spark, data_dir, "documents"), digest=True)
+
+
 def near_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and groups of near-duplicate embeddings."""
     return near_vectors(read(spark, data_dir, "embeddings"))

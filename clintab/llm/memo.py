@@ -9,7 +9,7 @@ import numpy as np
 from clintab.llm.words import grouped
 
 #: Pieces a worker remembers.
-REMEMBERED = 1_500_000
+REMEMBERED = 3_000_000
 
 
 class Remembered:
@@ -20,7 +20,7 @@ class Remembered:
 
     def forget(self) -> None:
         self.known = np.zeros(0, np.uint64)  # ascending
-        self.first = np.zeros(0, np.int64)  # where a piece's ids begin in ``ids``
+        self.first = np.zeros(0, np.int32)  # where a piece's ids begin in ``ids``
         self.size = np.zeros(0, np.int32)
         self.ids = np.zeros(0, np.int32)
 
@@ -42,10 +42,10 @@ class Remembered:
             ids, size = code(sample[new])
             first = len(self.ids) + np.cumsum(size, dtype=np.int64) - size
             self.ids = np.concatenate([self.ids, ids.astype(np.int32)])
-            self.first, self.size = np.insert(self.first, at[new], first), np.insert(self.size, at[new], size)
+            self.first, self.size = np.insert(self.first, at[new], first.astype(np.int32)), np.insert(self.size, at[new], size)
             self.known = np.insert(self.known, at[new], distinct[new])
             at = np.searchsorted(self.known, distinct)
-        size, first = self.size[at][which], self.first[at][which]
+        size, first = self.size[at][which], self.first[at][which].astype(np.int64)
         ends = np.cumsum(size, dtype=np.int64)
         total = int(ends[-1]) if len(ends) else 0
         return self.ids[np.repeat(first - (ends - size), size) + np.arange(total)], np.append(0, ends)

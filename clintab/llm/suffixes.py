@@ -19,44 +19,49 @@ from pyspark.sql import functions as F
 
 from clintab.llm.links import KeyFilter
 from clintab.llm.passages import SPAN, apply_spans, versioned
-from clintab.llm.words import distinct, slices, sliding, split_words, window_hashes, within_texts
+from clintab.llm.words import Words, slices, sliding, split_words, window_hashes, within_texts
 from clintab.session import scratch_dir
 
 GRAM = 8
 
 
-def _minimisers(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Of every SPAN-word window inside a text: its text, first word, minimiser and fingerprint."""
+def minimisers(batch: pa.RecordBatch) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
+    """The words of all texts, and of every SPAN-word window inside a text: its first word, text and minimiser."""
     words = split_words(batch.column("text"))
     inside = np.flatnonzero(within_texts(words.splits, SPAN, len(words.hashes)))
     least = sliding(np.minimum, window_hashes(words.hashes, GRAM), SPAN - GRAM + 1)
-    text = np.searchsorted(words.splits, inside, "right") - 1
-    return text, inside - words.splits[text], least[inside], window_hashes(words.hashes, SPAN)[inside]
+    return words, inside, np.searchsorted(words.splits, inside, "right") - 1, least[inside]
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
-    """Where SPAN-word windows start whose words also occur in a smaller doc_id: doc_id, version, starts."""
-    scratch_dir(docs.sparkSession)
-    own = versioned(docs).where("doc_id is not null")
+def shared_suffixes(own: DataFrame) -> DataFrame:
+    """Minimisers that several documents of ``own`` (doc_id, text) hold: suffix and its number of ``places``."""
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            text, _, least, _ = _minimisers(batch)
+            _, _, text, least = minimisers(batch)
             new = np.append(True, (least[1:] != least[:-1]) | (text[1:] != text[:-1]))[: len(least)]
             ids = np.asarray(batch.column("doc_id"))[text[new]]
             yield pa.RecordBatch.from_arrays([pa.array(least[new].view(np.int64)), pa.array(ids)], ["suffix", "doc_id"])
 
-    retained = own.mapInArrow(suffixes, "suffix bigint, doc_id bigint")
-    shared = retained.groupBy("suffix").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a != b")
-    matched = KeyFilter(shared.select("suffix"), "suffix", 26, hashed=True)
+    retained = own.mapInArrow(suffixes, "suffix bigint, doc_id bigint").groupBy("suffix")
+    return retained.agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.count("*").alias("places")).where("a != b").select("suffix", "places")
+
+
+def repeated_spans(docs: DataFrame) -> DataFrame:
+    """Where SPAN-word windows start whose words also occur in a smaller doc_id: doc_id, version, starts."""
+    scratch_dir(docs.sparkSession)
+    own = versioned(docs).where("doc_id is not null")
+    matched = KeyFilter(shared_suffixes(own), "suffix", 26, hashed=True)
 
     def extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            text, start, least, window = _minimisers(batch)
-            at = np.flatnonzero(matched.may_hold(least))
-            ids, versions = (np.asarray(batch.column(c))[text[at]] for c in ("doc_id", "version"))
+            words, first, text, least = minimisers(batch)
+            held = matched.may_hold(least)
+            first, text = first[held], text[held]
+            window = window_hashes(words.hashes, SPAN)[first]
+            ids, versions = (np.asarray(batch.column(c))[text] for c in ("doc_id", "version"))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(window[at].view(np.int64)), pa.array(ids), pa.array(versions), pa.array(start[at].astype(np.int32))],
+                [pa.array(window.view(np.int64)), pa.array(ids), pa.array(versions), pa.array((first - words.splits[text]).astype(np.int32))],
                 ["window", "doc_id", "version", "start"],
             )
 

@@ -9,6 +9,7 @@ few documents or of the counts alone touches only their pages.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from unicodedata import normalize
 from zlib import crc32
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clintab.llm.memo import Remembered
-from clintab.llm.words import slices, split_words
+from clintab.llm.words import BYTE_KEYS, FOLD, hash_spans, slices, split_words
 
 FILE_OPTIONS = {
     "compression": "zstd",
@@ -29,33 +30,59 @@ FILE_OPTIONS = {
 }
 
 
+_LETTER = np.isin(np.arange(256), [*b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"])
+_MARK = np.isin(np.arange(256), [*b".,;:!?%&$*#"])
+
+
+def _byte_letters() -> dict[int, str]:
+    """The printable character that stands for each byte in byte-level vocabularies."""
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    return {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(x for x in range(256) if x not in shown)}
+
+
 class WordEncoder:
     """Token ids of texts, encoding each distinct word once.
 
-    For tokenizers that never join characters across white space, the ids of a
-    text are those of its words in turn.  Words are told apart by 64-bit
-    fingerprints.
+    For lower-casing byte-level tokenizers that take runs of letters, digits
+    and other characters apart and drop white space.  The ids of a text are
+    then those of its words in turn, also with punctuation after a letter cut
+    off, and upper-case words have the ids of lower-case ones; only words with
+    "<", which may name special tokens, keep their case.  Words are told apart
+    by 64-bit fingerprints.
     """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        self.letters = _byte_letters()
         self.words = Remembered()
 
+    def _ids(self, word: str) -> list[int]:
+        # A run of common letters is one vocabulary entry or several merged ones; anything else takes the whole way.
+        low = normalize("NFC", word).lower()
+        if low.isalpha() and max(low) < "\u0180":
+            return [t.id for t in self.tokenizer.model.tokenize(low.encode().decode("latin-1").translate(self.letters))]
+        return self.tokenizer.encode(word, add_special_tokens=False).ids
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, and the splits between texts."""
         words = split_words(texts)
+        cuts = np.flatnonzero(_MARK[words.data[1:]] & _LETTER[words.data[:-1]]) + 1
+        cuts = cuts[~np.isin(cuts, words.start)] if len(words.start) else cuts
+        start, end = np.sort(np.concatenate([words.start, cuts])), np.sort(np.concatenate([words.end, cuts]))
 
         def code(new: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             raw = words.data.tobytes()
-            found = self.tokenizer.encode_batch_fast([raw[a:b].decode() for a, b in zip(words.start[new], words.end[new])], add_special_tokens=False)
-            ids = [e.ids for e in found]
+            ids = [self._ids(raw[a:b].decode()) for a, b in zip(start[new].tolist(), end[new].tolist())]
             size = np.fromiter(map(len, ids), np.int32, len(ids))
             return np.fromiter((i for x in ids for i in x), np.int32, int(size.sum())), size
 
-        ids, ends = self.words.expand(words.hashes, code)
-        return ids, ends[words.splits]
+        keys = hash_spans(words.data, start, end, BYTE_KEYS[FOLD])
+        tagged = np.searchsorted(start, np.flatnonzero(words.data == ord("<")), "right") - 1
+        keys[tagged] = hash_spans(words.data, start[tagged], end[tagged], BYTE_KEYS)
+        ids, ends = self.words.expand(keys, code)
+        return ids, ends[np.searchsorted(start, words.bounds)]
 
 
 #: Encoders stay with their worker process, so later tasks find known words.

@@ -17,8 +17,8 @@ import pyarrow as pa
 #: Bytes of text handled at once; bounds the memory of a task.
 SLICE_BYTES = 1 << 20
 
-_FOLD = np.arange(256, dtype=np.uint8)
-_FOLD[65:91] += 32
+FOLD = np.arange(256, dtype=np.uint8)
+FOLD[65:91] += 32
 
 #: Words are runs of anything but ASCII white space.
 SPACED = np.ones(256, bool)
@@ -106,7 +106,7 @@ def split_words(texts: pa.Array, letters: np.ndarray = SPACED, fold: bool = Fals
     edges = bounds[1:][bounds[1:] > 0] - 1
     last[edges] = inside[edges]
     start, end = np.flatnonzero(first), np.flatnonzero(last) + 1
-    keys = BYTE_KEYS[_FOLD] if fold else BYTE_KEYS
+    keys = BYTE_KEYS[FOLD] if fold else BYTE_KEYS
     return Words(hash_spans(data, start, end, keys), start, end, np.searchsorted(start, bounds), data, bounds, keys)
 
 

@@ -4,6 +4,8 @@ import re
 import numpy as np
 import pytest
 
+from clintab.llm import substrings
+from clintab.llm.substrings import PassageIndex, Wavelet, remove_substrings
 from clintab.llm.suffixes import remove_repeated
 
 
@@ -42,8 +44,9 @@ def invented_rows():
     ]
 
 
-@pytest.mark.parametrize("remove", [remove_repeated])
-def test_equals_a_plain_search(spark, remove):
+@pytest.mark.parametrize("remove, most", [(remove_repeated, 0), (remove_substrings, 2000), (remove_substrings, 2)])
+def test_equals_a_plain_search(spark, monkeypatch, remove, most):
+    monkeypatch.setattr(substrings, "MOST_PLACES", most)
     rows = invented_rows()
     docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, version int")
     assert sorted((tuple(r) for r in remove(docs, digest=True).collect()), key=repr) == plain(rows)
@@ -53,3 +56,19 @@ def test_equals_a_plain_search(spark, remove):
     assert kept == sorted([(r[0], r[3]) for r in plain(rows)], key=repr)
     empty = docs.where("false")
     assert remove(empty, digest=True).count() == 0 and remove(empty).count() == 0
+
+
+def test_index_counts_and_finds():
+    rng = np.random.default_rng(8)
+    symbols = rng.integers(0, 9, 1000)
+    wavelet, at = Wavelet(symbols, 9), rng.integers(0, 1001, 200)
+    for c in range(9):
+        assert (wavelet.count(np.full(200, c), at) == [(symbols[:i] == c).sum() for i in at]).all()
+    base = rng.integers(0, 3, 90).astype(np.uint64)
+    passages = [base[a : a + 70].copy() for a in (0, 5, 5, 12, 20)] + [np.ones(70, np.uint64)]
+    ids, windows = np.array([9, 4, 7, 2, 8, 1]), {}
+    for i, p in zip(ids, passages):
+        for j in range(21):
+            windows[p[j : j + 50].tobytes()] = min(windows.get(p[j : j + 50].tobytes(), 99), i)
+    found = PassageIndex(passages, ids).smallest_ids(np.stack(passages))
+    assert found.tolist() == [[windows[p[j : j + 50].tobytes()] for j in range(21)] for p in passages]

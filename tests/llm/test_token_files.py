@@ -22,7 +22,7 @@ def _plain(rows):
 
 @pytest.mark.parametrize("rows", [
     [(3, "Hello, wörld's end"), (1, "a b ́c\t\tΣΑΣ ΑΣ"), (2, None), (7, ""), (7, "tie"), (7, "tie"), (None, "no id"),
-     (5, "<|endoftext|>x <|startoftext|>"), (6, "word " * 200_000), (8, "x" * 5000), (9, " \n "), (10, "é ﬁ 12345 日本語 😀")],
+     (5, "<|endoftext|>x <|EndOfText|> <|startoftext|> it's. O.K.'s a.b A,'t x|y İI ΑΣ ǅ ß%% e\u0301 ª a\u0301.b"), (6, "word " * 200_000), (8, "x" * 5000), (9, " \n "), (10, "é ﬁ 12345 日本語 😀")],
     [],
 ])
 def test_ids_equal_the_tokenizer(spark, rows):
