@@ -29,6 +29,8 @@ from clintab.session import scratch_path
 MOST_PLACES = 2_000
 #: Words from which an index is closed.
 INDEX_WORDS = 400_000
+#: Passages that a task indexes and searches, about.
+TASK_PASSAGES = 20_000
 
 
 class Wavelet:
@@ -104,20 +106,29 @@ class PassageIndex:
 
         return order, same
 
-    def smallest_ids(self, passages: np.ndarray) -> np.ndarray:
-        """Smallest doc_id with each SPAN-word window of indexed passages of one length, a row each."""
-        symbols = np.searchsorted(self.kinds, passages) + 1
-        n, size = symbols.shape
-        low, high = np.zeros(n, np.int64), np.full(n, self.first[-1])
-        found = np.empty((n, size - SPAN + 1), np.int64)
-        for at in range(size - 1, -1, -1):
-            if at < size - SPAN:
-                low, high = self.group[low], self.group_end[low]
-            word = symbols[:, at]
-            low, high = (self.first[word] + self.wavelet.count(word, x) for x in (low, high))
-            if at <= size - SPAN:
-                found[:, at] = self.least[low]
-        return found
+    def smallest_ids(self, passages: list[np.ndarray]) -> list[np.ndarray]:
+        """Smallest doc_id with each SPAN-word window of each of some indexed passages."""
+        sizes = np.array([len(p) for p in passages])
+        order = np.argsort(-sizes, kind="stable")
+        sizes = sizes[order]
+        # Last words first; longer passages stand above shorter ones.
+        symbols = np.zeros((sizes[0], len(order)), np.int64)
+        for column, i in enumerate(order):
+            symbols[: sizes[column], column] = np.searchsorted(self.kinds, passages[i][::-1]) + 1
+        found = np.zeros(symbols.shape, np.int64)
+        ends = np.stack([np.zeros(len(order), np.int64), np.full(len(order), self.first[-1])])
+        for step in range(sizes[0]):
+            active = int(np.searchsorted(-sizes, -step, "left"))
+            ends, word = ends[:, :active], symbols[step, :active]
+            if step >= SPAN:
+                ends = np.stack([self.group[ends[0]], self.group_end[ends[0]]])
+            ends = self.first[word] + self.wavelet.count(np.concatenate([word, word]), ends.ravel()).reshape(2, -1)
+            if step >= SPAN - 1:
+                found[step, :active] = self.least[ends[0]]
+        out = [None] * len(order)
+        for column, i in enumerate(order):
+            out[i] = found[SPAN - 1 : sizes[column], column][::-1]
+        return out
 
 
 def _look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,11 +138,7 @@ def _look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def answer() -> pa.RecordBatch:
         passages = [np.frombuffer(words, np.uint64) for _, _, words in held]
         index = PassageIndex(passages, np.array([doc_id for _, doc_id, _ in held]))
-        sizes, out = np.array([len(p) for p in passages]), [None] * len(held)
-        for size in np.flatnonzero(np.bincount(sizes)):
-            rows = np.flatnonzero(sizes == size)
-            for i, ids in zip(rows, index.smallest_ids(np.stack([passages[i] for i in rows]))):
-                out[i] = ids
+        out = index.smallest_ids(passages)
         lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum([len(x) for x in out])), pa.int32()), pa.array(np.concatenate(out)))
         return pa.RecordBatch.from_arrays([pa.array([h[0] for h in held]), pa.array([h[2] for h in held], pa.binary()), lists], ["shard", "passage", "firsts"])
 
@@ -177,7 +184,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     own.mapInArrow(passages, "shard bigint, doc_id bigint, version bigint, start int, passage binary").write.parquet(path)
     placed = docs.sparkSession.read.parquet(path)
     # Equal passages are indexed and searched once.
-    distinct = placed.groupBy("shard", "passage").agg(F.min("doc_id").alias("first")).repartition("shard").sortWithinPartitions("shard")
+    parts = placed.count() // TASK_PASSAGES + 1
+    distinct = placed.groupBy("shard", "passage").agg(F.min("doc_id").alias("first")).repartition(parts, "shard").sortWithinPartitions("shard")
     found = distinct.mapInArrow(_look_up, "shard bigint, passage binary, firsts array<bigint>").checkpoint()
     earlier = F.expr("transform(filter(sequence(0, size(firsts) - 1), j -> firsts[j] < doc_id), j -> start + j)")
     hits = placed.join(found, ["shard", "passage"]).select("doc_id", "version", earlier.alias("starts")).where(F.size("starts") > 0)

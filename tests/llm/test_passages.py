@@ -65,10 +65,10 @@ def test_index_counts_and_finds():
     for c in range(9):
         assert (wavelet.count(np.full(200, c), at) == [(symbols[:i] == c).sum() for i in at]).all()
     base = rng.integers(0, 3, 90).astype(np.uint64)
-    passages = [base[a : a + 70].copy() for a in (0, 5, 5, 12, 20)] + [np.ones(70, np.uint64)]
+    passages = [base[a : a + n].copy() for a, n in ((0, 70), (5, 70), (5, 60), (12, 70), (20, 50))] + [np.ones(70, np.uint64)]
     ids, windows = np.array([9, 4, 7, 2, 8, 1]), {}
     for i, p in zip(ids, passages):
-        for j in range(21):
+        for j in range(len(p) - 49):
             windows[p[j : j + 50].tobytes()] = min(windows.get(p[j : j + 50].tobytes(), 99), i)
-    found = PassageIndex(passages, ids).smallest_ids(np.stack(passages))
-    assert found.tolist() == [[windows[p[j : j + 50].tobytes()] for j in range(21)] for p in passages]
+    found = PassageIndex(passages, ids).smallest_ids(passages)
+    assert [f.tolist() for f in found] == [[windows[p[j : j + 50].tobytes()] for j in range(len(p) - 49)] for p in passages]
