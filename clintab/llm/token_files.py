@@ -69,8 +69,9 @@ class WordEncoder:
         """All ids of the texts, and the splits between texts."""
         words = split_words(texts)
         cuts = np.flatnonzero(_MARK[words.data[1:]] & _LETTER[words.data[:-1]]) + 1
-        cuts = cuts[~np.isin(cuts, words.start)] if len(words.start) else cuts
-        start, end = np.sort(np.concatenate([words.start, cuts])), np.sort(np.concatenate([words.end, cuts]))
+        inner = np.searchsorted(words.bounds, cuts, "right") - 1
+        cuts = cuts[words.bounds[inner] != cuts]
+        start, end = (np.sort(np.concatenate([x, cuts]), kind="stable") for x in (words.start, words.end))
 
         def code(new: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             raw = words.data.tobytes()
