@@ -39,7 +39,7 @@ def invented_rows():
     return [
         (5, f"{fill(30)} {p} {fill(30)}"), (3, f"{fill(10)}\n\t{p}"), (9, p), (4, f"{p.rsplit(' ', 1)[0]} {fill(40)}"), (1, q), (2, " ".join(words[10:70])),
         (6, " ".join(words[:60]) + " " + fill(3) + " " + " ".join(words[60:])), (7, " ".join(words[30:110]) + " " + " ".join(words[:55])),
-        (10, "ha " * 300), (11, "ha " * 49), (12, "  " + "ha " * 70 + "é " + "ha " * 50), (13, None), (14, ""), (15, "x" * 1_500_000 + " " + q), (None, q), (None, p),
+        (10, "ha " * 300), (8, "ha " * 180), (20, "ha " * 120), (11, "ha " * 49), (12, "  " + "ha " * 70 + "é " + "ha " * 50), (13, None), (14, ""), (15, "x" * 1_500_000 + " " + q), (None, q), (None, p),
         (16, q + " " + q), (16, q + " " + q), (16, fill(60)), (17, q.upper()), (18, "一 " * 60), (19, "一 " * 60 + "二"), (0, fill(200)),
     ]
 
