@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from clintab.jobs.sqlparts import iso_date, norm, raw_date, raw_time
 from clintab.operators import terminology
 from clintab.plans import disposition as dsp
-from clintab.sources.tables import load_domain, load_tables, write_ordered
+from clintab.session import scratch_path
+from clintab.sources.tables import load_domain, load_tables, stored
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,21 +18,17 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_ds(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """The disposition table as the derivation is written, ordered by subject
-    and sequence; also written as Parquet at ``path`` when given."""
+    and sequence; also written as Parquet at ``path`` (a scratch folder by default)."""
     raw, ct = load_tables(spark, data_dir, "ds_raw", "study_ct")
     ds = dsp.build_ds(raw, ct).drop("row_id")
-    if path:
-        write_ordered(ds, path, ["USUBJID", "DSSEQ"])
-    return ds.orderBy("USUBJID", "DSSEQ")
+    return stored(ds, path or scratch_path(spark, "ds"), ["USUBJID", "DSSEQ"])
 
 
 def build_ds_corrected(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """The disposition table with the derivation's evident intent; written at ``path`` when given."""
+    """The disposition table with the derivation's evident intent; written at ``path`` (a scratch folder by default)."""
     raw, ct = load_tables(spark, data_dir, "ds_raw", "study_ct")
     ds = dsp.build_ds(raw, ct, corrected=True).drop("row_id")
-    if path:
-        write_ordered(ds, path, ["USUBJID", "DSSEQ"])
-    return ds.orderBy("USUBJID", "DSSEQ")
+    return stored(ds, path or scratch_path(spark, "ds"), ["USUBJID", "DSSEQ"])
 
 
 def ds_disposition_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clintab.plans import safety
 from clintab.session import scratch_path
-from clintab.sources.tables import load_domain, write_ordered
+from clintab.sources.tables import load_domain, stored
 
 
 def _adae(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,14 +119,13 @@ def ae_listing_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
 def teae_summary_table(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Summary of treatment-emergent events by body system and term, per arm.
 
-    When ``path`` is given the table is also written there for rendering, in
+    The table is also written at ``path`` (a scratch folder by default) for rendering, in
     display order (row, then arm); file formats compare names without case,
     so the arm denominator N is stored as N_ARM next to the count n.
     """
     table = safety.teae_summary_table(_adae(spark, data_dir), load_domain(spark, data_dir, "adsl"))
-    if path:
-        write_ordered(_stored_summary(table), path, ["row_order", "arm"])
-    return table
+    written = stored(_stored_summary(table), path or scratch_path(spark, "summary"), ["row_order", "arm"])
+    return written.toDF(*table.columns)
 
 
 def teae_summary_table_by_study(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ from clintab.functions.dates import impute_datetime, is_complete_date, iso_to_da
 from clintab.functions.text import blanks_to_null as blanks_to_null_df
 from clintab.jobs.sqlparts import complete_date, impute, impute_flag, is_complete, iso_date, norm
 from clintab.plans import subject_level as sl
-from clintab.sources.tables import load_domain, load_tables, write_ordered
+from clintab.session import scratch_path
+from clintab.sources.tables import load_domain, load_tables, stored
 
 
 def load_ex(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,20 +115,16 @@ def last_known_alive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_adsl(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """The subject-level table as the derivation is written, ordered by subject;
-    also written as Parquet at ``path`` when given."""
+    also written as Parquet at ``path`` (a scratch folder by default)."""
     adsl = sl.build_adsl(*load_tables(spark, data_dir, "dm", "ex", "vs", "ae", "ds"))
-    if path:
-        write_ordered(adsl, path, ["USUBJID", "STUDYID"])
-    return adsl.orderBy("USUBJID", "STUDYID")
+    return stored(adsl, path or scratch_path(spark, "adsl"), ["USUBJID", "STUDYID"])
 
 
 def build_adsl_corrected(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """The subject-level table with the derivation's evident intent; written at ``path`` when given."""
+    """The subject-level table with the derivation's evident intent; written at ``path`` (a scratch folder by default)."""
     tables = load_tables(spark, data_dir, "dm", "ex", "vs", "ae", "ds")
     adsl = sl.build_adsl(*tables, corrected=True)
-    if path:
-        write_ordered(adsl, path, ["USUBJID", "STUDYID"])
-    return adsl.orderBy("USUBJID", "STUDYID")
+    return stored(adsl, path or scratch_path(spark, "adsl"), ["USUBJID", "STUDYID"])
 
 
 def adsl_arms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,11 +139,11 @@ def adsl_arms(spark: SparkSession, data_dir: str) -> DataFrame:
 def semi_join_dm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vital-sign records of subjects present in demographics.
 
-    Demographics keys are de-duplicated first; adaptive execution splits the
-    monitoring subject's hot partition of vital signs across tasks.
+    Both sides go straight from the shuffle into the join, so adaptive
+    execution can split the monitoring subject's hot partition across tasks.
     """
     vs, dm = load_tables(spark, data_dir, "vs", "dm")
-    return vs.join(sl.subjects(dm).select(*sl.KEYS), sl.KEYS, "left_semi")
+    return vs.join(dm.select(*sl.KEYS), sl.KEYS, "left_semi").select(*vs.columns)
 
 
 def iso_to_date(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -180,22 +180,6 @@ def stack_events(sources: Sequence[EventSource], event_col: str = "event_nr") ->
     return out
 
 
-# Rows of one key that a single task may window over before the numbering
-# switches to range partitions.
-DEFAULT_MAX_KEY_ROWS = 2_000_000
-
-
-def _sequence_by_window(df, keys, order, seq_name, counts, propagate_null, per_key) -> DataFrame:
-    w = Window.partitionBy(*keys).orderBy(*_cols(order))
-    whole = Window.partitionBy(*keys)
-    outputs = {seq_name: F.row_number().over(w).cast("int")}
-    for name, flag in counts.items():
-        outputs[name] = running_count(flag, w, propagate_null=name in propagate_null)
-    for name, agg in per_key.items():
-        outputs[name] = agg.over(whole)
-    return df.withColumns(outputs)
-
-
 def sequence_within(
     df: DataFrame,
     keys: Sequence[str],
@@ -204,93 +188,19 @@ def sequence_within(
     counts: dict[str, Column] | None = None,
     propagate_null: Sequence[str] = (),
     per_key: dict[str, Column] | None = None,
-    partitions: int | None = None,
-    max_rows_per_task: int | None = DEFAULT_MAX_KEY_ROWS,
 ) -> DataFrame:
     """Number rows 1..n within each key in order, with running counts of flags.
 
-    One aggregation first measures the largest key.  When every key has at
-    most ``max_rows_per_task`` rows, plain windows partitioned by the key do
-    the work in one shuffle.  Beyond that bound (or with ``None``), the
-    range-partitioned plan below runs instead; both give the same result.
-
-    Equivalent to ``row_number()`` and running ``sum`` windows partitioned by
-    ``keys``, but safe when one key holds a large share of the rows: a window
-    puts each key in one task, whereas here rows are range-partitioned on the
-    full (key, order), which stays balanced as long as that order is unique.
-
-    * Rows get global positions and inclusive running flag counts from their
-      position inside their range partition plus the totals of the partitions
-      before it (one row per partition, broadcast).
-    * Each key's first position and the counts just before it come from one
-      aggregation, combined on each partition before the shuffle, and are
-      joined back; adaptive execution splits a hot key's join partition.
-    * For a flag named in ``propagate_null`` the count is null from the key's
-      first row with a null flag onward.
-    * ``per_key`` adds further per-key aggregates (e.g. a minimum date) to
-      that same aggregation, as columns on every row of the key.
+    Everything comes from windows over the key, in one shuffle, so a key's rows
+    are sorted in one task; keys are subjects with a handful of records each.
+    For a flag named in ``propagate_null`` the count is null from the key's
+    first row with a null flag onward.  ``per_key`` adds further aggregates
+    over the key (e.g. a minimum date) as columns on every row.
     """
-    counts = dict(counts or {})
-    per_key = dict(per_key or {})
-    if max_rows_per_task is not None:
-        largest = df.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-        if largest <= max_rows_per_task:
-            return _sequence_by_window(df, keys, order, seq_name, counts, propagate_null, per_key)
-    spark = df.sparkSession
-    scratch_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    key_cols = [F.col(k) for k in keys]
-    full_order = key_cols + _cols(order)
-    flag_cols = {f"_f_{k}": F.coalesce(c, F.lit(False)).cast("long") for k, c in counts.items()}
-    null_cols = {f"_n_{k}": counts[k].isNull() for k in propagate_null}
-    # Persisted so sampling the range boundaries does not recompute the input.
-    body = df.withColumns({**flag_cols, **null_cols}).persist()
-    placed = (
-        body.repartitionByRange(n, *full_order)
-        .sortWithinPartitions(*full_order)
-        .withColumn("_rid", F.monotonically_increasing_id())
-        .withColumn("_part", F.shiftright("_rid", 33))
-        .checkpoint(eager=True)
-    )
-    body.unpersist()
-    local_index = F.col("_rid") - F.shiftleft(F.col("_part"), 33)
-    if counts:
-        in_part = Window.partitionBy("_part").orderBy("_rid").rowsBetween(Window.unboundedPreceding, 0)
-        placed = placed.withColumns({f"_lc_{k}": F.sum(f"_f_{k}").over(in_part) for k in counts})
-    totals = placed.groupBy("_part").agg(
-        F.count(F.lit(1)).alias("_t_rows"), *[F.sum(f"_f_{k}").alias(f"_t_{k}") for k in counts]
-    )
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        "_part",
-        F.coalesce(F.sum("_t_rows").over(before), F.lit(0)).alias("_o_rows"),
-        *[F.coalesce(F.sum(f"_t_{k}").over(before), F.lit(0)).alias(f"_o_{k}") for k in counts],
-    )
-    located = placed.join(F.broadcast(offsets), "_part").withColumns(
-        {"_g": F.col("_o_rows") + local_index + 1,
-         **{f"_G_{k}": F.col(f"_o_{k}") + F.col(f"_lc_{k}") for k in counts}}
-    )
-    first = F.min(F.struct(
-        F.col("_g").alias("g"),
-        *[(F.col(f"_G_{k}") - F.col(f"_f_{k}")).alias(f"b_{k}") for k in counts],
-    ))
-    bases = located.groupBy(*keys).agg(
-        first.alias("_first"),
-        *[F.min(F.when(F.col(f"_n_{k}"), F.col("_g"))).alias(f"_fn_{k}") for k in propagate_null],
-        *[agg.alias(name) for name, agg in per_key.items()],
-    )
-    renamed = bases.select(*[F.col(k).alias(f"_k_{k}") for k in keys], *[c for c in bases.columns if c not in keys])
-    cond = None
-    for k in keys:
-        c = F.col(k).eqNullSafe(F.col(f"_k_{k}"))
-        cond = c if cond is None else cond & c
-    joined = located.join(renamed, cond, "left")
-    outputs = {seq_name: (F.col("_g") - F.col("_first.g") + 1).cast("int")}
-    for k in counts:
-        value = F.col(f"_G_{k}") - F.col(f"_first.b_{k}")
-        if k in propagate_null:
-            value = F.when(F.col(f"_fn_{k}").isNull() | (F.col("_g") < F.col(f"_fn_{k}")), value)
-        outputs[k] = value
-    keep = set(df.columns) | set(per_key) | set(outputs)
-    helper = [c for c in joined.columns if c.startswith("_") and c not in keep]
-    return joined.withColumns(outputs).drop(*helper)
+    ordered = Window.partitionBy(*keys).orderBy(*_cols(order))
+    outputs = {seq_name: F.row_number().over(ordered).cast("int")}
+    for name, flag in (counts or {}).items():
+        outputs[name] = running_count(flag, ordered, propagate_null=name in propagate_null)
+    for name, agg in (per_key or {}).items():
+        outputs[name] = agg.over(Window.partitionBy(*keys))
+    return df.withColumns(outputs)

@@ -3,11 +3,9 @@
 Plan shape: row-level columns (identifiers, term and decode fallbacks,
 category, ISO dates, visit-label parsing) are plain projections; the codelist
 decode is a broadcast join to a one-row-per-spelling lookup of one codelist.
-The per-subject steps never put a subject's entries in one task: sequence
-numbers and the running visit counter come from ``sequence_within`` (range
-partitions plus per-subject offsets), the reference date from the same
-per-subject aggregation, and week ranks from each subject's set of distinct
-weeks, gathered in that same aggregation and bounded by the visit calendar.
+Sequence numbers, the running visit counter, the reference date and each
+subject's set of distinct weeks all come from windows over the subject, in one
+shuffle.
 """
 
 from __future__ import annotations
@@ -18,7 +16,7 @@ from pyspark.sql import functions as F
 from clintab.functions.dates import iso_to_date as iso_date
 from clintab.functions.dates import raw_to_iso8601, study_day
 from clintab.functions.text import blank_to_null, is_missing, normalize_text, paste
-from clintab.operators.records import DEFAULT_MAX_KEY_ROWS, number_rows, sequence_within
+from clintab.operators.records import number_rows, sequence_within
 from clintab.operators.terminology import codelist_lookup, map_to_terms, standard_terms
 
 DISPOSITION_CODELIST = "C90021"
@@ -222,33 +220,29 @@ def visit_number_column(corrected: bool = False) -> Column:
 
 def sequenced(
     rows: DataFrame, corrected: bool = False, per_key: dict | None = None,
-    max_key_rows: int | None = DEFAULT_MAX_KEY_ROWS,
 ) -> DataFrame:
     """rows with DSSEQ and the running visit counter _c, skew-safe per subject."""
     return sequence_within(
         rows, ["USUBJID"], sequence_order(), seq_name="DSSEQ",
         counts={"_c": counter_flag(corrected)},
         propagate_null=() if corrected else ("_c",),
-        per_key=per_key, max_rows_per_task=max_key_rows,
+        per_key=per_key,
     )
 
 
 def build_ds(
     ds_raw: DataFrame, study_ct: DataFrame, corrected: bool = False,
-    max_key_rows: int | None = DEFAULT_MAX_KEY_ROWS,
 ) -> DataFrame:
     """The 12-column DS table, one row per raw entry (double entries included).
 
     ``corrected`` decodes through the whole codelist, treats 'NA' other-specify
-    text as missing everywhere and counts only unplanned visits.  Subjects
-    with more than ``max_key_rows`` entries switch the per-subject numbering
-    to range partitions (``None`` always uses them).
+    text as missing everywhere and counts only unplanned visits.
     """
     rows = with_row_columns(ds_raw, study_ct, corrected)
     start = F.col("DSSTDTC").try_cast("date")
     reference = F.min(F.when(F.col("DSDECOD") == RANDOMIZED, start))
     seq = sequenced(
-        rows, corrected, per_key={"_ref": reference, "_weeks": week_set()}, max_key_rows=max_key_rows
+        rows, corrected, per_key={"_ref": reference, "_weeks": week_set()}
     )
     out = seq.withColumns(week_columns(F.col("_weeks"))).select(
         "*",

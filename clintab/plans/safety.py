@@ -142,7 +142,7 @@ def forest_plot_data(adae: DataFrame, k: int = TOP_K) -> DataFrame:
     rows = top_ae_incidence(adae, k).join(F.broadcast(positions), TERM, "left")
     return rows.withColumn("pct_label", percent_label(F.col("proportion"))).crossJoin(
         F.broadcast(subject_count(adae).withColumnRenamed("total_n", "overall_n"))
-    )
+    ).select(*INCIDENCE_COLUMNS, "position", "pct_label", "overall_n")
 
 
 def incidence_exact_ci(adae: DataFrame, k: int = TOP_K) -> DataFrame:

@@ -72,9 +72,8 @@ def rebuild_ds_subjects(
     raw_rows: DataFrame, touched: DataFrame, study_ct: DataFrame, corrected: bool = False
 ) -> DataFrame:
     """build_ds over every raw entry of the touched subjects (row_id kept)."""
-    raw = raw_rows.dropDuplicates(["row_id"])
     ids = touched.select(F.col("USUBJID").alias("_touched")).distinct()
-    mine = raw.join(ids, subject_id(F.col("PATNUM")) == F.col("_touched"), "left_semi")
+    mine = raw_rows.join(ids, subject_id(F.col("PATNUM")) == F.col("_touched"), "left_semi").dropDuplicates(["row_id"])
     return build_ds(mine, study_ct, corrected)
 
 

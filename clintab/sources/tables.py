@@ -54,6 +54,12 @@ def load_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [load_domain(spark, data_dir, n) for n in names]
 
 
+def stored(df: DataFrame, path: str, order: list[str]) -> DataFrame:
+    """Write ``df`` with :func:`write_ordered` and return the written rows in ``order``, so nothing is computed twice."""
+    write_ordered(df, path, order)
+    return df.sparkSession.read.parquet(path).toDF(*df.columns).orderBy(*order)
+
+
 def write_ordered(df: DataFrame, path: str, order: list[str]) -> None:
     """Write ``df`` as Parquet at ``path`` (replacing it), rows in ``order``.
 

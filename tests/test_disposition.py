@@ -100,12 +100,3 @@ def test_build_is_partitioning_independent(spark, sf01):
     a = sorted(tuple(r) for r in dsp.build_ds(raw, ct).collect())
     b = sorted(tuple(r) for r in dsp.build_ds(raw.repartition(7).orderBy("entered_at"), ct).collect())
     assert a == b
-
-
-def test_range_numbering_equals_window_numbering(spark, odd):
-    from clintab.sources.tables import load_domain
-    raw, ct = load_domain(spark, odd, "ds_raw"), load_domain(spark, odd, "study_ct")
-    for corrected in (False, True):
-        a = sorted(tuple(r) for r in dsp.build_ds(raw, ct, corrected).collect())
-        b = sorted(tuple(r) for r in dsp.build_ds(raw, ct, corrected, max_key_rows=None).collect())
-        assert a == b

@@ -19,15 +19,12 @@ def _skewed_rows(n=3000, seed=7):
     return rows
 
 
-import pytest
 
-
-@pytest.mark.parametrize("bound", [None, 0, 10**6])
-def test_sequence_within_matches_windows(spark, bound):
+def test_sequence_within_matches_windows(spark):
     df = spark.createDataFrame(_skewed_rows(), "k string, o int, id long, f boolean")
     order = [F.asc_nulls_last("o"), F.asc("id")]
     got = sequence_within(df, ["k"], order, "seq", counts={"c": F.col("f"), "d": F.col("f")}, propagate_null=["c"],
-                          per_key={"mx": F.max("o")}, partitions=5, max_rows_per_task=bound)
+                          per_key={"mx": F.max("o")})
     w = Window.partitionBy("k").orderBy(*order)
     run = w.rowsBetween(Window.unboundedPreceding, 0)
     total = F.sum(F.coalesce(F.col("f"), F.lit(False)).cast("long")).over(run)

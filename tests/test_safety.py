@@ -119,3 +119,11 @@ def test_worst_severity_worked_example(spark):
     got = {(r.TRT01A, r.AEDECOD, r.AESEV): (r.n, round(r.Percent, 6)) for r in safety.worst_severity(_adae(spark, WORKED)).collect()}
     assert got == {("A", "RASH", "SEVERE"): (1, 0.5), ("A", "RASH", "MILD"): (1, 0.5),
                    ("A", "NAUSEA", None): (1, 1.0), ("B", "COUGH", "MODERATE"): (1, 1.0), ("B", "RASH", None): (1, 1.0)}
+
+
+def test_forest_rows_start_with_arm_and_term(spark, sf001):
+    from clintab.jobs import safety
+
+    assert safety.forest_plot_data(spark, sf001).columns == [
+        "TRT01A", "AEDECOD", "n", "total_n", "proportion", "se", "lower", "upper", "position", "pct_label", "overall_n",
+    ]

@@ -127,3 +127,10 @@ def test_treatment_duration_worked_example(spark):
     dm, ex, *_ = _worked(spark)
     got = {r.USUBJID: (r.N_DOSES, r.TRTDURD) for r in sl.treatment_duration(dm, ex).collect()}
     assert got == {"s1": (2, None), "s2": (1, 121), "s3": (0, None), "s4": (1, 2), "s5": (0, None)}
+
+
+def test_semi_join_keeps_the_columns_of_vital_signs(spark, sf001):
+    from clintab.jobs import subject_level
+    from clintab.sources.tables import load_domain
+
+    assert subject_level.semi_join_dm(spark, sf001).columns == load_domain(spark, sf001, "vs").columns
