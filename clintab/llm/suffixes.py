@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from clintab.llm.links import KeyFilter
 from clintab.llm.passages import SPAN, apply_spans, versioned
 from clintab.llm.words import Words, slices, sliding, split_words, window_hashes, within_texts
-from clintab.session import scratch_dir
+from clintab.session import scratch_dir, scratch_path
 
 GRAM = 8
 
@@ -65,7 +65,9 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                 ["window", "doc_id", "version", "start"],
             )
 
-    windows = own.mapInArrow(extended, "window bigint, doc_id bigint, version bigint, start int").checkpoint()
+    path = scratch_path(docs.sparkSession, "windows")
+    own.mapInArrow(extended, "window bigint, doc_id bigint, version bigint, start int").write.parquet(path)
+    windows = docs.sparkSession.read.parquet(path)
     firsts = windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first != last").select("window", "first").checkpoint()
     repeated = windows.join(firsts, "window").where("doc_id > first")
     return repeated.groupBy("doc_id", "version").agg(F.collect_set("start").alias("starts")).checkpoint()
