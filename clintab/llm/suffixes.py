@@ -5,7 +5,8 @@ smallest ``GRAM``-word fingerprint of every SPAN-word window.  Windows with the
 same words choose the same one, so sorting the retained suffixes by their first
 words brings every repeated passage together.  Where neighbours come from
 different documents the match is extended to the left and right, to all windows
-around the minimiser, and each window looks for its words in smaller doc_ids.
+around the minimiser, and looked for in smaller doc_ids: in full first, then
+window by window.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from clintab.llm.links import KeyFilter
 from clintab.llm.passages import SPAN, apply_spans, versioned
-from clintab.llm.words import Words, slices, sliding, split_words, window_hashes, within_texts
+from clintab.llm.words import Words, mix, slices, sliding, split_words, window_hashes, within_texts
 from clintab.session import scratch_dir, scratch_path
 
 GRAM = 8
@@ -47,30 +48,73 @@ def shared_suffixes(own: DataFrame) -> DataFrame:
     return retained.agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.count("*").alias("places")).where("a != b").select("suffix", "places")
 
 
+def matches(batch: pa.RecordBatch, wanted: KeyFilter):
+    """Minimisers among ``wanted``, each extended left and right to all windows around it.
+
+    Returns the words, then of every such window its first word, text and
+    fingerprint, and of every match its first and last window, its minimiser
+    and its content.  A match has SPAN windows at most, so its first and last
+    one hold all its words and their fingerprints tell its content.
+    """
+    words, first, text, least = minimisers(batch)
+    held = wanted.may_hold(least)
+    first, text, least = first[held], text[held], least[held]
+    window = window_hashes(words.hashes, SPAN)[first]
+    new = np.ones(len(first), bool)
+    new[1:] = (least[1:] != least[:-1]) | (first[1:] != first[:-1] + 1) | (text[1:] != text[:-1])
+    at = np.arange(len(first))
+    new |= (at - np.maximum.accumulate(np.where(new, at, 0))) % SPAN == 0
+    begin = np.flatnonzero(new)
+    last = np.append(begin[1:], len(first))[: len(begin)] - 1
+    content = mix(window[begin] * np.uint64(3) + window[last] + (last - begin).astype(np.uint64))
+    return words, first, text, window, begin, last, least[begin], content
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
-    """Where SPAN-word windows start whose words also occur in a smaller doc_id: doc_id, version, starts."""
-    scratch_dir(docs.sparkSession)
+    """Where SPAN-word windows start whose words also occur in a smaller doc_id: doc_id, version, starts.
+
+    A match that a smaller doc_id holds in full is settled as one.  What is left
+    is one document for each content, and only where a minimiser has several
+    contents; these are compared window by window.
+    """
+    spark = docs.sparkSession
+    scratch_dir(spark)
     own = versioned(docs).where("doc_id is not null")
-    matched = KeyFilter(shared_suffixes(own), "suffix", 26, hashed=True)
+    shared = KeyFilter(shared_suffixes(own), "suffix", 26, hashed=True)
 
-    def extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            words, first, text, _, begin, last, suffix, content = matches(batch, shared)
+            ids, versions = (np.asarray(batch.column(c))[text[begin]] for c in ("doc_id", "version"))
+            start = first[begin] - words.splits[text[begin]]
+            columns = [suffix.view(np.int64), content.view(np.int64), ids, versions, start.astype(np.int32), (start + last - begin).astype(np.int32)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["suffix", "content", "doc_id", "version", "start", "end"])
+
+    path = scratch_path(spark, "matches")
+    own.mapInArrow(whole, "suffix bigint, content bigint, doc_id bigint, version bigint, start int, end int").write.parquet(path)
+    places = spark.read.parquet(path)
+    contents = places.groupBy("content").agg(F.min("suffix").alias("suffix"), F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).checkpoint()
+    several = KeyFilter(contents.groupBy("suffix").agg(F.min("content").alias("a"), F.max("content").alias("b")).where("a != b"), "suffix", 26, hashed=True)
+    holders = KeyFilter(contents.select(F.col("content").bitwiseXOR(F.shiftleft("first", 40)).alias("holder")), "holder", 26, hashed=True)
+
+    def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            words, first, text, least = minimisers(batch)
-            held = matched.may_hold(least)
-            first, text = first[held], text[held]
-            window = window_hashes(words.hashes, SPAN)[first]
-            ids, versions = (np.asarray(batch.column(c))[text] for c in ("doc_id", "version"))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(window.view(np.int64)), pa.array(ids), pa.array(versions), pa.array((first - words.splits[text]).astype(np.int32))],
-                ["window", "doc_id", "version", "start"],
-            )
-
-    path = scratch_path(docs.sparkSession, "windows")
-    own.mapInArrow(extended, "window bigint, doc_id bigint, version bigint, start int").write.parquet(path)
-    windows = docs.sparkSession.read.parquet(path)
+            words, first, text, window, begin, last, _, content = matches(batch, several)
+            ids = np.asarray(batch.column("doc_id"))
+            least = np.repeat(holders.may_hold(content.view(np.int64) ^ (ids[text[begin]] << 40)), last - begin + 1)
+            first, text, window = first[least], text[least], window[least]
+            columns = [window.view(np.int64), ids[text], np.asarray(batch.column("version"))[text], (first - words.splits[text]).astype(np.int32)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["window", "doc_id", "version", "start"])
+
+    path = scratch_path(spark, "windows")
+    own.mapInArrow(single, "window bigint, doc_id bigint, version bigint, start int").write.parquet(path)
+    windows = spark.read.parquet(path)
     firsts = windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first != last").select("window", "first").checkpoint()
-    repeated = windows.join(firsts, "window").where("doc_id > first")
-    return repeated.groupBy("doc_id", "version").agg(F.collect_set("start").alias("starts")).checkpoint()
+    in_part = windows.join(firsts, "window").where("doc_id > first").select("doc_id", "version", "start")
+    in_full = places.join(contents.where("first != last").select("content", "first"), "content").where("doc_id > first")
+    # The first and the last window of a match cover all its words.
+    in_full = in_full.select("doc_id", "version", F.explode(F.array("start", "end")).alias("start"))
+    return in_part.union(in_full).groupBy("doc_id", "version").agg(F.collect_set("start").alias("starts")).checkpoint()
 
 
 def remove_repeated(docs: DataFrame, digest: bool = False) -> DataFrame:
