@@ -97,20 +97,24 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     several = KeyFilter(contents.groupBy("suffix").agg(F.min("content").alias("a"), F.max("content").alias("b")).where("a != b"), "suffix", 26, hashed=True)
     holders = KeyFilter(contents.select(F.col("content").bitwiseXOR(F.shiftleft("first", 40)).alias("holder")), "holder", 26, hashed=True)
 
-    def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            words, first, text, window, begin, last, _, content = matches(batch, several)
-            ids = np.asarray(batch.column("doc_id"))
-            least = np.repeat(holders.may_hold(content.view(np.int64) ^ (ids[text[begin]] << 40)), last - begin + 1)
-            first, text, window = first[least], text[least], window[least]
-            columns = [window.view(np.int64), ids[text], np.asarray(batch.column("version"))[text], (first - words.splits[text]).astype(np.int32)]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["window", "doc_id", "version", "start"])
-
-    path = scratch_path(spark, "windows")
-    own.mapInArrow(single, "window bigint, doc_id bigint, version bigint, start int").write.parquet(path)
-    windows = spark.read.parquet(path)
-    firsts = windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first != last").select("window", "first").checkpoint()
-    in_part = windows.join(firsts, "window").where("doc_id > first").select("doc_id", "version", "start")
+    def single(repeated: KeyFilter | None = None) -> DataFrame:
+        """The windows left, or those that may be ``repeated``; read from the texts each time, as they take more room."""
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in slices(batches):
+                words, first, text, window, begin, last, _, content = matches(batch, several)
+                ids = np.asarray(batch.column("doc_id"))
+                left = np.repeat(holders.may_hold(content.view(np.int64) ^ (ids[text[begin]] << 40)), last - begin + 1)
+                if repeated:
+                    left &= repeated.may_hold(window)
+                first, text, window = first[left], text[left], window[left]
+                columns = [window.view(np.int64), ids[text], np.asarray(batch.column("version"))[text], (first - words.splits[text]).astype(np.int32)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["window", "doc_id", "version", "start"])
+
+        return own.mapInArrow(run, "window bigint, doc_id bigint, version bigint, start int")
+
+    firsts = single().groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first != last").select("window", "first").checkpoint()
+    in_part = single(KeyFilter(firsts, "window", 26, hashed=True)).join(firsts, "window").where("doc_id > first").select("doc_id", "version", "start")
     in_full = places.join(contents.where("first != last").select("content", "first"), "content").where("doc_id > first")
     # The first and the last window of a match cover all its words.
     in_full = in_full.select("doc_id", "version", F.explode(F.array("start", "end")).alias("start"))
