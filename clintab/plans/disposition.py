@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from clintab.functions.dates import iso_to_date as iso_date
 from clintab.functions.dates import raw_to_iso8601, study_day
 from clintab.functions.text import blank_to_null, is_missing, normalize_text, paste
-from clintab.operators.records import number_rows, sequence_within
+from clintab.operators.records import sequence_within
 from clintab.operators.terminology import codelist_lookup, map_to_terms, standard_terms
 
 DISPOSITION_CODELIST = "C90021"
@@ -351,11 +351,26 @@ def map_codelist(ds_raw: DataFrame, study_ct: DataFrame) -> DataFrame:
     return map_to_terms(values, "v", lookup, "DSDECOD_CODED", "matched")
 
 
+#: Entries are numbered in blocks of so many consecutive row_ids.
+NUMBER_BLOCK = 1 << 17
+
+
 def lineage_ids(ds_raw: DataFrame, source: str = "ds_raw") -> DataFrame:
-    """Dense record number 1..n in row_id order, source name and patient number."""
-    numbered = number_rows(ds_raw, ["row_id"], name="oak_id")
-    return numbered.select(
-        "row_id", "oak_id", F.lit(source).alias("raw_source"),
+    """Dense record number 1..n in row_id order, source name and patient number.
+
+    An entry's number is its place in its block of row_ids plus the entries in
+    the blocks before; only the block sizes, one small row each, are summed in
+    one place.
+    """
+    block = F.floor(F.col("row_id") / NUMBER_BLOCK)
+    before = Window.orderBy("_of").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ds_raw.groupBy(block.alias("_of")).agg(F.count("*").alias("_size")).select(
+        "_of", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset")
+    )
+    place = F.row_number().over(Window.partitionBy("_block").orderBy("row_id"))
+    numbered = ds_raw.withColumn("_block", block).withColumn("_place", place)
+    return numbered.join(offsets, F.col("_block").eqNullSafe(F.col("_of"))).select(
+        "row_id", (F.col("_offset") + F.col("_place")).alias("oak_id"), F.lit(source).alias("raw_source"),
         F.col("PATNUM").alias("patient_number"), *[c for c in ds_raw.columns if c not in ("row_id",)]
     )
 

@@ -293,69 +293,45 @@ def teae_summary_table(adae: DataFrame, adsl: DataFrame, by: tuple[str, ...] = (
         F.grouping(TERM).alias("_g_term"),
     )
     level = F.when(F.col("_g_soc") == 1, "ANY").when(F.col("_g_term") == 1, "SOC").otherwise("TERM")
-    counts = grouped.select(
-        *by, level.alias("level"),
-        F.when(F.col("_g_arm") == 1, F.lit(TOTAL_ARM)).otherwise(F.col(ARM)).alias("arm"),
-        "AESOC", TERM, "n",
-    ).where(
+    counts = grouped.select(*by, level.alias("level"), "AESOC", TERM, ARM, "n", (F.col("_g_arm") == 1).alias("_all")).where(
         (F.col("level") == "ANY")
         | ((F.col("level") == "SOC") & F.col("AESOC").isNotNull())
         | ((F.col("level") == "TERM") & F.col("AESOC").isNotNull() & F.col(TERM).isNotNull())
     )
-
-    # Display rows and their order, from the Total column.
-    totals = counts.where(F.col("arm") == TOTAL_ARM).select(*by, "level", "AESOC", TERM, F.col("n").alias("_tot"))
-    socs = totals.where(F.col("level") == "SOC")
-    terms = totals.where(F.col("level") == "TERM")
-    term_rank = F.row_number().over(
-        Window.partitionBy(*by, "AESOC").orderBy(F.desc("_tot"), F.asc(TERM))
-    )
-    terms = terms.withColumn("_trank", term_rank)
-    per_soc = terms.groupBy(*by, "AESOC").agg(F.count(F.lit(1)).alias("_nterms"))
-    soc_order = Window.partitionBy(*by).orderBy(F.desc("_tot"), F.asc("AESOC"))
-    socs = socs.join(per_soc, [*by, "AESOC"], "left").withColumn(
-        "_block", F.coalesce(F.col("_nterms"), F.lit(0)) + 1
-    )
-    socs = socs.withColumn(
-        "_soc_row",
-        F.lit(2) + F.coalesce(
-            F.sum("_block").over(soc_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ),
-    )
-    soc_rows = socs.select(*by, "level", "AESOC", TERM, F.col("_soc_row").alias("row_order"))
-    term_rows = terms.join(socs.select(*by, "AESOC", "_soc_row"), [*by, "AESOC"]).select(
-        *by, "level", "AESOC", TERM, (F.col("_soc_row") + F.col("_trank")).alias("row_order")
-    )
+    # The first row is shown even for a table without events.
     subjects = adsl.where(F.col(ARM).isNotNull())
     groups = subjects.select(*by).distinct() if by else adae.sparkSession.range(1).select()
+    text = F.lit(None).cast("string")
     any_row = groups.select(
-        *by, F.lit("ANY").alias("level"), F.lit(None).cast("string").alias("AESOC"),
-        F.lit(None).cast("string").alias(TERM), F.lit(1).alias("row_order"),
+        *by, F.lit("ANY").alias("level"), text.alias("AESOC"), text.alias(TERM), text.alias(ARM),
+        F.lit(0).cast("bigint").alias("n"), F.lit(True).alias("_all"),
+    )
+    # One row per display row: its total and its count in each arm.
+    rows = counts.unionByName(any_row).groupBy(*by, "level", "AESOC", TERM).agg(
+        F.max(F.when(F.col("_all"), F.col("n"))).alias("_tot"),
+        F.map_from_entries(F.collect_list(F.when(~F.col("_all"), F.struct(ARM, "n")))).alias("_by_arm"),
+    )
+    soc_total = F.max(F.when(F.col("level") == "SOC", F.col("_tot"))).over(Window.partitionBy(*by, "AESOC"))
+    order = Window.partitionBy(*by).orderBy(
+        F.col("level") != "ANY", F.desc("_soc_tot"), "AESOC", F.col("level") == "TERM", F.desc("_tot"), TERM
     )
-    display = any_row.unionByName(soc_rows).unionByName(term_rows)
+    display = rows.withColumn("_soc_tot", soc_total).withColumn("row_order", F.row_number().over(order))
 
     # Arms with their subject counts, one row per table (a single broadcast
     # row without ``by``), expanded onto each display row.
     arm_n = subjects.groupBy(*by, ARM).agg(F.count_distinct(SUBJ).alias("N"))
     overall = subjects.groupBy(*by).agg(F.count_distinct(SUBJ).alias("N"))
-    arms = arm_n.select(*by, F.col(ARM).alias("arm"), "N").unionByName(
-        overall.select(*by, F.lit(TOTAL_ARM).alias("arm"), "N")
-    ).groupBy(*by).agg(F.collect_list(F.struct("arm", "N")).alias("_arms"))
+    arms = arm_n.select(*by, F.col(ARM).alias("arm"), "N", F.lit(False).alias("all")).unionByName(
+        overall.select(*by, F.lit(TOTAL_ARM).alias("arm"), "N", F.lit(True).alias("all"))
+    ).groupBy(*by).agg(F.collect_list(F.struct("arm", "N", "all")).alias("_arms"))
     expanded = display.crossJoin(F.broadcast(arms)) if not by else display.join(arms, list(by))
-    grid = expanded.select(
-        *by, "row_order", "level", "AESOC", TERM, F.explode("_arms").alias("_a")
-    ).select(*by, "row_order", "level", "AESOC", TERM, "_a.arm", "_a.N")
-
-    keys = [*by, "level", "arm", "AESOC", TERM, "n"]
-    c = counts.select(*[F.col(x).alias(f"_c_{x}") for x in keys])
-    cond = (F.col("level") == F.col("_c_level")) & (F.col("arm") == F.col("_c_arm"))
-    for x in (*by, "AESOC", TERM):
-        cond = cond & F.col(x).eqNullSafe(F.col(f"_c_{x}"))
-    n = F.coalesce(F.col("_c_n"), F.lit(0)).cast("bigint")
-    big_n = F.col("N").cast("bigint")
+    grid = expanded.withColumn("_a", F.explode("_arms"))
+    in_arm = F.when(F.col("_a.all"), F.col("_tot")).otherwise(F.try_element_at("_by_arm", F.col("_a.arm")))
+    n = F.coalesce(in_arm, F.lit(0)).cast("bigint")
+    big_n = F.col("_a.N").cast("bigint")
     # n and N differ only in case, so pct is computed before either is named.
-    return grid.join(c, cond, "left").select(
-        *by, F.col("row_order").cast("int").alias("row_order"), "level", "AESOC", TERM, "arm",
+    return grid.select(
+        *by, F.col("row_order").cast("int").alias("row_order"), "level", "AESOC", TERM, F.col("_a.arm").alias("arm"),
         n.alias("n"), big_n.alias("N"),
         F.try_divide(F.lit(100.0) * n, big_n).alias("pct"),
     )

@@ -203,49 +203,31 @@ def alive_events(vs: DataFrame, ae: DataFrame, ds: DataFrame) -> DataFrame:
     )
 
 
-# Bit layout of the packed last-alive key: days since 1970 plus an offset
-# (22 bits hold every date from year 1 to 9999), then seq, then event number,
-# so comparing the longs compares (date, seq, event_nr).
-_DAY_OFFSET, _DAY_BITS, _SEQ_BITS, _EVENT_BITS = 1 << 20, 22, 39, 2
-
-
-def _packable() -> tuple[Column, Column]:
-    """(fits, does not fit) as plain comparisons, so both reach the Parquet
-    scans and the fallback's read skips row groups by their statistics; only
-    the sequence range can fail, since 22 day bits hold every date."""
-    seq, event = F.col("seq"), F.col("event_nr")
-    fits = seq.between(0, (1 << _SEQ_BITS) - 1) & event.between(0, (1 << _EVENT_BITS) - 1)
-    return fits, ~fits | seq.isNull() | event.isNull()
+# Decimal layout of the last-alive key: the last digit is the event number, the
+# 20 before it hold seq (any long, from 1 on; 0 for null), the rest the day.
+# Comparing two keys compares (date, seq, event number).
+_DAY_OFFSET = 1_000_000
+_SEQ_OFFSET = (1 << 63) + 1
+_DAY_UNIT = 10**21
 
 
 def last_alive_per_subject(events: DataFrame) -> DataFrame:
-    """Latest candidate per subject; ties by higher seq, then later event number.
+    """Latest candidate per subject; ties by higher seq, then later event number (0 to 9).
 
-    Candidates whose date, seq and event number fit a 63-bit layout are
-    reduced with a hash aggregation of one packed long; any others (huge or
-    negative seq) with a max over a struct, which Spark can only aggregate by
-    sorting.  The two per-subject results are combined, so the result is
-    exact either way and the sort never touches the bulk of the rows.
+    Date, seq and event number form one decimal, whose maximum Spark finds with
+    a hash aggregation that starts before the shuffle.
     """
-    ev = events.where(F.col("LSTAVLDT").isNotNull())
-    fits, other = _packable()
-    day = (F.unix_date(F.col("LSTAVLDT")) + _DAY_OFFSET).cast("long")
-    packed = (
-        F.shiftleft(day, _SEQ_BITS + _EVENT_BITS)
-        .bitwiseOR(F.shiftleft(F.col("seq").cast("long"), _EVENT_BITS))
-        .bitwiseOR(F.col("event_nr").cast("long"))
-    )
-    fast = ev.where(fits).groupBy(*KEYS).agg(F.max(packed).alias("_p"))
-    slow = ev.where(other).groupBy(*KEYS).agg(
-        F.max(F.struct("LSTAVLDT", "seq", "event_nr")).alias("_s")
+    key = F.expr(
+        f"cast(unix_date(LSTAVLDT) + {_DAY_OFFSET} as decimal(7, 0)) * {_DAY_UNIT}BD"
+        f" + coalesce(cast(seq as decimal(20, 0)) + {_SEQ_OFFSET}BD, 0BD) * 10BD + event_nr"
+    ).cast("decimal(38, 0)")
+    best = events.where(F.col("LSTAVLDT").isNotNull()).groupBy(*KEYS).agg(F.max(key).alias("k")).select(
+        *KEYS, F.struct(
+            F.expr(f"date_from_unix_date(cast(k div {_DAY_UNIT}BD as int) - {_DAY_OFFSET})").alias("LSTAVLDT"),
+            F.expr(f"case when k % {_DAY_UNIT}BD >= 10 then (k % {_DAY_UNIT}BD - k % 10BD - {_SEQ_OFFSET * 10}BD) div 10BD end").alias("seq"),
+            F.expr("cast(k % 10BD as int)").alias("event_nr"),
+        ).alias("b"),
     )
-    p = F.col("_p")
-    decoded = F.when(p.isNotNull(), F.struct(
-        F.date_from_unix_date((F.shiftright(p, _SEQ_BITS + _EVENT_BITS) - _DAY_OFFSET).cast("int")).alias("LSTAVLDT"),
-        F.shiftright(p, _EVENT_BITS).bitwiseAND(F.lit((1 << _SEQ_BITS) - 1)).alias("seq"),
-        p.bitwiseAND(F.lit((1 << _EVENT_BITS) - 1)).cast("int").alias("event_nr"),
-    ))
-    best = fast.join(slow, KEYS, "full").select(*KEYS, F.greatest(decoded, F.col("_s")).alias("b"))
     source = F.create_map(*[x for k, v in ALIVE_SOURCES.items() for x in (F.lit(k), F.lit(v))])
     return best.select(
         *KEYS, F.col("b.LSTAVLDT").alias("LSTAVLDT"),

@@ -39,7 +39,7 @@ def read_table(spark: SparkSession, path: str) -> DataFrame | None:
 
 def write_bucketed(df: DataFrame, path: str, keys: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> None:
     """Write ``df`` as a new table partitioned by the subject bucket."""
-    df.withColumn(BUCKET, bucket_of(keys, buckets)).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+    df.withColumn(BUCKET, bucket_of(keys, buckets)).repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
 
 
 def replace_subjects(
@@ -54,16 +54,16 @@ def replace_subjects(
     """
     scratch_dir(spark)
     current = read_table(spark, path)
-    new = rows.withColumn(BUCKET, bucket_of(keys, buckets))
+    new = rows.withColumn(BUCKET, bucket_of(keys, buckets)).checkpoint()
     if current is None:
-        new.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+        new.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
         return
-    touched_subjects = rows.select(*keys).distinct()
+    touched_subjects = new.select(*keys).distinct()
     touched_buckets = F.broadcast(new.select(BUCKET).distinct())
     kept = current.join(touched_buckets, BUCKET, "left_semi").join(touched_subjects, list(keys), "left_anti")
     merged = kept.unionByName(new.select(*current.columns)).checkpoint(eager=True)
     (
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        merged.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET).parquet(path)
     )
 
