@@ -9,6 +9,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clintab.session import scratch_path
+
 #: (verdict, host and path prefix); the longest rule that fits decides.
 RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
 #: Host name parts of site kinds that are kept out of training text; URLs are labelled by them.
@@ -32,6 +34,11 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def suffix_of(host: Column) -> Column:
+    """The last two parts of the host."""
+    return F.substring_index(host, ".", -2)
+
+
 def rule_for(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -> Column:
     """The longest rule whose host is the host or a parent of it and whose path begins the path; else null."""
     fits = []
@@ -42,7 +49,7 @@ def rule_for(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -> Co
 
 
 def lexical(urls: DataFrame) -> DataFrame:
-    """Adds the lexical features of ``url`` and ``host``, and ``suffix``, the last two parts of the host."""
+    """Adds the lexical features of ``url`` and ``host``, and ``suffix``."""
     url = F.coalesce("url", F.lit(""))
     length = F.length(url)
     count = lambda text, chars: F.length(text) - F.length(F.translate(text, chars, ""))
@@ -54,7 +61,7 @@ def lexical(urls: DataFrame) -> DataFrame:
         "depth": count(F.col("path"), "/").cast("double"),
         "digits": count(url, "0123456789") / F.greatest(length, F.lit(1)),
         "entropy": F.when(length > 0, surprise).otherwise(0.0), "parameters": count(url, "&=").cast("double"),
-        "suffix": F.substring_index("host", ".", -2),
+        "suffix": suffix_of(F.col("host")),
     })
 
 
@@ -62,8 +69,10 @@ def judge(pages: DataFrame, labelled: DataFrame, rules: Sequence[tuple[str, str]
     """Verdict on every row of ``pages`` (page_id, url): page_id, host, path, rule, verdict.
 
     A fitting rule decides.  Otherwise trees learnt from ``labelled`` (url,
-    label 1: unwanted) do; about ``rows`` of it are used.  If it holds only one
-    kind of URL, that kind's verdict stands, and ``allow`` if it is empty.
+    label 1: unwanted) do; they are fitted to about ``rows`` of it, while the
+    share of unwanted URLs of each host suffix comes from all of it.  If it
+    holds only one kind of URL, that kind's verdict stands, and ``allow`` if it
+    is empty.
     Null URLs and those without ``://`` have an empty host and path and are
     judged by the trees; repeated rows and null ids stay; other columns are ignored.
     """
@@ -77,9 +86,12 @@ def judge(pages: DataFrame, labelled: DataFrame, rules: Sequence[tuple[str, str]
         return asked.withColumn("rule", rule).withColumn("verdict", F.coalesce(verdicts[F.col("rule")], guess)).select("page_id", "host", "path", "rule", "verdict")
 
     share = min(1.0, rows / sum(kinds.values()))
-    sample = lexical(parts(labelled.select("url", "label").where(F.pmod(F.xxhash64("url"), F.lit(_STEPS)) < int(share * _STEPS))))
     base = kinds[1] / sum(kinds.values())
-    suffixes = sample.groupBy("suffix").agg(((F.sum("label") + 10 * base) / (F.count("*") + 10)).alias("suffix_share"))
+    path = scratch_path(pages.sparkSession, "suffixes")
+    hosts = labelled.select(suffix_of(host_of(F.col("url"))).alias("suffix"), "label")
+    hosts.groupBy("suffix").agg(((F.sum("label") + 10 * base) / (F.count("*") + 10)).alias("suffix_share")).write.parquet(path)
+    suffixes = pages.sparkSession.read.parquet(path)
+    sample = lexical(parts(labelled.select("url", "label").where(F.pmod(F.xxhash64("url"), F.lit(_STEPS)) < int(share * _STEPS))))
     vectors = lambda df: VectorAssembler(inputCols=FEATURES, outputCol="features").transform(
         df.join(suffixes, "suffix", "left").fillna(base, ["suffix_share"])
     )

@@ -30,6 +30,15 @@ def test_trees_tell_unseen_hosts_apart(spark):
     assert got == {1: "block", 2: "allow"}
 
 
+def test_suffixes_outside_the_sample_keep_their_share(spark):
+    # Invented addresses that differ in nothing but their domain; a few of the domains are in the sample.
+    name = lambda i: f"http://www.site{1000 + i * 7919 % 9000}.com/a/"
+    learn = [(f"{name(i)}{k}", i % 2) for i in range(300) for k in range(10, 40)]
+    pages = spark.createDataFrame([(i, f"{name(i)}50") for i in range(300)], "page_id long, url string")
+    got = {r.page_id: r.verdict for r in judge(pages, spark.createDataFrame(learn, "url string, label int"), rows=300).collect()}
+    assert got == {i: "block" if i % 2 else "allow" for i in range(300)}
+
+
 def test_empty_table(spark):
     pages = spark.createDataFrame([], "page_id long, url string")
     assert judge(pages, label_by_host(pages)).count() == 0
