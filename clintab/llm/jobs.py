@@ -63,8 +63,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of near-duplicate documents."""
-    return near_copies(read(spark, data_dir, "documents"))
+    """Groups of documents that share at least 85 % of their shingles."""
+    return near_copies(read(spark, data_dir, "documents"), 85)
 
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

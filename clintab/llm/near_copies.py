@@ -22,14 +22,11 @@ from clintab.session import scratch_path
 
 WORDS = 5
 #: Documents are linked when 100 * shared shingles >= PERCENT * shingles of both.
-PERCENT = 85
+PERCENT = 80
+#: Two documents share a band with probability 1 - (1 - s^ROWS)^BANDS: 0.9996 at similarity s = 0.8.
 BANDS, ROWS = 20, 5
 SKETCH_LONGS = 8
-#: Pairs whose sketches differ in more bits are dropped: an estimated similarity
-#: about four standard errors below the threshold.
-_LEAST = PERCENT / 100 - 0.18
 _BITS = 64 * SKETCH_LONGS
-MOST_BITS = int(_BITS / 2 * (1 - np.exp(-4 * BANDS * ROWS * (1 - _LEAST) / _BITS)))
 
 _RNG = np.random.default_rng(11)
 _TIMES = _RNG.integers(0, 2**31, BANDS * ROWS, np.uint32) * np.uint32(2) + np.uint32(1)
@@ -102,20 +99,33 @@ def _sketch(docs: DataFrame, members: KeyFilter | None = None) -> DataFrame:
     return own.withColumn("hash", F.xxhash64("doc_id")).mapInArrow(run, kinds)
 
 
-def _near(a: Column, b: Column) -> Column:
+def most_bits(percent: int) -> int:
+    """Bits in which the sketches of a linked pair may differ.
+
+    They stand for a similarity 0.2 below the threshold, which is at least four
+    standard errors of the estimate from the samples.
+    """
+    least = percent / 100 - 0.2
+    return int(_BITS / 2 * (1 - np.exp(-4 * BANDS * ROWS * (1 - least) / _BITS)))
+
+
+def _near(a: Column, b: Column, percent: int) -> Column:
     """Whether two odd sketches differ in few enough bits."""
-    return sum((F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(SKETCH_LONGS)), F.lit(0)) <= MOST_BITS
+    return sum((F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(SKETCH_LONGS)), F.lit(0)) <= most_bits(percent)
 
 
-def _similar(a: Column, b: Column) -> Column:
+def _similar(a: Column, b: Column, percent: int) -> Column:
     """Whether two full sets are similar enough."""
     shared = F.size(F.array_intersect(a, b))
-    return 100 * shared >= PERCENT * (F.size(a) + F.size(b) - shared)
+    return 100 * shared >= percent * (F.size(a) + F.size(b) - shared)
 
 
-def near_copies(docs: DataFrame) -> DataFrame:
+def near_copies(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Groups of near-duplicate texts: doc_id, n_shingles, component_id, kept for each row of ``docs`` (doc_id, text).
 
+    Texts are linked when they share at least ``percent`` of the shingles of
+    both.  Below 80 the bands miss more of the pairs near the threshold.
+
     ``component_id`` is the smallest doc_id reachable over links, ``kept``
     marks it.  Null texts and those without words have no shingles and stand
     alone; so do rows with a null doc_id, which are always kept.  Rows with the
@@ -148,7 +158,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
 
     side = lambda name: sets.select(F.col("doc_id").alias(name), F.struct("bands", "odd", "full").alias(f"of_{name}"))
     stars = members.where("doc_id != least").select(F.col("doc_id").alias("a"), F.col("least").alias("b")).distinct()
-    near, similar = _near(F.col("of_a.odd"), F.col("of_b.odd")), _similar(F.col("of_a.full"), F.col("of_b.full"))
+    near, similar = _near(F.col("of_a.odd"), F.col("of_b.odd"), percent), _similar(F.col("of_a.full"), F.col("of_b.full"), percent)
     links = stars.join(side("a"), "a").join(side("b"), "b").where(near & similar).select("a", "b").checkpoint()
 
     found = components(links)
@@ -172,13 +182,13 @@ def near_copies(docs: DataFrame) -> DataFrame:
     )
 
 
-def remove_near_copies(docs: DataFrame) -> DataFrame:
+def remove_near_copies(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """One document of each group of near copies: the one with the smallest doc_id.
 
     Of rows with the same doc_id only the first in order of text stays; rows
     with a null doc_id all stay.
     """
-    found = near_copies(docs).where("doc_id is not null").groupBy("doc_id").agg(F.first("kept").alias("kept"), F.count("*").alias("rows")).checkpoint()
+    found = near_copies(docs, percent).where("doc_id is not null").groupBy("doc_id").agg(F.first("kept").alias("kept"), F.count("*").alias("rows")).checkpoint()
     own = docs.join(found.where("not kept").select("doc_id"), "doc_id", "left_anti")
     repeated = found.where("kept and rows > 1").select("doc_id")
     turn = Window.partitionBy("doc_id").orderBy("text")

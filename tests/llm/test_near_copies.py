@@ -3,10 +3,10 @@ import re
 import numpy as np
 
 from clintab.llm.links import components
-from clintab.llm.near_copies import near_copies
+from clintab.llm.near_copies import near_copies, remove_near_copies
 
 
-def _plain(rows):
+def _plain(rows, percent):
     sets = []
     for _, text in rows:
         w = [x.encode().lower() for x in re.findall(r"[^\x20\x09-\x0D]+", text or "")]
@@ -15,7 +15,7 @@ def _plain(rows):
     label = {i: i for i in ids}
     near = [
         (ids[a], ids[b]) for a in range(len(rows)) for b in range(a) if None not in (ids[a], ids[b]) and sets[a]
-        and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])
+        and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])
     ]
     for _ in range(20):
         for a, b in near:
@@ -42,10 +42,20 @@ def test_equals_all_pairs(spark):
     rows += [(900, None), (901, ""), (902, " \n"), (903, "one two"), (904, "One  two"), (905, "two one"), (906, "É a b c d"), (907, "é a b c d")]
     rows += [(908, "la " * 400), (909, "la " * 900_000), (910, "la la la la"), (None, "one two"), (None, None), (903, "one two")]
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, bands string")
-    assert sorted((tuple(r) for r in near_copies(docs).collect()), key=repr) == _plain(rows)
+    for percent in (85, 80):
+        assert sorted((tuple(r) for r in near_copies(docs, percent).collect()), key=repr) == _plain(rows, percent)
     assert near_copies(docs.where("false")).count() == 0
 
 
+def test_links_from_four_fifths_on(spark):
+    # Invented texts of 104 words, 100 shingles; each changed end word takes one shingle from either side.
+    words = [f"w{i}" for i in range(104)]
+    edit = lambda n: " ".join([*words[: 104 - n], *(f"new{i}" for i in range(n))])
+    docs = spark.createDataFrame([(1, edit(0)), (2, edit(11)), (3, " ".join(f"x{i}" for i in range(104)))], "doc_id long, text string")
+    assert sorted(r.doc_id for r in remove_near_copies(docs).collect()) == [1, 3]  # 89 of 111 shared
+    assert sorted(r.doc_id for r in remove_near_copies(docs, 85).collect()) == [1, 2, 3]
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(1000, 1300)] + [(5, 5), (3, 2), (2, 3)]
     found = {r.id: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
