@@ -1,10 +1,14 @@
 """SentencePiece token ids with seeded merge-dropout, and their exact decoding.
 
 A text is merged bottom-up from characters: the best-scored pair of neighbours
-that forms a vocabulary piece comes first.  With dropout, a keyed hash of the
-seed, the text's variant, the word, the place and the piece decides whether a
-candidate merge is skipped.  The same seed gives the same ids on any cluster;
-other seeds give other segmentations of the same text.
+that forms a vocabulary piece comes first.  With dropout, each merge is skipped
+with a fixed probability when its turn comes.  A keyed hash of the seed, the
+document and the word's position draws the turns that are skipped, so every
+occurrence of a word has its own draw.  The same seed gives the same ids on any
+cluster; other seeds give other segmentations of the same text.
+
+What a word becomes depends only on the word and its skipped turns.  Workers
+remember it by these two, so common outcomes are merged once.
 """
 
 from __future__ import annotations
@@ -20,12 +24,11 @@ from pyspark.sql import functions as F
 from clintab.llm.memo import Remembered
 from clintab.llm.words import BYTE_KEYS, hash_spans, mix, slices, text_bytes
 
-#: Ways in which one run of a seed segments a word; a text uses one of them.
-VARIANTS = 4
 DROPOUT = 0.1
 _SPACE = "▁"
 _NONE = np.float32(-np.inf)
 _LONG = 96  # characters from which a word is merged on its own
+_NEVER = 1 << 40  # a turn that no word reaches
 _CHUNK = 1 << 16  # characters of words merged side by side
 
 
@@ -52,7 +55,7 @@ class PieceCoder:
         self.pairs = np.array(sorted(pairs), np.int64)
         self.merged = np.array([pairs[k] for k in self.pairs.tolist()], np.int32)
         self.scores = np.array([processor.get_score(i) for i in range(self.size)], np.float32)
-        self.drop_below, self.seed = np.uint64(int(dropout * 2**53)), np.uint64(seed)
+        self.dropout, self.seed = dropout, mix(np.array([seed], np.uint64))
         self.known = Remembered()
         texts = [n.replace(_SPACE, " ").encode() if n in plain else b"" for n in names]
         for b, i in enumerate(self.byte_ids):
@@ -61,15 +64,38 @@ class PieceCoder:
         self.out_first = np.cumsum(self.out_size) - self.out_size
         self.out = np.frombuffer(b"".join(texts), np.uint8)
 
-    def _merge(self, left: np.ndarray, right: np.ndarray, place: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Piece and score of each candidate merge; the score of none or a skipped one is minus infinity."""
+    def _kept(self, keys: np.ndarray, skipped: np.ndarray | int) -> np.ndarray:
+        """How many turns pass before the next skipped one, after ``skipped`` skips: a geometric draw."""
+        if not self.dropout:
+            return np.full(len(keys), _NEVER)
+        turn = mix(keys + mix(np.atleast_1d(skipped).astype(np.uint64) + np.uint64(1)))
+        with np.errstate(divide="ignore"):
+            return np.minimum(np.log(((turn >> np.uint64(11)) + np.uint64(1)) / 2**53) / np.log1p(-self.dropout), _NEVER).astype(np.int64)
+
+    def _outcomes(self, words: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """Fingerprints of the words of ``sizes`` bytes together with the turns they skip.
+
+        A word has fewer turns than bytes, and one more for each skip, of which
+        there are fewer than three for each byte; later skips change nothing.  Long words hardly ever skip the same turns twice
+        and go by their keys.
+        """
+        out = np.where(sizes > _LONG, mix(words ^ keys), words)
+        at = np.flatnonzero((sizes > 1) & (sizes <= _LONG))
+        turn, skipped = self._kept(keys[at], 0), 0
+        while len(at):
+            reached = (turn < sizes[at] - 1 + skipped) & (skipped < 3 * sizes[at])
+            at, turn = at[reached], turn[reached]
+            out[at] = mix(out[at] + mix(turn.astype(np.uint64) + np.uint64(1)))
+            skipped += 1
+            turn = turn + 1 + self._kept(keys[at], skipped)
+        return out
+
+    def _merge(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Piece and score of each candidate merge; the score of none is minus infinity."""
         wanted = left.astype(np.int64) * self.size + right
         at = np.minimum(np.searchsorted(self.pairs, wanted), len(self.pairs) - 1)
         piece = self.merged[at]
         ok = (self.pairs[at] == wanted) & (left >= 0) & (right >= 0)
-        if self.drop_below:
-            turn = mix(key + mix(place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + piece.astype(np.uint64)))
-            ok &= (turn >> np.uint64(11)) >= self.drop_below
         return piece, np.where(ok, self.scores[piece], _NONE)
 
     def _merge_side_by_side(self, ids: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -79,46 +105,60 @@ class PieceCoder:
         after = np.tile(np.arange(1, width + 1), (n, 1))
         before = np.tile(np.arange(-1, width - 1), (n, 1))
         piece, score = np.zeros((n, width), np.int32), np.full((n, width), _NONE, np.float32)
-        places = np.broadcast_to(np.arange(width - 1), (n, width - 1))
         if width > 1:
-            piece[:, :-1], score[:, :-1] = self._merge(ids[:, :-1], ids[:, 1:], places, keys[:, None])
+            piece[:, :-1], score[:, :-1] = self._merge(ids[:, :-1], ids[:, 1:])
+        left, skipped = self._kept(keys, 0), np.zeros(n, np.int64)
         while len(rows):
             best = score[rows].argmax(axis=1)
             more = score[rows, best] > _NONE
             rows, best = rows[more], best[more]
-            gone = after[rows, best]
-            ids[rows, best], ids[rows, gone] = piece[rows, best], -2
-            score[rows, gone] = _NONE
-            then = after[rows, gone]
-            after[rows, best] = then
+            skip = left[rows] == 0
+            left[rows] -= 1
+            if skip.any():
+                r = rows[skip]
+                score[r, best[skip]] = _NONE
+                skipped[r] += 1
+                left[r] = self._kept(keys[r], skipped[r])
+            own, best = rows[~skip], best[~skip]
+            gone = after[own, best]
+            ids[own, best], ids[own, gone] = piece[own, best], -2
+            score[own, gone] = _NONE
+            then = after[own, gone]
+            after[own, best] = then
             inner = then < width
-            before[rows[inner], then[inner]] = best[inner]
-            right = np.where(inner, ids[rows, np.minimum(then, width - 1)], -2)
-            piece[rows, best], score[rows, best] = self._merge(ids[rows, best], right, best, keys[rows])
-            back = before[rows, best]
-            r, b, own = rows[back >= 0], back[back >= 0], best[back >= 0]
-            piece[r, b], score[r, b] = self._merge(ids[r, b], ids[r, own], b, keys[r])
+            before[own[inner], then[inner]] = best[inner]
+            right = np.where(inner, ids[own, np.minimum(then, width - 1)], -2)
+            piece[own, best], score[own, best] = self._merge(ids[own, best], right)
+            back = before[own, best]
+            r, b, at = own[back >= 0], back[back >= 0], best[back >= 0]
+            piece[r, b], score[r, b] = self._merge(ids[r, b], ids[r, at])
         return ids
 
     def _merge_alone(self, ids: np.ndarray, key: np.uint64) -> np.ndarray:
         """The same for one long word, with the candidates in a queue."""
         ids, n = ids.copy(), len(ids)
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        piece, score = self._merge(ids[:-1], ids[1:], np.arange(n - 1), key)
+        piece, score = self._merge(ids[:-1], ids[1:])
         queue = [(-s, i, p, ids[i], ids[i + 1]) for i, (s, p) in enumerate(zip(score.tolist(), piece.tolist())) if s > _NONE]
         heapq.heapify(queue)
-        one = lambda *x: [v[0] for v in self._merge(*(np.array([y]) for y in x), key)]
+        one = lambda *x: [v[0] for v in self._merge(*(np.array([y]) for y in x))]
+        gaps = iter(self._kept(np.full(3 * n, key), np.arange(3 * n)).tolist())
+        kept = next(gaps)
         while queue:
             _, i, p, left, right = heapq.heappop(queue)
             j = after[i] if ids[i] == left else n
             if j >= n or ids[j] != right:
                 continue
+            if kept == 0:
+                kept = next(gaps)
+                continue
+            kept -= 1
             ids[i], ids[j], after[i] = p, -2, after[j]
             if after[i] < n:
                 before[after[i]] = i
             for a, b in ((before[i], i), (i, after[i])):
                 if a >= 0 and b < n:
-                    q, s = one(ids[a], ids[b], a)
+                    q, s = one(ids[a], ids[b])
                     if s > _NONE:
                         heapq.heappush(queue, (-s, a, q, ids[a], ids[b]))
         return ids
@@ -153,8 +193,8 @@ class PieceCoder:
         out[out == -1] = self.byte_ids[np.frombuffer(odd, np.uint8)]
         return out, np.diff(np.concatenate([[0], np.cumsum(size)])[np.append(0, ends)])
 
-    def encode(self, texts: pa.Array, variants: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of the texts, and the splits between texts."""
+    def encode(self, texts: pa.Array, documents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the texts, and the splits between texts; ``documents`` holds a hash of each text's document."""
         data, bounds = text_bytes(texts)
         full = np.diff(bounds) > 0
         data = np.insert(data, bounds[:-1][full], 32)  # the model puts a space before each text
@@ -167,15 +207,17 @@ class PieceCoder:
         start = np.flatnonzero(first)
         end = np.append(start[1:], len(data))[: len(start)]
         splits = np.searchsorted(start, bounds)
-        variant = mix(np.repeat(variants.astype(np.uint64), np.diff(splits)) + (self.seed << np.uint64(8)))
+        drawn = mix(documents.astype(np.int64).view(np.uint64) + self.seed)
+        place = np.arange(len(start)) - np.repeat(splits[:-1], np.diff(splits))
+        keys = mix(np.repeat(drawn, np.diff(splits)) + mix(place.astype(np.uint64)))
         words = hash_spans(data, start, end, BYTE_KEYS)
-        keys = mix(words ^ variant) if self.drop_below else words
+        outcomes = self._outcomes(words, end - start, keys) if self.dropout else words
 
         def code(new: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             raw = data.tobytes()
             return self._code([raw[a:b] for a, b in zip(start[new], end[new])], keys[new])
 
-        ids, ends = self.known.expand(keys, code)
+        ids, ends = self.known.expand(outcomes, code)
         return ids, ends[splits]
 
     def decode(self, ids: np.ndarray, splits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -207,15 +249,14 @@ def encode_pieces(docs: DataFrame, model: bytes, dropout: float = DROPOUT, seed:
         name = (shared.value, dropout, seed)
         coder = _CODERS.get(name) or _CODERS.setdefault(name, PieceCoder(*name))
         for batch in slices(batches):
-            ids, splits = coder.encode(batch.column("text"), np.asarray(batch.column("variant")))
+            ids, splits = coder.encode(batch.column("text"), np.asarray(batch.column("document")))
             (data, bounds), (back, ends) = text_bytes(batch.column("text")), coder.decode(ids, splits)
             wrong = np.append(0, np.cumsum(data != back)) if len(data) == len(back) else np.arange(len(data) + 1)
             exact = (np.diff(wrong[bounds]) == 0) & (np.diff(bounds) == np.diff(ends))
             lists = pa.ListArray.from_arrays(pa.array(splits, pa.int32()), pa.array(ids, pa.int32()))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.diff(splits)), lists, pa.array(exact)], ["doc_id", "n_tokens", "ids", "exact"])
 
-    variant = F.coalesce(F.pmod(F.xxhash64("doc_id"), F.lit(VARIANTS)), F.lit(0).cast("long")).alias("variant")
-    return docs.select("doc_id", variant, "text").mapInArrow(run, f"doc_id {kind}, n_tokens bigint, ids array<int>, exact boolean")
+    return docs.select("doc_id", F.xxhash64("doc_id").alias("document"), "text").mapInArrow(run, f"doc_id {kind}, n_tokens bigint, ids array<int>, exact boolean")
 
 
 def decode_pieces(tokens: DataFrame, model: bytes) -> DataFrame:

@@ -21,6 +21,31 @@ def test_without_dropout_equals_the_library():
         assert ids[splits[i] : splits[i + 1]].tolist() == library.encode(text or ""), text
 
 
+def test_each_occurrence_has_its_own_dropout():
+    word, n = " international", 4000
+    ids, splits = PieceCoder(MODEL, 0.1).encode(pa.array([word[1:] + word * (n - 1)] * 2), np.array([5, 6]))
+    coder = SentencePieceProcessor(model_proto=MODEL)
+    seen = [[], []]
+    for text in (0, 1):
+        for i in ids[splits[text] : splits[text + 1]].tolist():
+            piece = coder.id_to_piece(i)
+            seen[text] += [piece] if piece.startswith("▁") else []
+            seen[text][-1] += "" if piece.startswith("▁") else "|" + piece
+    assert len(seen[0]) == len(seen[1]) == n and seen[0] != seen[1]
+    assert len(set(seen[0])) > 20
+    library = ["|".join(coder.encode(word[1:], out_type=str, enable_sampling=True, alpha=0.1, nbest_size=-1)) for _ in range(n)]
+    for form in set(library):
+        assert abs(seen[0].count(form) - library.count(form)) < 0.05 * n, form
+
+
+def test_remembered_words_equal_fresh_ones():
+    text = pa.array(["the internationalisation of   many words, x=1; " * 300])
+    for dropout in (0.3, 1.0):
+        one, other = PieceCoder(MODEL, dropout, 4), PieceCoder(MODEL, dropout, 4)
+        one._outcomes = lambda words, sizes, keys: keys  # every occurrence is merged afresh
+        assert one.encode(text, np.array([7]))[0].tolist() == other.encode(text, np.array([7]))[0].tolist()
+
+
 def test_dropout_varies_and_decodes_exactly(spark):
     texts = [*TEXTS, "▁ literal ▁mark", "z" * 200_000, "many words " * 100_000]
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)] + [(None, "no id", 0)] * 2, "doc_id long, text string, ids int")
