@@ -1,12 +1,11 @@
-"""Repeated passages from a sparse suffix array held as a Spark table.
-
-Of all suffixes of all documents only those at minimisers are retained: the
-smallest ``GRAM``-word fingerprint of every SPAN-word window.  Windows with the
-same words choose the same one, so sorting the retained suffixes by their first
-words brings every repeated passage together.  Where neighbours come from
-different documents the match is extended to the left and right, to all windows
-around the minimiser, and looked for in smaller doc_ids: in full first, then
-window by window.
+"""Repeated passages found by grouping fingerprints at minimisers.
+
+A minimiser is the smallest ``GRAM``-word fingerprint of a SPAN-word window.
+Windows with the same words choose the same one, so grouping the minimisers by
+fingerprint brings every repeated passage together; no suffixes are sorted.
+Where a minimiser stands in different documents the match is extended to the
+left and right, to all windows around the minimiser, and looked for in smaller
+doc_ids: in full first, then window by window.
 """
 
 from __future__ import annotations
