@@ -6,11 +6,14 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clintab.llm.clusters import cluster_vectors
 from clintab.llm.decontamination import find_benchmark_passages
 from clintab.llm.embeddings import near_vectors
+from clintab.llm.languages import languages
 from clintab.llm.near_copies import near_copies
 from clintab.llm.pieces import encode_pieces
 from clintab.llm.quality import quality
+from clintab.llm.source_audit import audit_sources
 from clintab.llm.substrings import remove_substrings
 from clintab.llm.suffixes import remove_repeated
 from clintab.llm.token_files import token_checksums, write_tokens
@@ -85,3 +88,18 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and groups of near-duplicate embeddings."""
     return near_vectors(read(spark, data_dir, "embeddings"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sixteen clusters of the embeddings, with how tight each is."""
+    return cluster_vectors(read(spark, data_dir, "embeddings"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document."""
+    return languages(read(spark, data_dir, "documents"))
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ, and the terms that set each apart."""
+    return audit_sources(read(spark, data_dir, "documents"))
