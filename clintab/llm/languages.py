@@ -49,10 +49,10 @@ def dictionaries(docs: DataFrame) -> dict[str, bytes]:
     usable = docs.select("doc_id", "text", "lang").where(F.col("lang").isNotNull() & _has_letter(F.col("text")) & ~held_out(F.col("doc_id"), FOLDS, HELD_FOLD))
     sizes = usable.groupBy("lang").agg(F.count("*").alias("texts"))
     each = max(1, min(EXCERPTS, MOST_EXCERPTS // max(1, sizes.count())))
-    # Of few texts, each gives several excerpts.
+    # Of few texts, each gives several excerpts.  One row per language, less than the dictionaries hold.
     share = sizes.select("lang", F.ceil(F.lit(each) / F.col("texts")).cast("int").alias("times"), (F.lit(each * _STEPS) / F.col("texts")).alias("below"))
     turn = F.pmod(F.xxhash64("doc_id"), F.lit(_STEPS))
-    drawn = usable.join(share, "lang").where(turn < F.col("below")).select(
+    drawn = usable.join(F.broadcast(share), "lang").where(turn < F.col("below")).select(
         "lang", turn.alias("turn"), "doc_id", F.explode(F.sequence(F.lit(1), F.col("times"))).alias("time"), _letters(F.col("text")).alias("text")
     )
     start = F.pmod(F.xxhash64("doc_id", "time"), F.greatest(F.lit(1), F.length("text") - EXCERPT + 1)) + 1

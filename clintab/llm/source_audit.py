@@ -2,7 +2,8 @@
 
 Terms are counted by chunks, the runs of text between white space: chunks are
 counted per document, every distinct chunk is split into terms once, and its
-terms are joined back to the counts.
+terms are joined back to the counts.  A chunk that is a single term needs no
+splitting and stands for itself.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 _IN_TERM = np.isin(np.arange(256), [*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)])
 #: Bytes of text whose chunks are counted together; bounds the memory of a task.
 HELD_BYTES = 16 << 20
-_COUNTS = "lang string, chunk string, documents bigint, seen array<bigint>, sources map<string, bigint>"
+_COUNTS = "lang string, chunk string, single boolean, documents bigint, seen array<bigint>, sources map<string, bigint>"
 
 
 def _starts(changed: np.ndarray) -> np.ndarray:
@@ -47,7 +48,7 @@ def _combined(held: pa.Table, first: int) -> pa.RecordBatch:
     text = np.repeat(np.arange(held.num_rows), np.diff(words.splits))[b > a]
     hashes = hash_spans(data, start, end, BYTE_KEYS)
     if not len(hashes):
-        return pa.RecordBatch.from_pylist([], pa.schema([("lang", pa.string()), ("chunk", pa.string()), ("documents", pa.int64()), ("seen", pa.list_(pa.int64())), ("sources", pa.map_(pa.string(), pa.int64()))]))
+        return pa.RecordBatch.from_pylist([], pa.schema([("lang", pa.string()), ("chunk", pa.string()), ("single", pa.bool_()), ("documents", pa.int64()), ("seen", pa.list_(pa.int64())), ("sources", pa.map_(pa.string(), pa.int64()))]))
 
     # Per document: texts stay ascending within a chunk.
     order = np.argsort(hashes, kind="stable")
@@ -65,23 +66,25 @@ def _combined(held: pa.Table, first: int) -> pa.RecordBatch:
     documents = np.diff(np.append(rows, len(h)))
     few = documents < LEAST_DOCUMENTS
     told = np.repeat(few, documents)
-    raw, spans = data.tobytes(), zip(start[sample[rows]].tolist(), end[sample[rows]].tolist())
+    raw, begin, stop = data.tobytes(), start[sample[rows]], end[sample[rows]]
     return pa.RecordBatch.from_arrays(
         [
-            langs.dictionary.take(pa.array(lang[rows])), pa.array([raw[i:j] for i, j in spans], pa.binary()).cast(pa.string()), pa.array(documents),
+            langs.dictionary.take(pa.array(lang[rows])), pa.array([raw[i:j] for i, j in zip(begin.tolist(), stop.tolist())], pa.binary()).cast(pa.string()),
+            pa.array(before[stop] - before[begin] == stop - begin), pa.array(documents),
             pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(documents * few)), pa.int32()), pa.array(first + t[told])),
             pa.MapArray.from_arrays(pa.array(np.append(np.searchsorted(cells, rows), len(cells)), pa.int32()), sources.dictionary.take(pa.array(source[cells])), pa.array(np.add.reduceat(times, cells))),
         ],
-        ["lang", "chunk", "documents", "seen", "sources"],
+        ["lang", "chunk", "single", "documents", "seen", "sources"],
     )
 
 
 def count_chunks(docs: DataFrame) -> DataFrame:
     """Chunks of ``docs`` (text, lang, source) with their counts, combined over the documents a task holds.
 
-    One chunk can have several rows.  ``documents`` is how many documents of the
-    language hold it, ``seen`` has keys of these documents if they are fewer than
-    LEAST_DOCUMENTS, and ``sources`` the occurrences in each source.
+    One chunk can have several rows.  ``single`` tells that it is one term,
+    ``documents`` is how many documents of the language hold it, ``seen`` has
+    keys of these documents if they are fewer than LEAST_DOCUMENTS, and
+    ``sources`` the occurrences in each source.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,49 +117,69 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
 def term_counts(docs: DataFrame) -> DataFrame:
     """Occurrences of each kept term: lang, source, term, n; sources without the term have no row."""
     counts = _stored(count_chunks(docs), "chunks")
-    folded = F.regexp_extract_all("chunk", F.lit(f"({TERM})"))
-    terms = counts.select("chunk").distinct().select("chunk", F.explode(folded).alias("term")).groupBy("chunk", "term").agg(F.count("*").alias("times"))
-    found = _stored(counts.join(terms, "chunk").select("lang", "term", "times", "documents", "seen", "sources"), "terms")
+    mixed = counts.where(~F.col("single"))
+    split = mixed.select("chunk").distinct().select("chunk", F.explode(F.regexp_extract_all("chunk", F.lit(f"({TERM})"))).alias("term"))
+    terms = _stored(split.groupBy("chunk", "term").agg(F.count("*").alias("times")), "split")
+
+    def of_terms(*columns: str) -> DataFrame:
+        alone = counts.where("single").select("lang", F.col("chunk").alias("term"), F.lit(1).cast("bigint").alias("times"), *columns)
+        return alone.union(mixed.select("chunk", "lang", *columns).join(terms, "chunk").select("lang", "term", "times", *columns))
 
     # A chunk with enough documents settles its terms; for others with a chance the documents themselves are told apart.
     likely = _stored(
-        found.groupBy("lang", "term").agg(F.max("documents").alias("most"), F.sum("documents").alias("all")).where(F.col("all") >= LEAST_DOCUMENTS), "likely"
+        of_terms("documents").groupBy("lang", "term").agg(F.max("documents").alias("most"), F.sum("documents").alias("all"))
+        .where(F.col("all") >= LEAST_DOCUMENTS), "likely",
     )
-    open_terms = likely.where(F.col("most") < LEAST_DOCUMENTS).select("lang", "term")
-    told = found.select("lang", "term", "seen").join(open_terms, ["lang", "term"]).select("lang", "term", F.explode("seen").alias("document"))
+    unsettled = likely.where(F.col("most") < LEAST_DOCUMENTS).select("lang", "term")
+    told = of_terms("seen").join(unsettled, ["lang", "term"]).select("lang", "term", F.explode("seen").alias("document"))
     enough = told.distinct().groupBy("lang", "term").count().where(F.col("count") >= LEAST_DOCUMENTS)
     kept = _stored(likely.where(F.col("most") >= LEAST_DOCUMENTS).select("lang", "term").union(enough.select("lang", "term")), "kept")
 
-    cells = found.select("lang", "term", "times", "sources").join(kept, ["lang", "term"]).select("lang", "term", "times", F.explode("sources").alias("source", "n"))
+    cells = of_terms("sources").join(kept, ["lang", "term"]).select("lang", "term", "times", F.explode("sources").alias("source", "n"))
     return cells.groupBy("lang", "source", "term").agg(F.sum(F.col("n") * F.col("times")).alias("n"))
 
 
-def _chance(n: str, total: str, terms: str) -> str:
-    """SQL of a term's smoothed share of its group, in whole billionths."""
-    return f"cast(1 + (1000000000BD * ({n} + 2)) div ({total} + 2 * {terms}) as bigint)"
+def _chance(n: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """1 + floor(10**9 * n / total) for n up to total, in steps that stay within 64 bits."""
+    out = np.zeros_like(n)
+    for _ in range(3):
+        n = n * 1000
+        out, n = out * 1000 + n // total, n % total
+    return out + 1
 
 
-def _distances(rows: DataFrame) -> DataFrame:
-    """lang, a, b, value: the summed differences between the sources at positions a and b.
+def _differences(rows: DataFrame) -> DataFrame:
+    """lang, at, other, item, value of pairs of sources (by position, summed per task) and of candidate terms.
 
-    ``rows`` has lang and one list of shares per term, in the order of the language's sources.
+    ``rows`` has for each term its lang, the positions of the sources that use
+    it and how often they do, the size of every source and the number of terms.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["lang", "at", "other", "item", "value"]
         sums: dict[str, np.ndarray] = {}
         for batch in batches:
-            names = np.asarray(batch.column("lang").to_pylist(), object)
-            for lang in set(names):
-                x = np.asarray(batch.column("shares").filter(pa.array(names == lang)).flatten()).reshape((names == lang).sum(), -1)
-                total = sums.setdefault(lang, np.zeros((x.shape[1], x.shape[1]), np.int64))
-                for a in range(x.shape[1]):
-                    other, own = x, x[:, a : a + 1]
-                    total[a] += ((own - other) ** 2 // (own + other)).sum(axis=0)
+            langs = batch.column("lang").dictionary_encode()
+            for code, lang in enumerate(langs.dictionary.to_pylist()):
+                own = pa.Table.from_batches([batch]).filter(pa.array(np.asarray(langs.indices) == code)).combine_chunks().to_batches()[0]
+                size, terms = np.asarray(own.column("sizes")[0].values), own.column("terms")[0].as_py()
+                n = np.zeros((own.num_rows, len(size)), np.int64)
+                held = np.repeat(np.arange(own.num_rows), np.asarray(own.column("at").value_lengths()))
+                n[held, np.asarray(own.column("at").flatten())] = np.asarray(own.column("n").flatten())
+                p, q = _chance(n + 2, size + 2 * terms), _chance(n.sum(axis=1, keepdims=True) + 2, size.sum() + 2 * terms)
+                total = sums.setdefault(lang, np.zeros((len(size), len(size)), np.int64))
+                for a in range(len(size)):
+                    total[a] += ((p[:, a : a + 1] - p) ** 2 // (p[:, a : a + 1] + p)).sum(axis=0)
+                # Terms that these rows alone don't already push out of a source's top ones; ties stay.
+                value = np.where((n > 0) & (p > q), (p - q) ** 2 // (p + q), -1)
+                least = np.partition(value, -TOP_TERMS, axis=0)[-TOP_TERMS] if len(value) > TOP_TERMS else 0
+                row, at = np.nonzero((value >= least) & (value >= 0))
+                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(row), pa.string()), pa.array(at), pa.nulls(len(row), pa.int64()), own.column("term").take(pa.array(row)), pa.array(value[row, at])], names)
         for lang, total in sums.items():
             a, b = np.nonzero(~np.eye(len(total), dtype=bool))
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(a), pa.string()), pa.array(a), pa.array(b), pa.array(total[a, b])], ["lang", "a", "b", "value"])
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(a), pa.string()), pa.array(a), pa.array(b), pa.nulls(len(a), pa.string()), pa.array(total[a, b])], names)
 
-    return rows.mapInArrow(run, "lang string, a bigint, b bigint, value bigint").groupBy("lang", "a", "b").agg(F.sum("value").alias("value"))
+    return rows.select("lang", "term", "at", "n", "sizes", "terms").mapInArrow(run, "lang string, at bigint, other bigint, item string, value bigint")
 
 
 def audit_sources(docs: DataFrame) -> DataFrame:
@@ -175,30 +198,27 @@ def audit_sources(docs: DataFrame) -> DataFrame:
     docs = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("text", "lang", "source")])
     counts = _stored(term_counts(docs), "counts")
     sizes = counts.groupBy("lang", "source").agg(F.sum("n").alias("size"))
-    vocabulary = counts.groupBy("lang").agg(F.count_distinct("term").alias("terms"), F.sum("n").alias("lang_size"))
+    vocabulary = counts.groupBy("lang").agg(F.count_distinct("term").alias("terms"))
+    # A position for each source of a language, in order of their names.
     groups = _stored(
         docs.select("lang", "source").distinct().join(sizes, ["lang", "source"], "left").join(vocabulary, "lang", "left").select(
-            "lang", "source", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("size", "terms", "lang_size")]
+            "lang", "source", (F.row_number().over(Window.partitionBy("lang").orderBy("source")) - 1).cast("bigint").alias("at"),
+            *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("size", "terms")],
         ), "groups",
     )
-
-    # One list per language, in order of the sources' names: as long as the language has sources.
-    lists = groups.groupBy("lang").agg(F.array_sort(F.collect_list(F.struct("source", "size", "terms"))).alias("groups"))
-    held = counts.groupBy("lang", "term").agg(F.map_from_entries(F.collect_list(F.struct("source", "n"))).alias("held"))
-    shares = F.expr(f"transform(groups, g -> {_chance('coalesce(held[g.source], 0)', 'g.size', 'g.terms')})")
-    sums = _distances(held.join(lists, "lang").select("lang", shares.alias("shares")))
-    place = lists.select("lang", F.posexplode("groups").alias("at", "group")).select("lang", "at", F.col("group.source").alias("source"))
-    others = place.join(place.select("lang", F.col("at").alias("b"), F.col("source").alias("item")), "lang").where(F.col("at") != F.col("b"))
-    pairs = others.join(sums.withColumnRenamed("a", "at"), ["lang", "at", "b"], "left").select("lang", "source", F.lit("pair").alias("part"), "item", F.coalesce("value", F.lit(0)).alias("value"))
-
-    whole = counts.groupBy("lang", "term").agg(F.sum("n").alias("whole"))
-    compared = counts.join(whole, ["lang", "term"]).join(groups, ["lang", "source"]).select(
-        "lang", "source", F.col("term").alias("item"), F.expr(_chance("n", "size", "terms")).alias("p"), F.expr(_chance("whole", "lang_size", "terms")).alias("q")
+    lists = groups.groupBy("lang").agg(F.transform(F.array_sort(F.collect_list(F.struct("at", "size"))), lambda g: g["size"]).alias("sizes"), F.first("terms").alias("terms"))
+    used = counts.join(groups.select("lang", "source", "at"), ["lang", "source"]).groupBy("lang", "term").agg(F.collect_list(F.struct("at", "n")).alias("used"))
+    found = _stored(_differences(used.join(lists, "lang").select("lang", "term", F.col("used.at").alias("at"), F.col("used.n").alias("n"), "sizes", "terms")), "differences")
+
+    place = groups.select("lang", "at", "source")
+    other = place.select("lang", F.col("at").alias("other"), F.col("source").alias("item"))
+    sums = found.where(F.col("other").isNotNull()).groupBy("lang", "at", "other").agg(F.sum("value").alias("value"))
+    pairs = place.join(other, "lang").where(F.col("at") != F.col("other")).join(sums, ["lang", "at", "other"], "left").select(
+        "lang", "source", F.lit("pair").alias("part"), "item", F.coalesce("value", F.lit(0)).alias("value")
     )
-    marked = compared.where(F.col("p") > F.col("q")).select("lang", "source", F.lit("term").alias("part"), "item", F.expr("((p - q) * (p - q)) div (p + q)").alias("value"))
-    ranked = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
-    top = marked.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= TOP_TERMS)
-    return pairs.withColumn("rank", F.row_number().over(ranked)).union(top)
+    marked = found.where(F.col("other").isNull()).join(place, ["lang", "at"]).select("lang", "source", F.lit("term").alias("part"), "item", "value")
+    ranked = pairs.union(marked).withColumn("rank", F.row_number().over(Window.partitionBy("lang", "source", "part").orderBy(F.desc("value"), "item")))
+    return ranked.where((F.col("part") == "pair") | (F.col("rank") <= TOP_TERMS))
 
 
 # Plain SQL statement of the same result (DuckDB dialect).
