@@ -20,6 +20,9 @@ RAW_HM = r"^(\d{1,2}):(\d{2})\z"
 TWO_DIGIT_YEAR_PIVOT = 68
 
 COMPLETE_DATE = r"^\d{4}-\d{2}-\d{2}\z"
+# Dates without a day, or without day and month.
+YEAR_MONTH = r"^\d{4}-(0[1-9]|1[0-2])\z"
+YEAR = r"^\d{4}\z"
 # Date, optionally followed by T and HH, HH:MM or HH:MM:SS in range.
 ISO_DATETIME = r"^(\d{4}-\d{2}-\d{2})(T([01]\d|2[0-3])(:([0-5]\d)(:([0-5]\d))?)?)?\z"
 
@@ -87,6 +90,18 @@ def iso_to_date(col: Column) -> Column:
     return F.when(ok, _calendar_date(F.substring(col, 1, 10)))
 
 
+def earliest_day(col: Column) -> Column:
+    """First day that ISO text allows: its date, or the start of its month or year.
+
+    Any other text and null give null.
+    """
+    return (
+        F.when(col.rlike(YEAR_MONTH), _calendar_date(F.concat(col, F.lit("-01"))))
+        .when(col.rlike(YEAR), _calendar_date(F.concat(col, F.lit("-01-01"))))
+        .otherwise(iso_to_date(col))
+    )
+
+
 def complete_date_value(col: Column) -> Column:
     """Date of text that is exactly YYYY-MM-DD and a calendar date, else null."""
     return F.when(is_complete_date(col), _calendar_date(col))

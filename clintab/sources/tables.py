@@ -60,6 +60,12 @@ def stored(df: DataFrame, path: str, order: list[str]) -> DataFrame:
     return df.sparkSession.read.parquet(path).toDF(*df.columns).orderBy(*order)
 
 
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a new Parquet table at ``path`` and return it from there; an existing path is an error."""
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def write_ordered(df: DataFrame, path: str, order: list[str]) -> None:
     """Write ``df`` as Parquet at ``path`` (replacing it), rows in ``order``.
 
