@@ -8,8 +8,8 @@ import numpy as np
 
 from clintab.llm.words import grouped
 
-#: Pieces a worker remembers.
-REMEMBERED = 3_000_000
+#: Bytes a worker remembers pieces in, about: a fingerprint, two numbers and the ids of each.
+REMEMBERED_BYTES = 96 << 20
 
 
 class Remembered:
@@ -36,7 +36,7 @@ class Remembered:
         inner = at < len(self.known)
         new[inner] = self.known[at[inner]] != distinct[inner]
         if new.any():
-            if len(self.known) and len(self.known) + new.sum() > REMEMBERED:
+            if len(self.known) and 16 * (len(self.known) + new.sum()) + 4 * len(self.ids) > REMEMBERED_BYTES:
                 self.forget()
                 return self.expand(pieces, code)
             ids, size = code(sample[new])

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clintab.llm.memo import Remembered
-from clintab.llm.words import BYTE_KEYS, FOLD, hash_spans, slices, split_words
+from clintab.llm.words import BYTE_KEYS, FOLD, distinct, hash_spans, slices, split_words
 
 FILE_OPTIONS = {
     "compression": "zstd",
@@ -30,6 +30,8 @@ FILE_OPTIONS = {
 }
 
 
+#: Text that other kinds of tokenizers encode differently as a whole than by lower-cased words.
+_PROBE = "One  TWO three, Four 12\nfive."
 _LETTER = np.isin(np.arange(256), [*b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"])
 _MARK = np.isin(np.arange(256), [*b".,;:!?%&$*#"])
 
@@ -46,9 +48,11 @@ class WordEncoder:
     For lower-casing byte-level tokenizers that take runs of letters, digits
     and other characters apart and drop white space.  The ids of a text are
     then those of its words in turn, also with punctuation after a letter cut
-    off, and upper-case words have the ids of lower-case ones; only words with
-    "<", which may name special tokens, keep their case.  Words are told apart
-    by 64-bit fingerprints.
+    off, and upper-case ASCII words have the ids of lower-case ones.  Words with
+    "<", which may name special tokens, keep their case, and so do those with
+    non-ASCII characters, since an accent can merge with a letter of one case
+    alone.  Words are told apart by 64-bit fingerprints.  A tokenizer of another
+    kind is refused.
     """
 
     def __init__(self, definition: str):
@@ -57,6 +61,8 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.letters = _byte_letters()
         self.words = Remembered()
+        if self.encode(pa.array([_PROBE]))[0].tolist() != self.tokenizer.encode(_PROBE, add_special_tokens=False).ids:
+            raise ValueError("the tokenizer doesn't encode lower-cased words one by one")
 
     def _ids(self, word: str) -> list[int]:
         # A run of common letters is one vocabulary entry or several merged ones; anything else takes the whole way.
@@ -80,7 +86,7 @@ class WordEncoder:
             return np.fromiter((i for x in ids for i in x), np.int32, int(size.sum())), size
 
         keys = hash_spans(words.data, start, end, BYTE_KEYS[FOLD])
-        tagged = np.searchsorted(start, np.flatnonzero(words.data == ord("<")), "right") - 1
+        tagged = distinct(np.searchsorted(start, np.flatnonzero((words.data == ord("<")) | (words.data > 127)), "right") - 1)
         keys[tagged] = hash_spans(words.data, start[tagged], end[tagged], BYTE_KEYS)
         ids, ends = self.words.expand(keys, code)
         return ids, ends[np.searchsorted(start, words.bounds)]
