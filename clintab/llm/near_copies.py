@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from clintab.llm.links import KeyFilter, components
 from clintab.llm.words import mix, slices, split_words, window_hashes
+from clintab.operators.records import number_rows
 from clintab.session import scratch_path
 
 WORDS = 5
@@ -185,12 +186,23 @@ def near_copies(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 def remove_near_copies(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """One document of each group of near copies: the one with the smallest doc_id.
 
-    Of rows with the same doc_id only the first in order of text stays; rows
-    with a null doc_id all stay.
+    Rows with the same doc_id are judged by their own texts: of these only the
+    first in order of text goes by the doc_id, the others count as later
+    documents.  Rows with a null doc_id all stay.
     """
-    found = near_copies(docs, percent).where("doc_id is not null").groupBy("doc_id").agg(F.first("kept").alias("kept"), F.count("*").alias("rows")).checkpoint()
-    own = docs.join(found.where("not kept").select("doc_id"), "doc_id", "left_anti")
-    repeated = found.where("kept and rows > 1").select("doc_id")
-    turn = Window.partitionBy("doc_id").orderBy("text")
-    once = own.join(repeated, "doc_id", "left_semi").withColumn("_turn", F.row_number().over(turn)).where("_turn = 1").drop("_turn")
-    return own.join(repeated, "doc_id", "left_anti").unionByName(once).select(*docs.columns)
+    if docs.groupBy("doc_id").count().where("doc_id is not null and count > 1").isEmpty():
+        gone = near_copies(docs, percent).where("not kept").select("doc_id")
+        return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    own = "own_id"
+    while own in docs.columns:
+        own += "_"
+    turn = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
+    path = scratch_path(docs.sparkSession, "own-ids")
+    docs.withColumn(own, F.when(F.col("doc_id").isNull(), 1).otherwise(turn)).write.parquet(path)
+    rows = docs.sparkSession.read.parquet(path)
+    later = number_rows(rows.where(F.col(own) > 1).drop(own), ["doc_id", "text"], own, start=rows.agg(F.max("doc_id")).first()[0] + 1)
+    own_path = scratch_path(docs.sparkSession, "own-ids")
+    rows.where(F.col(own) == 1).withColumn(own, F.col("doc_id").cast("bigint")).unionByName(later).write.parquet(own_path)
+    rows = docs.sparkSession.read.parquet(own_path)
+    gone = near_copies(rows.select(F.col(own).alias("doc_id"), "text"), percent).where("not kept").select(F.col("doc_id").alias(own))
+    return rows.join(gone, own, "left_anti").select(*docs.columns)

@@ -56,6 +56,17 @@ def test_links_from_four_fifths_on(spark):
     assert sorted(r.doc_id for r in remove_near_copies(docs, 85).collect()) == [1, 2, 3]
 
 
+def test_different_texts_of_one_id_stay(spark):
+    # Invented texts without a shared word, but for the last ones, which repeat others.
+    text = lambda k: " ".join(f"{k}{i}" for i in range(40))
+    rows = [(1, text("a")), (1, text("b")), (1, text("c")), (2, text("b") + " end"), (1, text("a")), (3, text("d")), (None, text("a")), (4, None), (4, None)]
+    got = remove_near_copies(spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, own_id int"))
+    assert got.columns == ["doc_id", "text", "own_id"]
+    texts = [r.text for r in got.where("doc_id is not null").collect()]
+    assert sorted(t.split()[0] for t in texts if t) == ["a0", "b0", "c0", "d0"] and texts.count(None) == 2
+    assert got.where("doc_id is null").count() == 1
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(1000, 1300)] + [(5, 5), (3, 2), (2, 3)]
     found = {r.id: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
