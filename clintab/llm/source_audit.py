@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clintab.llm.words import BYTE_KEYS, FOLD, hash_spans, split_words, text_bytes
+from clintab.llm.words import BYTE_KEYS, FOLD, SPACED, hash_spans, text_bytes
 from clintab.session import scratch_path
 
 #: A language keeps the terms that so many of its documents hold.
@@ -27,7 +27,7 @@ TOP_TERMS = 10
 TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 _IN_TERM = np.isin(np.arange(256), [*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)])
 #: Bytes of text whose chunks are counted together; bounds the memory of a task.
-HELD_BYTES = 16 << 20
+HELD_BYTES = 12 << 20
 _COUNTS = "lang string, chunk string, single boolean, documents bigint, seen array<bigint>, sources map<string, bigint>"
 
 
@@ -36,19 +36,30 @@ def _starts(changed: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.append(True, changed))
 
 
+def _chunks(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First byte and end of each chunk's terms, and whether they are a single term.
+
+    Chunks go without what surrounds their terms, so that "Word," and "word" are one.
+    """
+    letters = np.flatnonzero(_IN_TERM[data])
+    breaks = (~SPACED[data]).astype(np.int32)
+    np.add.at(breaks, bounds[:-1][bounds[:-1] < len(data)], 1)  # texts don't run into each other
+    chunk = np.cumsum(breaks, dtype=np.int32)[letters]
+    first = _starts(chunk[1:] != chunk[:-1])[: len(letters)]
+    stop = np.append(first[1:], len(letters))[: len(letters)]
+    start, end = letters[first], letters[stop - 1] + 1
+    return start, end, end - start == stop - first
+
+
 def _combined(held: pa.Table, first: int) -> pa.RecordBatch:
     """Chunk counts of the documents in ``held``, whose keys count up from ``first``."""
-    words = split_words(held.column("text"))
-    data = FOLD[words.data]
-    # Chunks go without what surrounds their terms, so that "Word," and "word" are one.
-    letters = np.flatnonzero(_IN_TERM[data])
-    before = np.append(0, np.cumsum(_IN_TERM[data]))
-    a, b = before[words.start], before[words.end]
-    start, end = letters[a[b > a]], letters[b[b > a] - 1] + 1
-    text = np.repeat(np.arange(held.num_rows), np.diff(words.splits))[b > a]
+    data, bounds = text_bytes(held.column("text"))
+    data = FOLD[data]
+    start, end, single = _chunks(data, bounds)
     hashes = hash_spans(data, start, end, BYTE_KEYS)
     if not len(hashes):
         return pa.RecordBatch.from_pylist([], pa.schema([("lang", pa.string()), ("chunk", pa.string()), ("single", pa.bool_()), ("documents", pa.int64()), ("seen", pa.list_(pa.int64())), ("sources", pa.map_(pa.string(), pa.int64()))]))
+    text = np.searchsorted(bounds, start, "right") - 1
 
     # Per document: texts stay ascending within a chunk.
     order = np.argsort(hashes, kind="stable")
@@ -58,19 +69,21 @@ def _combined(held: pa.Table, first: int) -> pa.RecordBatch:
 
     # Per chunk, language and source.
     langs, sources = (held.column(c).combine_chunks().dictionary_encode() for c in ("lang", "source"))
-    lang, source = np.asarray(langs.indices)[t], np.asarray(sources.indices)[t]
-    order = np.lexsort((source, lang, h))
-    h, t, lang, source, times, sample = (x[order] for x in (h, t, lang, source, times, sample))
+    many = len(sources.dictionary)
+    group = np.asarray(langs.indices).astype(np.int64) * many + np.asarray(sources.indices)
+    order = np.argsort(np.cumsum(np.append(False, h[1:] != h[:-1])) * (many * len(langs.dictionary)) + group[t], kind="stable")
+    h, t, times, sample = h[order], t[order], times[order], sample[order]
+    lang, source = group[t] // many, group[t] % many
     turned = (h[1:] != h[:-1]) | (lang[1:] != lang[:-1])
     rows, cells = _starts(turned), _starts(turned | (source[1:] != source[:-1]))
     documents = np.diff(np.append(rows, len(h)))
     few = documents < LEAST_DOCUMENTS
     told = np.repeat(few, documents)
-    raw, begin, stop = data.tobytes(), start[sample[rows]], end[sample[rows]]
+    raw, sample = data.tobytes(), sample[rows]
     return pa.RecordBatch.from_arrays(
         [
-            langs.dictionary.take(pa.array(lang[rows])), pa.array([raw[i:j] for i, j in zip(begin.tolist(), stop.tolist())], pa.binary()).cast(pa.string()),
-            pa.array(before[stop] - before[begin] == stop - begin), pa.array(documents),
+            langs.dictionary.take(pa.array(lang[rows])), pa.array([raw[i:j] for i, j in zip(start[sample].tolist(), end[sample].tolist())], pa.binary()).cast(pa.string()),
+            pa.array(single[sample]), pa.array(documents),
             pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(documents * few)), pa.int32()), pa.array(first + t[told])),
             pa.MapArray.from_arrays(pa.array(np.append(np.searchsorted(cells, rows), len(cells)), pa.int32()), sources.dictionary.take(pa.array(source[cells])), pa.array(np.add.reduceat(times, cells))),
         ],
