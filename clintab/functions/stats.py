@@ -63,9 +63,9 @@ def _beta_cf(a: float, b: float, x: float) -> float:
         c = c if abs(c) > tiny else tiny
         step = d * c
         h *= step
-        if abs(step - 1.0) < 1e-16:
-            break
-    return h
+        if abs(step - 1.0) < 1e-15:
+            return h
+    raise ArithmeticError(f"the incomplete beta function doesn't settle for a={a}, b={b}, x={x}")
 
 
 def beta_cdf(x: float, a: float, b: float) -> float:

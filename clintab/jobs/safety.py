@@ -158,7 +158,7 @@ def safety_outputs_batch(spark: SparkSession, data_dir: str, out_dir: str | None
         "teae_summary_table": summary,
     }
     for name, df in outputs.items():
-        df.write.mode("overwrite").parquet(f"{out}/{name}")
+        df.write.parquet(f"{out}/{name}")
     written = [
         spark.read.parquet(f"{out}/{name}").groupBy().count().selectExpr(
             f"'{name}' AS output", f"'{out}/{name}' AS path", "count AS n_rows"

@@ -13,6 +13,7 @@ from clintab.plans.disposition import DS_COLUMNS, build_ds
 from clintab.plans.upkeep import apply_ds_increment, refresh_table, write_bucketed
 from clintab.session import scratch_path
 from clintab.sources.tables import load_tables
+from clintab.sources.versions import read_table
 
 DS_CUTOFF = dt.datetime(2024, 1, 1)
 
@@ -31,7 +32,7 @@ def ds_upsert_increment(
     history, increment = raw.where(early), raw.where(~F.coalesce(early, F.lit(False)))
     write_bucketed(build_ds(history, ct), path, ["USUBJID"])
     apply_ds_increment(spark, path, increment, history, ct)
-    return spark.read.parquet(path).select(*DS_COLUMNS)
+    return read_table(spark, path).select(*DS_COLUMNS)
 
 
 def refresh_adsl(spark: SparkSession, data_dir: str, table_path: str, corrected: bool = False) -> dict:

@@ -1,8 +1,8 @@
 """Record-level operators: global numbering, first/last picks, event stacking.
 
-None of these uses an unpartitioned window over record-level data or a window
-over a key that may be hot: per-key picks are aggregations with map-side
-partial aggregation, and global numbering works on range partitions.
+None of these uses an unpartitioned window over record-level data: per-key
+picks are aggregations with map-side partial aggregation, global numbering
+works on range partitions, and only numbering within a subject uses windows.
 """
 
 from __future__ import annotations

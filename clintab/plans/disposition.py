@@ -221,7 +221,7 @@ def visit_number_column(corrected: bool = False) -> Column:
 def sequenced(
     rows: DataFrame, corrected: bool = False, per_key: dict | None = None,
 ) -> DataFrame:
-    """rows with DSSEQ and the running visit counter _c, skew-safe per subject."""
+    """rows with DSSEQ and the running visit counter _c."""
     return sequence_within(
         rows, ["USUBJID"], sequence_order(), seq_name="DSSEQ",
         counts={"_c": counter_flag(corrected)},

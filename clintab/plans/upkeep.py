@@ -1,45 +1,35 @@
 """Keeping written tables current: subject-level upserts and refreshes.
 
-Tables are Parquet folders partitioned by a hash bucket of the subject key.
-An upsert rebuilds only the subjects that new input touches and rewrites
-only the buckets holding them, with dynamic partition overwrite; every other
-bucket's files are left as they are.  New rows are checkpointed before the
-write so the job never reads files it is replacing, and a rerun with the same
-input writes the same rows, so applying an increment twice changes nothing.
+Subjects are dealt over the parts of a table by a hash.  An upsert rebuilds
+only the subjects that new input touches and writes only the parts holding
+them, as a new version that becomes visible when it is complete (see
+``clintab.sources.versions``).  A rerun with the same input gives the same
+rows, so applying an increment twice changes nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from clintab.plans.disposition import build_ds, subject_id
-from clintab.session import scratch_dir
+from clintab.session import scratch_path
+from clintab.sources.tables import written
+from clintab.sources.versions import part_of, read_table, write_table
 
-BUCKET = "subject_bucket"
 DEFAULT_BUCKETS = 64
 
 
-def bucket_of(keys: Sequence[str], buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-
-
-def read_table(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table at ``path``, or None when nothing has been written there yet."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
+def write_bucketed(df: DataFrame, path: str, keys: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> None:
+    """Make ``df`` the whole content of the table at ``path``, dealt over ``buckets`` parts."""
+    write_table(df, path, keys, buckets)
 
 
-def write_bucketed(df: DataFrame, path: str, keys: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> None:
-    """Write ``df`` as a new table partitioned by the subject bucket."""
-    df.withColumn(BUCKET, bucket_of(keys, buckets)).repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+def _parts(df: DataFrame, keys: Sequence[str], buckets: int) -> list[int]:
+    """The parts that hold the keys of ``df``; ``buckets`` at most."""
+    return [r[0] for r in df.select(part_of(keys, buckets)).distinct().collect()]
 
 
 def replace_subjects(
@@ -48,24 +38,17 @@ def replace_subjects(
 ) -> None:
     """Replace all stored rows of the subjects present in ``rows`` by ``rows``.
 
-    Only the buckets of those subjects are rewritten.  The set of touched
-    buckets has at most ``buckets`` entries, so it is broadcast and prunes the
-    read of the current table to those partitions.
+    Only the parts holding those subjects are read and written.
     """
-    scratch_dir(spark)
     current = read_table(spark, path)
-    new = rows.withColumn(BUCKET, bucket_of(keys, buckets)).checkpoint()
     if current is None:
-        new.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+        write_table(rows, path, keys, buckets)
         return
-    touched_subjects = new.select(*keys).distinct()
-    touched_buckets = F.broadcast(new.select(BUCKET).distinct())
-    kept = current.join(touched_buckets, BUCKET, "left_semi").join(touched_subjects, list(keys), "left_anti")
-    merged = kept.unionByName(new.select(*current.columns)).checkpoint(eager=True)
-    (
-        merged.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET).parquet(path)
-    )
+    new = written(rows, scratch_path(spark, "upsert"))
+    touched = _parts(new, keys, buckets)
+    if touched:
+        kept = current.where(part_of(keys, buckets).isin(touched)).join(new.select(*keys).distinct(), list(keys), "left_anti")
+        write_table(kept.select(*current.columns).unionByName(new.select(*current.columns)), path, keys, buckets, touched)
 
 
 def rebuild_ds_subjects(
@@ -92,29 +75,20 @@ def apply_ds_increment(
     replace_subjects(spark, path, rebuilt, ["USUBJID"], buckets)
 
 
-def refresh_table(spark: SparkSession, path: str, current: DataFrame, keys: Sequence[str]) -> dict:
-    """Merge a freshly derived table into the written one by key.
+def refresh_table(spark: SparkSession, path: str, current: DataFrame, keys: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> dict:
+    """Bring the written table in line with a freshly derived one.
 
-    Changed and new keys take the fresh row, keys missing from ``current`` are
-    deleted, unchanged rows are kept as written.  Nothing is written when
+    Only parts with changed, new or vanished keys are written, and nothing when
     nothing changed, so refreshing twice is a no-op.  Returns the counts.
     """
-    scratch_dir(spark)
-    written = read_table(spark, path)
-    if written is None:
-        current.write.mode("overwrite").parquet(path)
+    stored = read_table(spark, path)
+    if stored is None:
+        write_table(current, path, keys, buckets)
         return {"inserted_or_changed": None, "deleted": 0, "written": True}
-    written = written.select(*current.columns)
-    changed = current.subtract(written).checkpoint(eager=True)
-    deleted = written.select(*keys).subtract(current.select(*keys)).checkpoint(eager=True)
-    n_changed, n_deleted = changed.count(), deleted.count()
-    if n_changed == 0 and n_deleted == 0:
-        return {"inserted_or_changed": 0, "deleted": 0, "written": False}
-    merged = (
-        written.join(changed.select(*keys), list(keys), "left_anti")
-        .join(deleted, list(keys), "left_anti")
-        .unionByName(changed)
-        .checkpoint(eager=True)
-    )
-    merged.write.mode("overwrite").parquet(path)
-    return {"inserted_or_changed": n_changed, "deleted": n_deleted, "written": True}
+    fresh = written(current, scratch_path(spark, "refresh"))
+    changed = written(fresh.subtract(stored.select(*fresh.columns)).select(*keys), scratch_path(spark, "refresh"))
+    deleted = written(stored.select(*keys).subtract(fresh.select(*keys)), scratch_path(spark, "refresh"))
+    touched = _parts(changed.union(deleted), keys, buckets)
+    if touched:
+        write_table(fresh.where(part_of(keys, buckets).isin(touched)), path, keys, buckets, touched)
+    return {"inserted_or_changed": changed.count(), "deleted": deleted.count(), "written": bool(touched)}

@@ -67,7 +67,7 @@ def written(df: DataFrame, path: str) -> DataFrame:
 
 
 def write_ordered(df: DataFrame, path: str, order: list[str]) -> None:
-    """Write ``df`` as Parquet at ``path`` (replacing it), rows in ``order``.
+    """Write ``df`` as a new Parquet table at ``path``, rows in ``order``.
 
     The sort range-partitions the rows, so part files follow each other in
     order and each is sorted; readers that list parts by name read in order.
@@ -80,4 +80,4 @@ def write_ordered(df: DataFrame, path: str, order: list[str]) -> None:
         k = c.lower()
         seen[k] = seen.get(k, 0) + 1
         names.append(c if seen[k] == 1 else f"{c}_{seen[k]}")
-    df.toDF(*names).orderBy(*order).write.mode("overwrite").parquet(path)
+    df.toDF(*names).orderBy(*order).write.parquet(path)

@@ -1,8 +1,7 @@
 """Maintain the DS table from raw disposition entries arriving as a stream.
 
-Each micro-batch (1) stores its raw entries under the batch id, partitioned by
-subject bucket, overwriting that batch's partitions so a replayed batch
-stores the same rows once, and (2) rebuilds the subjects the batch touches
+Each micro-batch (1) appends its raw entries to a store partitioned by subject
+bucket, where entries of a replayed batch count once by their row_id, and (2) rebuilds the subjects the batch touches
 from all of their stored entries and upserts them into the DS table.  Late
 entries therefore move their subject's sequence numbers, study days and visit
 numbers like any other.  The streaming checkpoint records committed batches,
@@ -16,9 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clintab.plans.disposition import subject_id
-from clintab.plans.upkeep import BUCKET, DEFAULT_BUCKETS, bucket_of, rebuild_ds_subjects, replace_subjects
+from clintab.plans.upkeep import DEFAULT_BUCKETS, rebuild_ds_subjects, replace_subjects
+from clintab.sources.versions import part_of
 
-BATCH_COL = "batch_id"
+BUCKET = "subject_bucket"
 
 
 def start_ds_stream(
@@ -33,19 +33,14 @@ def start_ds_stream(
         entries = batch.withColumn("USUBJID", subject_id(F.col("PATNUM"))).checkpoint(eager=True)
         if entries.isEmpty():
             return
-        (
-            entries.withColumn(BUCKET, bucket_of(["USUBJID"], buckets))
-            .withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
-            .drop("USUBJID")
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET, BATCH_COL).parquet(raw_store_path)
-        )
+        bucket = part_of(["USUBJID"], buckets)
+        entries.withColumn(BUCKET, bucket).drop("USUBJID").repartition(BUCKET).write.mode("append").partitionBy(BUCKET).parquet(raw_store_path)
         touched = entries.select("USUBJID").distinct()
-        touched_buckets = F.broadcast(touched.select(bucket_of(["USUBJID"], buckets).alias(BUCKET)).distinct())
+        touched_buckets = F.broadcast(touched.select(bucket.alias(BUCKET)).distinct())
         stored = (
             spark.read.parquet(raw_store_path)
             .join(touched_buckets, BUCKET, "left_semi")
-            .drop(BUCKET, BATCH_COL)
+            .drop(BUCKET)
         )
         rebuilt = rebuild_ds_subjects(stored, touched, study_ct, corrected)
         replace_subjects(spark, table_path, rebuilt, ["USUBJID"], buckets)

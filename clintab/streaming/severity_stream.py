@@ -2,8 +2,8 @@
 
 The record counts per (arm, severity) are a streaming aggregation whose state
 has one entry per arm and severity; after each micro-batch the complete
-counts are turned into shares of the arm and published by overwriting a small
-Parquet table.  Restarting from the checkpoint restores the counts, so rows
+counts are turned into shares of the arm and published as a new version of a
+small table (read it with ``clintab.sources.versions.read_table``).  Restarting from the checkpoint restores the counts, so rows
 are neither lost nor counted twice.
 """
 
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from clintab.plans.safety import SEVERITY_LEVELS, severity_counts, with_arm_share
+from clintab.sources.versions import write_table
 
 OUTPUT_COLUMNS = ["TRT01A", "AESEV", "AESEVN", "Count", "Percent"]
 
@@ -24,7 +25,7 @@ def start_severity_stream(
     counts = severity_counts(adae_stream, levels)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        with_arm_share(batch).select(*OUTPUT_COLUMNS).write.mode("overwrite").parquet(table_path)
+        write_table(with_arm_share(batch).select(*OUTPUT_COLUMNS), table_path, ["TRT01A"], 1)
 
     writer = (
         counts.writeStream.outputMode("complete").foreachBatch(publish)

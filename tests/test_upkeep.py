@@ -1,11 +1,14 @@
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from clintab.jobs import upkeep as jobs
 from clintab.plans import disposition
 from clintab.plans.upkeep import apply_ds_increment, refresh_table, write_bucketed
+from clintab.sources import versions
 from clintab.sources.tables import load_tables
+from clintab.sources.versions import read_table, write_table
 from tests.oracle import assert_same, duck
 
 
@@ -15,10 +18,12 @@ def test_upsert_equals_full_build(spark, sf01, tmp_path):
 
 
 def _files(path):
+    """Data files of each part, by the change that wrote them."""
     out = {}
-    for d in sorted(os.listdir(path)):
-        if d.startswith("subject_bucket="):
-            out[d] = sorted(os.listdir(os.path.join(path, d)))
+    for folder, _, files in os.walk(os.path.join(path, "data")):
+        if "subject_part=" in folder:
+            change, part = folder.split(os.sep)[-2:]
+            out.setdefault(change, {})[part] = sorted(files)
     return out
 
 
@@ -31,14 +36,16 @@ def test_upsert_touches_only_affected_buckets_and_is_idempotent(spark, sf001, tm
     write_bucketed(disposition.build_ds(history, ct), path, ["USUBJID"])
     before = _files(path)
     apply_ds_increment(spark, path, increment, history, ct)
-    once = sorted(tuple(r) for r in spark.read.parquet(path).collect())
+    once = sorted(tuple(r) for r in read_table(spark, path).collect())
     after = _files(path)
-    touched = {d for d in after if after[d] != before.get(d)}
-    assert 0 < len(touched) < len(after)
+    (first,) = before
+    assert after[first] == before[first]
+    (second,) = set(after) - set(before)
+    assert 0 < len(after[second]) < len(after[first])
     apply_ds_increment(spark, path, increment, history, ct)
-    assert sorted(tuple(r) for r in spark.read.parquet(path).collect()) == once
+    assert sorted(tuple(r) for r in read_table(spark, path).collect()) == once
     full = disposition.build_ds(raw, ct)
-    got = spark.read.parquet(path).select(*full.columns)
+    got = read_table(spark, path).select(*full.columns)
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in full.collect())
 
 
@@ -50,10 +57,40 @@ def test_refresh_inserts_changes_deletes_and_settles(spark, tmp_path):
     refresh_table(spark, path, old, ["STUDYID", "USUBJID"])
     stats = refresh_table(spark, path, new, ["STUDYID", "USUBJID"])
     assert stats == {"inserted_or_changed": 2, "deleted": 1, "written": True}
-    assert sorted(tuple(r) for r in spark.read.parquet(path).collect()) == sorted(tuple(r) for r in new.collect())
+    assert sorted(tuple(r) for r in read_table(spark, path).collect()) == sorted(tuple(r) for r in new.collect())
     assert refresh_table(spark, path, new, ["STUDYID", "USUBJID"])["written"] is False
 
 
+def test_failed_change_leaves_the_table_as_it_was(spark, tmp_path, monkeypatch):
+    path, columns = str(tmp_path / "t"), "USUBJID string, v int"
+    old = spark.createDataFrame([(f"s{i}", i) for i in range(50)], columns)
+    write_table(old, path, ["USUBJID"], 8)
+    rows = lambda: sorted(map(tuple, read_table(spark, path).collect()))
+    before = rows()
+    # A task fails halfway through the write.
+    broken = old.withColumn("v", F.when(F.col("v") == 30, F.raise_error(F.lit("made up")).cast("int")).otherwise(-1))
+    with pytest.raises(Exception, match="made up"):
+        write_table(broken, path, ["USUBJID"], 8)
+    assert rows() == before
+    # The data are complete, but the writer ends before it logs them.
+    with monkeypatch.context() as m:
+        m.setattr(versions, "_LOG", "number int")
+        with pytest.raises(Exception):
+            versions.write_table(old.withColumn("v", F.lit(-2)), path, ["USUBJID"], 8)
+    assert rows() == before
+    write_table(old.where("v < 0"), path, ["USUBJID"], 8)
+    assert rows() == [] and read_table(spark, path).columns == ["USUBJID", "v"]
+
+
+def test_other_parts_or_keys_are_refused(spark, tmp_path):
+    path, df = str(tmp_path / "t"), spark.createDataFrame([("a", 1)], "USUBJID string, v int")
+    assert read_table(spark, path) is None
+    write_table(df, path, ["USUBJID"], 8)
+    for keys, parts in ((["USUBJID"], 16), (["v"], 8)):
+        with pytest.raises(ValueError, match="8 parts"):
+            write_table(df, path, keys, parts)
+
+
 def test_stream_restart_matches_batch(spark, sf001, tmp_path):
     from pyspark.sql import functions as F
     from clintab.sources.schemas import schema_of
@@ -76,7 +113,7 @@ def test_stream_restart_matches_batch(spark, sf001, tmp_path):
         raw.where(F.year("entered_at") == y).coalesce(1).write.mode("append").parquet(landing)
     q.processAllAvailable()
     q.stop()
-    got = spark.read.parquet(f"{root}/ds").select(*disposition.DS_COLUMNS)
+    got = read_table(spark, f"{root}/ds").select(*disposition.DS_COLUMNS)
     want = disposition.build_ds(raw, ct).select(*disposition.DS_COLUMNS)
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
 
@@ -105,6 +142,6 @@ def test_severity_stream_restart_matches_batch(spark, sf001, tmp_path):
         p.coalesce(1).write.mode("append").parquet(landing)
         q.processAllAvailable()
     q.stop()
-    got = sorted((tuple(r[:4]) + (round(r[4], 9),) for r in spark.read.parquet(f"{root}/out").select(*OUTPUT_COLUMNS).collect()), key=repr)
+    got = sorted((tuple(r[:4]) + (round(r[4], 9),) for r in read_table(spark, f"{root}/out").select(*OUTPUT_COLUMNS).collect()), key=repr)
     want = sorted((tuple(r[:4]) + (round(r[4], 9),) for r in severity_distribution(adae).collect()), key=repr)
     assert got == want
