@@ -102,6 +102,15 @@ def earliest_day(col: Column) -> Column:
     )
 
 
+def latest_day(col: Column) -> Column:
+    """Last day that ISO text allows: its date, or the end of its month or year."""
+    return (
+        F.when(col.rlike(YEAR_MONTH), F.last_day(_calendar_date(F.concat(col, F.lit("-01")))))
+        .when(col.rlike(YEAR), _calendar_date(F.concat(col, F.lit("-12-31"))))
+        .otherwise(iso_to_date(col))
+    )
+
+
 def complete_date_value(col: Column) -> Column:
     """Date of text that is exactly YYYY-MM-DD and a calendar date, else null."""
     return F.when(is_complete_date(col), _calendar_date(col))

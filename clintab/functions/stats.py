@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -120,6 +121,23 @@ def _exact_bounds(n: pd.Series, total: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["lower", "upper"], dtype="float64")
 
 
+def poisson_cdf(n: int, mean: float) -> float:
+    """Probability that a Poisson variable with ``mean`` is at most ``n``."""
+    if mean <= 0:
+        return 1.0
+    k = np.arange(n + 1)
+    # Terms are multiplied up from the logarithm of the first one, which may be far below the smallest number.
+    logs = np.concatenate([[0.0], np.cumsum(np.log(mean / k[1:]))]) - mean
+    top = logs.max()
+    return float(min(1.0, np.exp(top) * np.exp(logs - top).sum()))
+
+
+@F.pandas_udf(DoubleType())
+def poisson_cdf_column(n: pd.Series, mean: pd.Series) -> pd.Series:
+    """``poisson_cdf`` for summary rows, in Arrow batches."""
+    return pd.Series([poisson_cdf(int(k), float(m)) for k, m in zip(n, mean)], dtype="float64")
+
+
 def clopper_pearson_columns(n: Column, total: Column) -> Column:
     """Struct of exact 95% bounds; an Arrow-batched helper, used on summary rows."""
     return _exact_bounds(n.cast("bigint"), total.cast("bigint"))

@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clintab.jobs.sqlparts import cal, iso_date
 from clintab.jobs.subject_level import _DOSES, AGE_LABEL, BUILD_ADSL_CORRECTED_SQL, BUILD_ADSL_SQL, DM1
-from clintab.plans import analysis_tables, baseline, outcomes, review
+from clintab.plans import analysis_tables, baseline, event_review, outcomes, review
 from clintab.plans import subject_level as sl
 from clintab.session import scratch_path
 from clintab.sources.tables import load_tables, written
 
 DATA_CUTOFF = date(2022, 6, 30)
+# Stand-ins: keep your own secret outside the code.
+SHARING_SECRET, SHARING_ANCHOR = "example", date(2000, 1, 1)
 
 
 def build_adae(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
@@ -68,6 +70,33 @@ def adsl_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     return review.compare_tables(sl.build_adsl(*tables), sl.build_adsl(*tables, corrected=True), sl.KEYS)
 
 
+def ae_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adverse-event records that continue each other, joined into episodes."""
+    return event_review.ae_episodes(*load_tables(spark, data_dir, "ae"))
+
+
+def ae_last_dose(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each adverse event with the last dose taken before it began."""
+    return event_review.ae_last_dose(*load_tables(spark, data_dir, "ae", "ex"))
+
+
+def site_ae_reporting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adverse events of each site against those its follow-up suggests."""
+    dm, ex, vs, ae, ds = load_tables(spark, data_dir, "dm", "ex", "vs", "ae", "ds")
+    return event_review.site_ae_reporting(dm, sl.build_adsl(dm, ex, vs, ae, ds), ae)
+
+
+def deidentify_tables(
+    spark: SparkSession, data_dir: str, path: str | None = None, secret: str = SHARING_SECRET, anchor: date = SHARING_ANCHOR
+) -> DataFrame:
+    """Write the five tabulation tables without identifiers as new tables under ``path`` (a scratch folder by
+    default) and list their records with shifted dates."""
+    names = ["dm", "ex", "vs", "ae", "ds"]
+    folder = path or scratch_path(spark, "shared")
+    cleared = review.deidentify(dict(zip(names, load_tables(spark, data_dir, *names))), secret, anchor)
+    return review.shifted_dates({name: written(df, f"{folder}/{name}.parquet") for name, df in cleared.items()})
+
+
 # Plain SQL statements of the results above (DuckDB dialect).
 
 
@@ -182,3 +211,37 @@ ADSL_COMPARE_SQL = f"WITH {_BUILT}, corrected AS ({BUILD_ADSL_CORRECTED_SQL.rspl
     f"SELECT STUDYID, USUBJID, '{c}' AS COLUMN_NAME, CAST(b.{c} AS VARCHAR) AS BASE_VALUE, CAST(c.{c} AS VARCHAR) AS COMPARE_VALUE "
     f"FROM built b JOIN corrected c USING (STUDYID, USUBJID) WHERE b.{c} IS DISTINCT FROM c.{c}" for c in _COMPARED
 )
+
+AE_EPISODES_SQL = f"""WITH r AS (
+  SELECT DISTINCT ON (STUDYID, USUBJID, AESEQ) STUDYID, USUBJID, AESEQ, AEDECOD, AESEV, AESER, {_earliest('AESTDTC')} AS s,
+    coalesce({iso_date('AEENDTC')}, CASE WHEN regexp_full_match(AEENDTC, '\\d{{4}}-(0[1-9]|1[0-2])') THEN last_day({cal("AEENDTC || '-01'")})
+      WHEN regexp_full_match(AEENDTC, '\\d{{4}}') THEN {cal("AEENDTC || '-12-31'")} END) AS e
+  FROM ae WHERE nullif(AEDECOD, '') IS NOT NULL
+), f AS (SELECT * REPLACE (coalesce(CASE WHEN e < s THEN s ELSE e END, DATE '9999-12-31') AS e) FROM r WHERE s IS NOT NULL),
+n AS (SELECT *, coalesce(s > max(e) OVER (PARTITION BY STUDYID, USUBJID, AEDECOD ORDER BY s, AESEQ ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) + INTERVAL 1 DAY, true) AS b FROM f),
+i AS (SELECT *, count(*) FILTER (b) OVER (PARTITION BY STUDYID, USUBJID, AEDECOD ORDER BY s, AESEQ ROWS UNBOUNDED PRECEDING) AS k FROM n)
+SELECT STUDYID, USUBJID, AEDECOD, min(s) AS ASTDT, nullif(max(e), DATE '9999-12-31') AS AENDT, count(*) AS n_records,
+  CASE WHEN bool_or(AESEV = 'SEVERE') THEN 'SEVERE' WHEN bool_or(AESEV = 'MODERATE') THEN 'MODERATE' WHEN bool_or(AESEV = 'MILD') THEN 'MILD' END AS AESEV,
+  CASE WHEN bool_or(AESER = 'Y') THEN 'Y' ELSE 'N' END AS AESER FROM i GROUP BY STUDYID, USUBJID, AEDECOD, k"""
+
+AE_LAST_DOSE_SQL = f"""WITH {_DOSES}, e AS (SELECT DISTINCT ON (STUDYID, USUBJID, AESEQ) STUDYID, USUBJID, AESEQ, {iso_date('AESTDTC')} AS day FROM ae),
+d AS (SELECT DISTINCT *, CAST(substr(EXSTDTM, 1, 10) AS DATE) AS start, CAST(substr(EXENDTM, 1, 10) AS DATE) AS stop FROM vdoses WHERE VALIDFL)
+SELECT e.STUDYID, e.USUBJID, e.AESEQ, day AS ASTDT, EXSTDTM AS LDOSEDTM, EXSEQ AS LDOSESEQ, EXTRT AS LDOSETRT, EXDOSE AS LDOSE,
+  CAST(date_diff('day', start, day) AS INTEGER) AS LDOSEDAYS, CASE WHEN EXSEQ IS NULL THEN NULL WHEN stop < day THEN 'N' ELSE 'Y' END AS ONDOSEFL,
+  CASE WHEN day IS NOT NULL THEN count(EXSEQ) OVER (PARTITION BY e.STUDYID, e.USUBJID, e.AESEQ) END AS N_DOSES
+FROM e LEFT JOIN d ON d.STUDYID = e.STUDYID AND d.USUBJID = e.USUBJID AND start <= day
+QUALIFY row_number() OVER (PARTITION BY e.STUDYID, e.USUBJID, e.AESEQ ORDER BY EXSTDTM DESC, EXSEQ DESC) = 1"""
+
+
+def _shared(name: str) -> str:
+    end = {"ex": "EXENDTC", "ae": "AEENDTC"}.get(name)
+    seq = "0" if name == "dm" else f"{name.upper()}SEQ"
+    moved = lambda c: f"CAST({iso_date(c)} + to_days(CAST(shift AS INTEGER)) AS DATE)" if c else "NULL"
+    return (f"SELECT DISTINCT '{name.upper()}' AS DOMAIN, STUDYID, sha256('{SHARING_SECRET}|' || STUDYID || '|' || USUBJID) AS SUBJECT, CAST({seq} AS BIGINT) AS SEQ, "
+            f"{moved('t.' + review.DATED[name])} AS STARTDT, {moved(end)} AS ENDDT FROM {name} t LEFT JOIN r USING (STUDYID, USUBJID)")
+
+
+DEIDENTIFY_TABLES_SQL = (
+    f"WITH r AS (SELECT STUDYID, USUBJID, date_diff('day', coalesce({iso_date('RFSTDTC')}, {iso_date('DMDTC')}), DATE '{SHARING_ANCHOR}') AS shift FROM {DM1}) "
+    + " UNION ALL ".join(map(_shared, review.DATED))
+)

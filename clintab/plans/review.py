@@ -112,3 +112,43 @@ def compare_tables(base: DataFrame, compare: DataFrame, keys: list[str]) -> Data
     ]))
     cells = F.when(alone, F.array(cell(keys[-1], side("base"), side("compare")))).otherwise(differing)
     return both.select(*keys, F.explode(cells).alias("cell")).select(*keys, "cell.*")
+
+
+#: Columns that could tell who a subject is, besides USUBJID and the dates.
+IDENTIFYING = ("SUBJID", "SITEID", "AETERM", "DSTERM")
+
+
+def deidentify(tables: dict[str, DataFrame], secret: str, anchor: date) -> dict[str, DataFrame]:
+    """The tabulation tables without anything that tells who their subjects are.
+
+    SUBJECT, a hash of the secret, study and subject, replaces USUBJID.  Every
+    date moves so that the subject's reference start (or, without one, its
+    collection date in dm) falls on ``anchor``; days between two dates of a
+    subject stay the same, and times and partial dates go.  Subjects without a
+    reference have no dates.  Repeated records become one.
+    """
+    origin = F.coalesce(iso_to_date(F.col("RFSTDTC")), iso_to_date(F.col("DMDTC")))
+    shifts = tables["dm"].dropDuplicates(KEYS).select(*KEYS, F.datediff(F.lit(anchor), origin).alias("shift"))
+    subject = F.sha2(F.concat_ws("|", F.lit(secret), "STUDYID", "USUBJID"), 256).alias("SUBJECT")
+    out = {}
+    for name, df in tables.items():
+        own = KEYS if name == "dm" else [*KEYS, f"{name.upper()}SEQ"]
+        rest = [
+            F.date_add(iso_to_date(F.col(c)), F.col("shift")).alias(c) if c.endswith("DTC") else F.col(c)
+            for c in df.columns if c not in (*KEYS, *IDENTIFYING)
+        ]
+        out[name] = df.dropDuplicates(own).join(shifts, KEYS, "left").select("STUDYID", subject, *rest)
+    return out
+
+
+def shifted_dates(tables: dict[str, DataFrame]) -> DataFrame:
+    """Start and end date of every record of de-identified tables: DOMAIN, STUDYID, SUBJECT, SEQ, STARTDT, ENDDT."""
+    out = None
+    for name, df in tables.items():
+        end = f"{name.upper()}ENDTC"
+        part = df.select(
+            F.lit(name.upper()).alias("DOMAIN"), "STUDYID", "SUBJECT", (F.lit(0) if name == "dm" else F.col(f"{name}SEQ")).cast("bigint").alias("SEQ"),
+            F.col(DATED[name]).alias("STARTDT"), (F.col(end) if end in df.columns else F.lit(None).cast("date")).alias("ENDDT"),
+        )
+        out = part if out is None else out.union(part)
+    return out
