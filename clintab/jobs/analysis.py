@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clintab.jobs.sqlparts import cal, iso_date
 from clintab.jobs.subject_level import _DOSES, AGE_LABEL, BUILD_ADSL_CORRECTED_SQL, BUILD_ADSL_SQL, DM1
-from clintab.plans import analysis_tables, baseline, event_review, outcomes, review
+from clintab.plans import analysis_tables, baseline, event_review, outcomes, review, supplemental
 from clintab.plans import subject_level as sl
+from clintab.plans.disposition import build_ds
 from clintab.session import scratch_path
 from clintab.sources.tables import load_tables, written
 
@@ -86,6 +87,25 @@ def site_ae_reporting(spark: SparkSession, data_dir: str) -> DataFrame:
     return event_review.site_ae_reporting(dm, sl.build_adsl(dm, ex, vs, ae, ds), ae)
 
 
+def vs_ancova(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change from baseline in vital signs, each active arm against placebo per visit, adjusted for the baseline."""
+    vs, ex, adsl = load_tables(spark, data_dir, "vs", "ex", "adsl")
+    return outcomes.change_vs_reference(analysis_tables.changes_by_visit(analysis_tables.build_advs(vs, ex), adsl))
+
+
+def build_suppds(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The part of long disposition terms that the tabulation format can't hold.
+
+    Writes the disposition table with shortened terms and this supplemental
+    table under ``path`` (a scratch folder by default).
+    """
+    folder = path or scratch_path(spark, "suppds")
+    built = written(build_ds(*load_tables(spark, data_dir, "ds_raw", "study_ct")), f"{folder}/built.parquet")
+    ds, supplement = supplemental.split_terms(built)
+    written(ds, f"{folder}/ds.parquet")
+    return written(supplement, f"{folder}/suppds.parquet")
+
+
 def deidentify_tables(
     spark: SparkSession, data_dir: str, path: str | None = None, secret: str = SHARING_SECRET, anchor: date = SHARING_ANCHOR
 ) -> DataFrame:
@@ -245,3 +265,16 @@ DEIDENTIFY_TABLES_SQL = (
     f"WITH r AS (SELECT STUDYID, USUBJID, date_diff('day', coalesce({iso_date('RFSTDTC')}, {iso_date('DMDTC')}), DATE '{SHARING_ANCHOR}') AS shift FROM {DM1}) "
     + " UNION ALL ".join(map(_shared, review.DATED))
 )
+
+VS_ANCOVA_SQL = f"""WITH {_ADVS}, {_ARMS}, last AS (
+  SELECT * FROM advs JOIN arms USING (STUDYID, USUBJID) WHERE arm IS NOT NULL AND CHG IS NOT NULL AND ADY > 1
+  QUALIFY row_number() OVER (PARTITION BY STUDYID, USUBJID, PARAMCD, VISIT ORDER BY ADT DESC, VSSEQ DESC) = 1
+), a AS (
+  SELECT PARAMCD, VISIT, arm, count(*) AS n, avg(BASE) AS x, avg(CHG) AS y, regr_sxx(CHG, BASE) AS sxx, regr_sxy(CHG, BASE) AS sxy, regr_syy(CHG, BASE) AS syy,
+    min(BASE) < max(BASE) AS varied FROM last GROUP BY PARAMCD, VISIT, arm
+), f AS (SELECT PARAMCD, VISIT, sum(n) - count(*) - 1 AS d, sum(sxx) AS q, sum(sxy) / sum(sxx) AS b, sum(syy) - sum(sxy) * sum(sxy) / sum(sxx) AS r, bool_or(varied) AS varied FROM a GROUP BY PARAMCD, VISIT),
+g AS (
+  SELECT a.*, coalesce(p.n, 0) AS n_ref, CASE WHEN p.n > 0 AND d >= 1 AND f.varied THEN b END AS slope, a.y - p.y AS dy, a.x - p.x AS dx, greatest(r, 0) / d AS s2, q
+  FROM a JOIN f USING (PARAMCD, VISIT) LEFT JOIN a p ON p.PARAMCD = a.PARAMCD AND p.VISIT = a.VISIT AND p.arm = 'Placebo' WHERE a.arm <> 'Placebo'
+), h AS (SELECT *, dy - slope * dx AS diff, CASE WHEN slope IS NOT NULL THEN sqrt(s2 * (1 / n + 1 / n_ref + dx * dx / q)) END AS se FROM g)
+SELECT PARAMCD, VISIT, arm AS TRT01A, n, n_ref, slope, diff, se, diff - 1.96 * se AS lower, diff + 1.96 * se AS upper FROM h"""

@@ -8,7 +8,7 @@ from tests.oracle import assert_same, duck
 JOBS = [
     "time_to_first_ae", "study_conformance_report", "build_advs", "build_adae", "apply_data_cut", "adsl_compare",
     "vital_signs_change_table", "demographics_table", "ae_risk_vs_placebo",
-    "ae_episodes", "ae_last_dose", "deidentify_tables",
+    "ae_episodes", "ae_last_dose", "deidentify_tables", "vs_ancova",
 ]
 
 
