@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from clintab.jobs import analysis
 from clintab.plans.outcomes import change_vs_reference
-from clintab.plans.supplemental import split_terms, text_pieces
+from clintab.plans.supplemental import text_pieces
 
 
 def _pieces(text, longest):
