@@ -27,6 +27,8 @@ PERCENT = 80
 #: Two documents share a band with probability 1 - (1 - s^ROWS)^BANDS: 0.9996 at similarity s = 0.8.
 BANDS, ROWS = 20, 5
 SKETCH_LONGS = 8
+#: Members of a band's group in one block, about.
+BLOCK = 1_000
 _BITS = 64 * SKETCH_LONGS
 
 _RNG = np.random.default_rng(11)
@@ -121,6 +123,26 @@ def _similar(a: Column, b: Column, percent: int) -> Column:
     return 100 * shared >= percent * (F.size(a) + F.size(b) - shared)
 
 
+def _rare_shingles(docs: DataFrame, percent: int) -> DataFrame:
+    """Those of ``docs`` (doc_id, component, full) that can be similar to one of another component, with their ``rare`` shingles.
+
+    In any common order of shingles, two similar sets share one of the first
+    ``100 - percent`` percent of each.  Rarest first, pages that only have a
+    template in common share none, as their own words come before the
+    template's.
+    """
+    spread = docs.select("doc_id", F.explode("full").alias("shingle"))
+    common = spread.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
+    ranked = spread.join(common, "shingle").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("common"))
+    size = F.size("full")
+    first = size - F.ceil(size * percent / 100) + 1 - (size - F.size("common"))  # a document's own shingles come before all others
+    rare = docs.join(ranked, "doc_id").where(first > 0).select(
+        "doc_id", "component", F.explode(F.slice("common", 1, first.cast("int"))["shingle"]).alias("shingle")
+    ).checkpoint()
+    groups = rare.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    return rare.join(groups, "shingle").groupBy("doc_id").agg(F.collect_list("shingle").alias("rare"))
+
+
 def near_copies(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Groups of near-duplicate texts: doc_id, n_shingles, component_id, kept for each row of ``docs`` (doc_id, text).
 
@@ -137,7 +159,9 @@ def near_copies(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     In each band's groups every member is then compared with the group's
     smallest id.  Groups that still hold several components are compared member
     by member between components, each pair in the first band it shares; only
-    confirmed links leave that join, so no group yields all its pairs.
+    confirmed links leave that join.  Left out are members without a rare
+    shingle in common with another component, such as pages that only share a
+    template.
     """
     spark = docs.sparkSession
     path = scratch_path(spark, "sketches")
@@ -167,13 +191,24 @@ def near_copies(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     placed = placed.join(found.select(F.col("id").alias("least"), F.col("component").alias("main")), "least", "left").select(
         "band", "at", "doc_id", F.coalesce("component", "doc_id").alias("component"), F.coalesce("main", "least").alias("main"), "least"
     ).checkpoint()
-    apart = placed.where("component != main")
-    others = placed.where("doc_id != least").join(apart.select("band").distinct(), "band", "left_semi")
-    apart = apart.select("band", "at", F.col("doc_id").alias("a"), F.col("component").alias("component_a")).join(side("a"), "a")
-    others = others.select("band", F.col("doc_id").alias("b"), F.col("component").alias("component_b"), "main").join(side("b"), "b")
+    mixed = placed.where("component != main").select("band").distinct()
+    others = placed.where("doc_id != least").join(mixed, "band", "left_semi")
+    rare = _rare_shingles(others.select("doc_id", "component").distinct().join(sets.select("doc_id", "full"), "doc_id"), percent).checkpoint()
+    others = others.join(rare.select("doc_id"), "doc_id")
+    # Large groups are dealt in blocks, each of which meets all members that are apart.
+    blocks = others.groupBy("band").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"), F.max(F.col("component") != F.col("main")).alias("any")).where("any")
+    others = others.join(blocks.drop("any"), "band")
+    side = lambda name: sets.join(rare, "doc_id").select(F.col("doc_id").alias(name), F.struct("bands", "odd", "full", "rare").alias(f"of_{name}"))
+    apart = others.where("component != main").select(
+        "band", "at", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), F.col("doc_id").alias("a"), F.col("component").alias("component_a")
+    ).join(side("a"), "a")
+    others = others.select(
+        "band", F.pmod(F.xxhash64("doc_id"), "blocks").alias("block"), F.col("doc_id").alias("b"), F.col("component").alias("component_b"), "main"
+    ).join(side("b"), "b")
     first_shared = F.expr("at = 0 or not exists(sequence(0, at - 1), i -> of_a.bands[i] = of_b.bands[i])")
     once = (F.col("a") > F.col("b")) | (F.col("component_b") == F.col("main"))
-    rest = apart.join(others, "band").where((F.col("component_a") != F.col("component_b")) & once & near & first_shared & similar).select("a", "b")
+    likely = near & first_shared & F.arrays_overlap("of_a.rare", "of_b.rare")
+    rest = apart.join(others, ["band", "block"]).where((F.col("component_a") != F.col("component_b")) & once & likely & similar).select("a", "b")
     links = links.union(rest).union(copies)
 
     ids = components(links).withColumnsRenamed({"id": "doc_id", "component": "component_id"})

@@ -1,9 +1,10 @@
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from clintab.llm.links import components
-from clintab.llm.near_copies import near_copies, remove_near_copies
+from clintab.llm.near_copies import _rare_shingles, near_copies, remove_near_copies
 
 
 def _plain(rows, percent):
@@ -47,6 +48,17 @@ def test_equals_all_pairs(spark):
     assert near_copies(docs.where("false")).count() == 0
 
 
+def test_pages_of_one_template_are_left_out(spark):
+    # Invented pages: 150 words of a shared template, 50 of their own; every tenth has a near copy.
+    template = " ".join(f"t{i}" for i in range(150))
+    rows = [(k, f"{template} " + " ".join(f"p{k}w{i}" for i in range(50))) for k in range(300)]
+    rows += [(1000 + k, rows[k][1] + " end") for k in range(0, 300, 10)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    full = docs.select("doc_id", F.col("doc_id").alias("component"), F.transform(F.split("text", " "), lambda word: F.xxhash64(word)).alias("full"))
+    assert sorted(r.doc_id for r in _rare_shingles(full, 80).collect()) == [*range(0, 300, 10), *range(1000, 1300, 10)]
+    assert sorted((tuple(r) for r in near_copies(docs).collect()), key=repr) == _plain(rows, 80)
+
+
 def test_links_from_four_fifths_on(spark):
     # Invented texts of 104 words, 100 shingles; each changed end word takes one shingle from either side.
     words = [f"w{i}" for i in range(104)]
