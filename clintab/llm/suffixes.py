@@ -1,16 +1,17 @@
-"""Repeated passages found by grouping fingerprints at minimisers.
-
-A minimiser is the smallest ``GRAM``-word fingerprint of a SPAN-word window.
-Windows with the same words choose the same one, so grouping the minimisers by
-fingerprint brings every repeated passage together; no suffixes are sorted.
-Where a minimiser stands in different documents the match is extended to the
-left and right, to all windows around the minimiser, and looked for in smaller
-doc_ids: in full first, then window by window.
+"""Repeated passages found in a sparse suffix array.
+
+Only suffixes at minimisers are retained: the first smallest ``GRAM``-word
+fingerprint of every SPAN-word window.  Windows with the same words choose the
+same place, so every repeated passage has retained suffixes in common.  Equal
+surroundings of a minimiser are reduced to their smallest doc_id first.  The
+suffixes left are sorted by the words that follow, neighbours are compared, and
+their matches extended to the left until they fill a window.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,17 +20,22 @@ from pyspark.sql import functions as F
 
 from clintab.llm.links import KeyFilter
 from clintab.llm.passages import SPAN, apply_spans, versioned
-from clintab.llm.words import Words, mix, slices, sliding, split_words, window_hashes, within_texts
+from clintab.llm.words import Words, grouped, mix, slices, sliding, split_words, window_hashes, within_texts
 from clintab.session import scratch_dir, scratch_path
 
 GRAM = 8
+#: Most words before a minimiser in its window.
+LEFT = SPAN - GRAM
+#: Neighbouring suffixes compared at once.
+BLOCK = 8_192
+_BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
 def minimisers(batch: pa.RecordBatch) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
     """The words of all texts, and of every SPAN-word window inside a text: its first word, text and minimiser."""
     words = split_words(batch.column("text"))
     inside = np.flatnonzero(within_texts(words.splits, SPAN, len(words.hashes)))
-    least = sliding(np.minimum, window_hashes(words.hashes, GRAM), SPAN - GRAM + 1)
+    least = sliding(np.minimum, window_hashes(words.hashes, GRAM), LEFT + 1)
     return words, inside, np.searchsorted(words.splits, inside, "right") - 1, least[inside]
 
 
@@ -47,75 +53,174 @@ def shared_suffixes(own: DataFrame) -> DataFrame:
     return retained.agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.count("*").alias("places")).where("a != b").select("suffix", "places")
 
 
+def first_smallest(x: np.ndarray, width: int) -> np.ndarray:
+    """Position of the first smallest value in each run of ``width`` consecutive ones."""
+    at, size = np.arange(len(x)), 1
+    while size < width:
+        step = min(size, width - size)
+        a, b = at[:-step], at[step:]
+        at = np.where(x[b] < x[a], b, a)
+        size += step
+    return at
+
+
 def matches(batch: pa.RecordBatch, wanted: KeyFilter):
-    """Minimisers among ``wanted``, each extended left and right to all windows around it.
+    """Retained suffixes whose minimiser is among ``wanted``, with all windows around it.
 
-    Returns the words, then of every such window its first word, text and
-    fingerprint, and of every match its first and last window, its minimiser
-    and its content.  A match has SPAN windows at most, so its first and last
-    one hold all its words and their fingerprints tell its content.
+    Returns the words, and of every suffix its text, the first words of its
+    first and last window, its own first word, its minimiser and a fingerprint
+    of all words of its windows.
     """
     words, first, text, least = minimisers(batch)
     held = wanted.may_hold(least)
     first, text, least = first[held], text[held], least[held]
+    if not len(first):
+        return words, text, first, first, first, least, least
+    place = first_smallest(window_hashes(words.hashes, GRAM), LEFT + 1)[first]
     window = window_hashes(words.hashes, SPAN)[first]
-    new = np.ones(len(first), bool)
-    new[1:] = (least[1:] != least[:-1]) | (first[1:] != first[:-1] + 1) | (text[1:] != text[:-1])
-    at = np.arange(len(first))
-    new |= (at - np.maximum.accumulate(np.where(new, at, 0))) % SPAN == 0
+    new = np.append(True, (place[1:] != place[:-1]) | (text[1:] != text[:-1]) | (first[1:] != first[:-1] + 1))
     begin = np.flatnonzero(new)
-    last = np.append(begin[1:], len(first))[: len(begin)] - 1
+    last = np.append(begin[1:], len(first)) - 1
+    # The first and the last window hold all words of a suffix's windows.
     content = mix(window[begin] * np.uint64(3) + window[last] + (last - begin).astype(np.uint64))
-    return words, first, text, window, begin, last, least[begin], content
+    return words, text[begin], first[begin], first[last], place[begin], least[begin], content
+
+
+def _matrix(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Word fingerprints from binary values, one row each, and how many each has."""
+    values = column.to_pylist()
+    sizes = np.array([len(v) // 8 for v in values])
+    out = np.zeros((len(values), width), np.uint64)
+    out[np.arange(width) < sizes[:, None]] = np.frombuffer(b"".join(values), np.uint64)
+    return out, sizes
+
+
+def compare_neighbours(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which windows of sorted suffixes also occur in a smaller doc_id of the block.
+
+    ``block`` has right (the words from the minimiser on), left (those before
+    it, nearest first) and doc_id, sorted by right.  Suffixes that agree in
+    their next k words stand together, so a window with ``o`` words before the
+    minimiser is repeated among the neighbours that agree in SPAN - o words to
+    the right and, extended, in ``o`` words to the left.
+
+    Returns, by row and ``o``: whether the window is repeated, whether suffixes
+    outside the block may still repeat it, and its fingerprint.
+    """
+    right, n_right = _matrix(block.column("right"), SPAN)
+    left, n_left = _matrix(block.column("left"), LEFT)
+    ids, n = np.asarray(block.column("doc_id")), len(n_right)
+    differs = np.ones((n - 1, SPAN + 1), bool)
+    differs[:, :SPAN] = (right[1:] != right[:-1]) | (np.arange(SPAN) >= np.minimum(n_right[1:], n_right[:-1])[:, None])
+    common = np.append(0, differs.argmax(axis=1))
+    ahead, back = np.zeros((n, SPAN + 1), np.uint64), np.zeros((n, LEFT + 1), np.uint64)
+    for sums, side in ((ahead, right), (back, left)):
+        for k in range(side.shape[1]):
+            sums[:, k + 1] = mix(sums[:, k] * _BASE + side[:, k])
+    repeated, undecided = np.zeros((2, n, LEFT + 1), bool)
+    window = np.zeros((n, LEFT + 1), np.uint64)
+    for o in range(LEFT + 1):
+        run = np.cumsum(common < SPAN - o)
+        outer = (run == run[0]) | (run == run[-1])
+        alone = np.bincount(run)[run] == 1
+        rows = np.flatnonzero((n_left >= o) & (n_right >= SPAN - o) & (outer | ~alone))
+        if not len(rows):
+            continue
+        _, _, which = grouped(mix(back[rows, o] + run[rows].astype(np.uint64) * _BASE))
+        least = np.full(which.max() + 1, np.iinfo(np.int64).max)
+        np.minimum.at(least, which, ids[rows])
+        repeated[rows, o] = least[which] < ids[rows]
+        undecided[rows, o] = outer[rows] & ~repeated[rows, o]
+        window[rows, o] = mix(back[rows, o] * np.uint64(3) + ahead[rows, SPAN - o] + np.uint64(o))
+    return repeated, undecided, window
+
+
+def _search(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Compare sorted suffixes in blocks of ``size``.
+
+    Gives a row for each suffix with repeated windows (``starts``, counted from
+    its first window), and one for each window that other blocks may repeat.
+    """
+
+    def answer(block: pa.Table) -> pa.RecordBatch:
+        repeated, undecided, window = compare_neighbours(block)
+        n_left = np.array([len(v) // 8 for v in block.column("left").to_pylist()])
+        # Between two repeated windows a third covers no further word.
+        ends = repeated.copy()
+        ends[:, 1:-1] &= ~(repeated[:, :-2] & repeated[:, 2:])
+        row, o = np.nonzero(ends)
+        some, sizes = np.unique(row, return_counts=True)
+        open_row, open_o = np.nonzero(undecided)
+        starts = np.concatenate([n_left[row] - o, n_left[open_row] - open_o]).astype(np.int32)
+        lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(np.append(sizes, np.ones(len(open_row), np.int64)))]), pa.int32()), pa.array(starts))
+        rows = np.concatenate([some, open_row]).astype(np.int64)
+        keys = pa.array(np.append(np.zeros(len(some), np.int64), window[open_row, open_o].view(np.int64)), mask=np.arange(len(rows)) < len(some))
+        own = [pa.array(np.asarray(block.column(c))[rows]) for c in ("content", "doc_id")]
+        return pa.RecordBatch.from_arrays([*own, keys, lists], ["content", "doc_id", "window", "starts"])
+
+    held, n = [], 0
+    for batch in batches:
+        for i in range(0, batch.num_rows, size):
+            held.append(batch.slice(i, size))
+            n += held[-1].num_rows
+            if n >= size:
+                yield answer(pa.Table.from_batches(held))
+                held, n = [], 0
+    if n:
+        yield answer(pa.Table.from_batches(held))
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """Where SPAN-word windows start whose words also occur in a smaller doc_id: doc_id, version, starts.
 
-    A match that a smaller doc_id holds in full is settled as one.  What is left
-    is one document for each content, and only where a minimiser has several
-    contents; these are compared window by window.
+    Surroundings of a minimiser that a smaller doc_id holds in full are settled
+    as one.  Of the others one copy each goes into the suffix array, and only
+    where a minimiser has several.
     """
     spark = docs.sparkSession
     scratch_dir(spark)
     own = versioned(docs).where("doc_id is not null")
     shared = KeyFilter(shared_suffixes(own), "suffix", 26, hashed=True)
 
-    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def places_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            words, first, text, _, begin, last, suffix, content = matches(batch, shared)
-            ids, versions = (np.asarray(batch.column(c))[text[begin]] for c in ("doc_id", "version"))
-            start = first[begin] - words.splits[text[begin]]
-            columns = [suffix.view(np.int64), content.view(np.int64), ids, versions, start.astype(np.int32), (start + last - begin).astype(np.int32)]
+            words, text, begin, last, _, suffix, content = matches(batch, shared)
+            ids, versions = (np.asarray(batch.column(c))[text] for c in ("doc_id", "version"))
+            start, end = ((x - words.splits[text]).astype(np.int32) for x in (begin, last))
+            columns = [suffix.view(np.int64), content.view(np.int64), ids, versions, start, end]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["suffix", "content", "doc_id", "version", "start", "end"])
 
     path = scratch_path(spark, "matches")
-    own.mapInArrow(whole, "suffix bigint, content bigint, doc_id bigint, version bigint, start int, end int").write.parquet(path)
+    own.mapInArrow(places_of, "suffix bigint, content bigint, doc_id bigint, version bigint, start int, end int").write.parquet(path)
     places = spark.read.parquet(path)
     contents = places.groupBy("content").agg(F.min("suffix").alias("suffix"), F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).checkpoint()
     several = KeyFilter(contents.groupBy("suffix").agg(F.min("content").alias("a"), F.max("content").alias("b")).where("a != b"), "suffix", 26, hashed=True)
     holders = KeyFilter(contents.select(F.col("content").bitwiseXOR(F.shiftleft("first", 40)).alias("holder")), "holder", 26, hashed=True)
 
-    def single(repeated: KeyFilter | None = None) -> DataFrame:
-        """The windows left, or those that may be ``repeated``; read from the texts each time, as they take more room."""
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in slices(batches):
-                words, first, text, window, begin, last, _, content = matches(batch, several)
-                ids = np.asarray(batch.column("doc_id"))
-                left = np.repeat(holders.may_hold(content.view(np.int64) ^ (ids[text[begin]] << 40)), last - begin + 1)
-                if repeated:
-                    left &= repeated.may_hold(window)
-                first, text, window = first[left], text[left], window[left]
-                columns = [window.view(np.int64), ids[text], np.asarray(batch.column("version"))[text], (first - words.splits[text]).astype(np.int32)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["window", "doc_id", "version", "start"])
-
-        return own.mapInArrow(run, "window bigint, doc_id bigint, version bigint, start int")
-
-    firsts = single().groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first != last").select("window", "first").checkpoint()
-    in_part = single(KeyFilter(firsts, "window", 26, hashed=True)).join(firsts, "window").where("doc_id > first").select("doc_id", "version", "start")
+    def spelt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            words, text, begin, last, place, _, content = matches(batch, several)
+            ids = np.asarray(batch.column("doc_id"))[text]
+            left = np.flatnonzero(holders.may_hold(content.view(np.int64) ^ (ids << 40)))
+            left = left[grouped(mix(content[left]) ^ ids[left].view(np.uint64))[1]]  # once for each document
+            after = [words.hashes[a : b + SPAN].tobytes() for a, b in zip(place[left], last[left])]
+            before = [words.hashes[a:b][::-1].tobytes() for a, b in zip(begin[left], place[left])]
+            columns = [pa.array(after, pa.binary()), pa.array(before, pa.binary()), pa.array(content[left].view(np.int64)), pa.array(ids[left])]
+            yield pa.RecordBatch.from_arrays(columns, ["right", "left", "content", "doc_id"])
+
+    # Written first, as finding the ranges to sort by reads the suffixes once more.
+    path = scratch_path(spark, "suffixes")
+    own.mapInArrow(spelt, "right binary, left binary, content bigint, doc_id bigint").write.parquet(path)
+    ordered = spark.read.parquet(path).repartitionByRange("right", "left").sortWithinPartitions("right", "left")
+    found = ordered.mapInArrow(partial(_search, size=BLOCK), "content bigint, doc_id bigint, window bigint, starts array<int>").checkpoint()
+    # Neighbours on both sides of a border meet by the window they may share.
+    border = found.where("window is not null")
+    firsts = border.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first != last")
+    across = border.join(firsts, "window").where("doc_id > first").select("content", "doc_id", "starts")
+    partly = found.where("window is null").select("content", "doc_id", "starts").union(across)
+    in_part = places.join(partly, ["content", "doc_id"]).select("doc_id", "version", F.explode(F.transform("starts", lambda x: x + F.col("start"))).alias("start"))
     in_full = places.join(contents.where("first != last").select("content", "first"), "content").where("doc_id > first")
-    # The first and the last window of a match cover all its words.
+    # The first and the last window cover all words of those between.
     in_full = in_full.select("doc_id", "version", F.explode(F.array("start", "end")).alias("start"))
     return in_part.union(in_full).groupBy("doc_id", "version").agg(F.collect_set("start").alias("starts")).checkpoint()
 

@@ -4,7 +4,7 @@ import re
 import numpy as np
 import pytest
 
-from clintab.llm import substrings
+from clintab.llm import substrings, suffixes
 from clintab.llm.substrings import PassageIndex, Wavelet, remove_substrings
 from clintab.llm.suffixes import remove_repeated
 
@@ -72,3 +72,18 @@ def test_index_counts_and_finds():
             windows[p[j : j + 50].tobytes()] = min(windows.get(p[j : j + 50].tobytes(), 99), i)
     found = PassageIndex(passages, ids).smallest_ids(passages)
     assert [f.tolist() for f in found] == [[windows[p[j : j + 50].tobytes()] for j in range(len(p) - 49)] for p in passages]
+
+
+@pytest.mark.parametrize("block", [1, 7, 8192])
+def test_common_passage_with_changing_surroundings(spark, monkeypatch, block):
+    """Made-up texts that cut one passage at different places, so that neighbours agree on one side only."""
+    monkeypatch.setattr(suffixes, "BLOCK", block)
+    rng = np.random.default_rng(4)
+    fill = lambda n: " ".join(f"v{x}" for x in rng.integers(0, 10**6, n))
+    shared = fill(130).split()
+    rows = []
+    for doc_id in rng.permutation(60).tolist():
+        a = int(rng.integers(0, 80))
+        rows.append((doc_id, f"{fill(5)} {' '.join(shared[a : a + int(rng.integers(30, 90))])} {fill(5)}"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted((tuple(r) for r in remove_repeated(docs, digest=True).collect()), key=repr) == plain(rows)
