@@ -1,37 +1,26 @@
 """Repeated passages looked up in compressed full-text (FM) indexes, one per shard.
 
-Passages are sharded by content: every SPAN-word window has a minimiser, and
-windows around a minimiser that several documents hold go to the shard of that
-minimiser, so equal windows always meet in one index.  The index keeps the
-Burrows-Wheeler transform of its passages in a wavelet matrix.  Streamed
-passages are matched by backward search; each step to the left lets go of the
-last word and takes in the next, which gives for every window all its places
-in the shard and the smallest doc_id among them.
+Passages are the surroundings of minimisers that several documents hold, each
+kept once.  Sorted by their words from the minimiser on, they are cut into
+shards of equal size, so that passages with words in common meet in one index
+however many there are; what a border parts is put together afterwards.  The
+index keeps the Burrows-Wheeler transform of its passages in a wavelet matrix.
+Streamed passages are matched by backward search; each step to the left lets go
+of the last word and takes in the next, which gives for every window all its
+places in the shard and the smallest doc_id among them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import groupby
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from clintab.llm.links import KeyFilter
-from clintab.llm.passages import SPAN, apply_spans, versioned
-from clintab.llm.suffixes import minimisers, shared_suffixes
-from clintab.llm.words import grouped, mix, slices, window_hashes
-from clintab.session import scratch_dir
+from clintab.llm.passages import SPAN, apply_spans
+from clintab.llm.suffixes import LEFT, Block, repeated_spans
+from clintab.llm.words import grouped
 
-#: Windows around a minimiser with more places than this are told apart by their
-#: own fingerprints instead, so that no shard outgrows a task.
-MOST_PLACES = 2_000
-#: Words from which an index is closed.
-INDEX_WORDS = 100_000
-#: Passages that a task indexes and searches, about.
-TASK_PASSAGES = 20_000
+#: Passages in one index; each has fewer than 2 * SPAN words.
+INDEX_PASSAGES = 1_500
 
 
 class Wavelet:
@@ -132,94 +121,19 @@ class PassageIndex:
         return out
 
 
-def _look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Index the passages of whole shards, up to INDEX_WORDS or one shard at a time, and search each of them.
+def look_up(block: Block) -> np.ndarray:
+    """By row and number of words before the minimiser: whether a smaller doc_id of the block has the same window.
 
-    Equal passages count once, under their smallest doc_id.  A shard with a
-    single one needs no search: all its windows have that id.
+    The passages of the block are indexed together and each is searched for.
     """
-    held: dict[tuple[int, int], tuple[int, bytes]] = {}
-    single: list[tuple[int, int, int, int]] = []
-
-    def answer() -> pa.RecordBatch:
-        passages = [np.frombuffer(words, np.uint64) for _, words in held.values()]
-        out = PassageIndex(passages, np.array([doc_id for doc_id, _ in held.values()])).smallest_ids(passages) if held else []
-        out += [np.full(windows, doc_id) for _, _, doc_id, windows in single]
-        keys = np.array([*held, *(x[:2] for x in single)], np.int64)
-        lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum([len(x) for x in out])), pa.int32()), pa.array(np.concatenate(out)))
-        return pa.RecordBatch.from_arrays([pa.array(keys[:, 0]), pa.array(keys[:, 1]), lists], ["shard", "content", "firsts"])
-
-    def rows() -> Iterator[tuple[int, int, int, bytes]]:
-        for batch in batches:
-            yield from zip(*(batch.column(c).to_pylist() for c in ("shard", "content", "doc_id", "passage")))
-
-    words = 0
-    for shard, members in groupby(rows(), key=lambda row: row[0]):
-        own: dict[int, tuple[int, bytes]] = {}
-        for _, content, doc_id, passage in members:
-            own[content] = (min(doc_id, own[content][0]) if content in own else doc_id, passage)
-        if len(own) == 1:
-            (content, (doc_id, passage)), = own.items()
-            single.append((shard, content, doc_id, len(passage) // 8 - SPAN + 1))
-        else:
-            held |= {(shard, content): found for content, found in own.items()}
-            words += sum(len(passage) // 8 for _, passage in own.values())
-        if words >= INDEX_WORDS or len(single) >= INDEX_WORDS // SPAN:
-            yield answer()
-            held, single, words = {}, [], 0
-    if held or single:
-        yield answer()
-
-
-def repeated_spans(docs: DataFrame) -> DataFrame:
-    """Where SPAN-word windows start whose words also occur in a smaller doc_id: doc_id, version, starts."""
-    scratch_dir(docs.sparkSession)
-    own = versioned(docs).where("doc_id is not null")
-    shared = shared_suffixes(own).checkpoint()
-    matched = KeyFilter(shared, "suffix", 26, hashed=True)
-    crowded = KeyFilter(shared.where(F.col("places") > MOST_PLACES), "suffix", 23, hashed=True)
-
-    def passages(spelt: bool):
-        """Runs of windows around one minimiser: with their words for the index, else with their places."""
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in slices(batches):
-                words, first, text, least = minimisers(batch)
-                held = matched.may_hold(least)
-                first, text, least = first[held], text[held], least[held]
-                single = crowded.may_hold(least)
-                window = window_hashes(words.hashes, SPAN)[first] if len(first) else least
-                new = np.ones(len(first), bool)
-                new[1:] = single[1:] | (least[1:] != least[:-1]) | (first[1:] != first[:-1] + 1) | (text[1:] != text[:-1])
-                run = np.arange(len(first))
-                new |= (run - np.maximum.accumulate(np.where(new, run, 0))) % SPAN == 0
-                at = np.flatnonzero(new)
-                last = np.append(at[1:], len(first))[: len(at)] - 1
-                # The first and the last window hold all words of a passage, which has SPAN windows at most.
-                content = np.where(single[at], 0, mix(window[at] * np.uint64(3) + window[last] + (last - at).astype(np.uint64)))
-                shard = np.where(single[at], window[at], least[at])
-                if spelt:
-                    keep = ~single[at]
-                    at, last, content, shard = at[keep], last[keep], content[keep], shard[keep]
-                    more = [pa.array([words.hashes[a : b + SPAN].tobytes() for a, b in zip(first[at], first[last])], pa.binary())]
-                else:
-                    version = np.asarray(batch.column("version"))[text[at]]
-                    more = [pa.array(version), pa.array((first[at] - words.splits[text[at]]).astype(np.int32))]
-                ids = np.asarray(batch.column("doc_id"))[text[at]]
-                names = ["shard", "content", "doc_id", *(["passage"] if spelt else ["version", "start"])]
-                yield pa.RecordBatch.from_arrays([pa.array(shard.view(np.int64)), pa.array(content.view(np.int64)), pa.array(ids), *more], names)
-
-        return run
-
-    places = own.mapInArrow(passages(False), "shard bigint, content bigint, doc_id bigint, version bigint, start int").checkpoint()
-    parts = places.where("content != 0").count() // TASK_PASSAGES + 1
-    spelt = own.mapInArrow(passages(True), "shard bigint, content bigint, doc_id bigint, passage binary")
-    found = spelt.repartition(parts, "shard").sortWithinPartitions("shard").mapInArrow(_look_up, "shard bigint, content bigint, firsts array<bigint>")
-    alone = places.where("content = 0").groupBy("shard", "content").agg(F.array(F.min("doc_id")).alias("firsts"))
-    found = found.union(alone).checkpoint()
-    earlier = F.expr("transform(filter(sequence(0, size(firsts) - 1), j -> firsts[j] < doc_id), j -> start + j)")
-    hits = places.join(found, ["shard", "content"]).select("doc_id", "version", earlier.alias("starts")).where(F.size("starts") > 0)
-    return hits.groupBy("doc_id", "version").agg(F.flatten(F.collect_list("starts")).alias("starts")).checkpoint()
+    passages = [
+        np.concatenate([left[:n_left][::-1], right[:n_right]])
+        for left, n_left, right, n_right in zip(block.left, block.n_left, block.right, block.n_right)
+    ]
+    repeated = np.zeros((len(passages), LEFT + 1), bool)
+    for row, least in enumerate(PassageIndex(passages, block.doc_ids).smallest_ids(passages)):
+        repeated[row, block.n_left[row] - np.arange(len(least))] = least < block.doc_ids[row]
+    return repeated
 
 
 def remove_substrings(docs: DataFrame, digest: bool = False) -> DataFrame:
@@ -227,4 +141,4 @@ def remove_substrings(docs: DataFrame, digest: bool = False) -> DataFrame:
 
     Takes, returns and treats odd rows like :func:`clintab.llm.suffixes.remove_repeated`.
     """
-    return apply_spans(docs, repeated_spans(docs), digest)
+    return apply_spans(docs, repeated_spans(docs, look_up, INDEX_PASSAGES), digest)

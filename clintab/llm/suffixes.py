@@ -10,8 +10,8 @@ their matches extended to the left until they fill a window.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterator
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +40,7 @@ def minimisers(batch: pa.RecordBatch) -> tuple[Words, np.ndarray, np.ndarray, np
 
 
 def shared_suffixes(own: DataFrame) -> DataFrame:
-    """Minimisers that several documents of ``own`` (doc_id, text) hold: suffix and its number of ``places``."""
+    """Minimisers that several documents of ``own`` (doc_id, text) hold."""
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -50,7 +50,7 @@ def shared_suffixes(own: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(least[new].view(np.int64)), pa.array(ids)], ["suffix", "doc_id"])
 
     retained = own.mapInArrow(suffixes, "suffix bigint, doc_id bigint").groupBy("suffix")
-    return retained.agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.count("*").alias("places")).where("a != b").select("suffix", "places")
+    return retained.agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a != b").select("suffix")
 
 
 def first_smallest(x: np.ndarray, width: int) -> np.ndarray:
@@ -86,7 +86,7 @@ def matches(batch: pa.RecordBatch, wanted: KeyFilter):
     return words, text[begin], first[begin], first[last], place[begin], least[begin], content
 
 
-def _matrix(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+def _matrix(column: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Word fingerprints from binary values, one row each, and how many each has."""
     values = column.to_pylist()
     sizes = np.array([len(v) // 8 for v in values])
@@ -95,68 +95,98 @@ def _matrix(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return out, sizes
 
 
-def compare_neighbours(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Which windows of sorted suffixes also occur in a smaller doc_id of the block.
+class Block:
+    """Neighbours in the suffix array.
 
-    ``block`` has right (the words from the minimiser on), left (those before
-    it, nearest first) and doc_id, sorted by right.  Suffixes that agree in
-    their next k words stand together, so a window with ``o`` words before the
-    minimiser is repeated among the neighbours that agree in SPAN - o words to
-    the right and, extended, in ``o`` words to the left.
-
-    Returns, by row and ``o``: whether the window is repeated, whether suffixes
-    outside the block may still repeat it, and its fingerprint.
+    ``right`` holds the words from each minimiser on, ``left`` those before it,
+    nearest first.  Suffixes that agree in their next k words stand together.
+    A window is named by its row and ``o``, its number of words before the
+    minimiser.
     """
-    right, n_right = _matrix(block.column("right"), SPAN)
-    left, n_left = _matrix(block.column("left"), LEFT)
-    ids, n = np.asarray(block.column("doc_id")), len(n_right)
-    differs = np.ones((n - 1, SPAN + 1), bool)
-    differs[:, :SPAN] = (right[1:] != right[:-1]) | (np.arange(SPAN) >= np.minimum(n_right[1:], n_right[:-1])[:, None])
-    common = np.append(0, differs.argmax(axis=1))
-    ahead, back = np.zeros((n, SPAN + 1), np.uint64), np.zeros((n, LEFT + 1), np.uint64)
-    for sums, side in ((ahead, right), (back, left)):
+
+    def __init__(self, rows: pa.Table):
+        self.right, self.n_right = _matrix(rows.column("right"), SPAN)
+        self.left, self.n_left = _matrix(rows.column("left"), LEFT)
+        self.doc_ids = np.asarray(rows.column("doc_id"))
+        above, below = slice(None, -1), slice(1, None)
+        differs = np.ones((len(self.doc_ids) - 1, SPAN + 1), bool)
+        both = np.minimum(self.n_right[above], self.n_right[below])[:, None]
+        differs[:, :SPAN] = (self.right[above] != self.right[below]) | (np.arange(SPAN) >= both)
+        self._common = np.append(0, differs.argmax(axis=1))  # words shared with the row above
+
+    def runs(self, o: int) -> np.ndarray:
+        """Numbers the runs of rows that agree in the SPAN - o words to the right."""
+        return np.cumsum(self._common < SPAN - o)
+
+    def present(self, o: int) -> np.ndarray:
+        """Which rows have the window."""
+        return (self.n_left >= o) & (self.n_right >= SPAN - o)
+
+    @staticmethod
+    def _sums(side: np.ndarray) -> np.ndarray:
+        sums = np.zeros((len(side), side.shape[1] + 1), np.uint64)
         for k in range(side.shape[1]):
             sums[:, k + 1] = mix(sums[:, k] * _BASE + side[:, k])
-    repeated, undecided = np.zeros((2, n, LEFT + 1), bool)
-    window = np.zeros((n, LEFT + 1), np.uint64)
+        return sums
+
+    @cached_property
+    def before(self) -> np.ndarray:
+        """Fingerprints of the nearest 0, 1, ... words to the left."""
+        return self._sums(self.left)
+
+    def at_border(self) -> tuple[np.ndarray, np.ndarray]:
+        """Windows whose run may go on outside the block, and their fingerprints."""
+        after = self._sums(self.right)
+        open_, window = np.zeros((len(self.left), LEFT + 1), bool), np.zeros((len(self.left), LEFT + 1), np.uint64)
+        for o in range(LEFT + 1):
+            run = self.runs(o)
+            open_[:, o] = self.present(o) & ((run == run[0]) | (run == run[-1]))
+            window[:, o] = mix(self.before[:, o] * np.uint64(3) + after[:, SPAN - o] + np.uint64(o))
+        return open_, window
+
+
+def compare_neighbours(block: Block) -> np.ndarray:
+    """By row and ``o``: whether a smaller doc_id of the block has the same window.
+
+    Neighbours that agree in SPAN - o words to the right are extended by ``o``
+    words to the left.
+    """
+    repeated = np.zeros((len(block.doc_ids), LEFT + 1), bool)
     for o in range(LEFT + 1):
-        run = np.cumsum(common < SPAN - o)
-        outer = (run == run[0]) | (run == run[-1])
-        alone = np.bincount(run)[run] == 1
-        rows = np.flatnonzero((n_left >= o) & (n_right >= SPAN - o) & (outer | ~alone))
-        if not len(rows):
-            continue
-        _, _, which = grouped(mix(back[rows, o] + run[rows].astype(np.uint64) * _BASE))
-        least = np.full(which.max() + 1, np.iinfo(np.int64).max)
-        np.minimum.at(least, which, ids[rows])
-        repeated[rows, o] = least[which] < ids[rows]
-        undecided[rows, o] = outer[rows] & ~repeated[rows, o]
-        window[rows, o] = mix(back[rows, o] * np.uint64(3) + ahead[rows, SPAN - o] + np.uint64(o))
-    return repeated, undecided, window
-
-
-def _search(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """Compare sorted suffixes in blocks of ``size``.
+        run = block.runs(o)
+        rows = np.flatnonzero(block.present(o) & (np.bincount(run)[run] > 1))
+        if len(rows):
+            _, _, which = grouped(mix(block.before[rows, o] + run[rows].astype(np.uint64) * _BASE))
+            least = np.full(which.max() + 1, np.iinfo(np.int64).max)
+            np.minimum.at(least, which, block.doc_ids[rows])
+            repeated[rows, o] = least[which] < block.doc_ids[rows]
+    return repeated
+
+
+def _search(batches: Iterator[pa.RecordBatch], size: int, search: Callable[[Block], np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Search sorted suffixes in blocks of ``size``.
 
     Gives a row for each suffix with repeated windows (``starts``, counted from
     its first window), and one for each window that other blocks may repeat.
     """
 
-    def answer(block: pa.Table) -> pa.RecordBatch:
-        repeated, undecided, window = compare_neighbours(block)
-        n_left = np.array([len(v) // 8 for v in block.column("left").to_pylist()])
+    def answer(rows: pa.Table) -> pa.RecordBatch:
+        block = Block(rows)
+        repeated = search(block)
+        undecided, window = block.at_border()
         # Between two repeated windows a third covers no further word.
         ends = repeated.copy()
         ends[:, 1:-1] &= ~(repeated[:, :-2] & repeated[:, 2:])
         row, o = np.nonzero(ends)
         some, sizes = np.unique(row, return_counts=True)
-        open_row, open_o = np.nonzero(undecided)
-        starts = np.concatenate([n_left[row] - o, n_left[open_row] - open_o]).astype(np.int32)
-        lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(np.append(sizes, np.ones(len(open_row), np.int64)))]), pa.int32()), pa.array(starts))
-        rows = np.concatenate([some, open_row]).astype(np.int64)
-        keys = pa.array(np.append(np.zeros(len(some), np.int64), window[open_row, open_o].view(np.int64)), mask=np.arange(len(rows)) < len(some))
-        own = [pa.array(np.asarray(block.column(c))[rows]) for c in ("content", "doc_id")]
-        return pa.RecordBatch.from_arrays([*own, keys, lists], ["content", "doc_id", "window", "starts"])
+        open_row, open_o = np.nonzero(undecided & ~repeated)
+        starts = np.concatenate([block.n_left[row] - o, block.n_left[open_row] - open_o]).astype(np.int32)
+        bounds = np.cumsum(np.concatenate([[0], sizes, np.ones(len(open_row), np.int64)]))
+        lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(starts))
+        at = np.concatenate([some, open_row]).astype(np.int64)
+        keys = np.append(np.zeros(len(some), np.int64), window[open_row, open_o].view(np.int64))
+        own = [pa.array(np.asarray(rows.column(c))[at]) for c in ("content", "doc_id")]
+        return pa.RecordBatch.from_arrays([*own, pa.array(keys, mask=np.arange(len(at)) < len(some)), lists], ["content", "doc_id", "window", "starts"])
 
     held, n = [], 0
     for batch in batches:
@@ -170,12 +200,13 @@ def _search(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
         yield answer(pa.Table.from_batches(held))
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
+def repeated_spans(docs: DataFrame, search: Callable[[Block], np.ndarray] = compare_neighbours, size: int | None = None) -> DataFrame:
     """Where SPAN-word windows start whose words also occur in a smaller doc_id: doc_id, version, starts.
 
     Surroundings of a minimiser that a smaller doc_id holds in full are settled
     as one.  Of the others one copy each goes into the suffix array, and only
-    where a minimiser has several.
+    where a minimiser has several.  ``search`` finds the repeated windows in
+    blocks of ``size`` suffixes, by default BLOCK.
     """
     spark = docs.sparkSession
     scratch_dir(spark)
@@ -212,7 +243,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     path = scratch_path(spark, "suffixes")
     own.mapInArrow(spelt, "right binary, left binary, content bigint, doc_id bigint").write.parquet(path)
     ordered = spark.read.parquet(path).repartitionByRange("right", "left").sortWithinPartitions("right", "left")
-    found = ordered.mapInArrow(partial(_search, size=BLOCK), "content bigint, doc_id bigint, window bigint, starts array<int>").checkpoint()
+    found = ordered.mapInArrow(partial(_search, size=size or BLOCK, search=search), "content bigint, doc_id bigint, window bigint, starts array<int>").checkpoint()
     # Neighbours on both sides of a border meet by the window they may share.
     border = found.where("window is not null")
     firsts = border.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first != last")

@@ -44,9 +44,8 @@ def invented_rows():
     ]
 
 
-@pytest.mark.parametrize("remove, most", [(remove_repeated, 0), (remove_substrings, 2000), (remove_substrings, 2)])
-def test_equals_a_plain_search(spark, monkeypatch, remove, most):
-    monkeypatch.setattr(substrings, "MOST_PLACES", most)
+@pytest.mark.parametrize("remove", [remove_repeated, remove_substrings])
+def test_equals_a_plain_search(spark, remove):
     rows = invented_rows()
     docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, version int")
     assert sorted((tuple(r) for r in remove(docs, digest=True).collect()), key=repr) == plain(rows)
@@ -74,10 +73,11 @@ def test_index_counts_and_finds():
     assert [f.tolist() for f in found] == [[windows[p[j : j + 50].tobytes()] for j in range(len(p) - 49)] for p in passages]
 
 
-@pytest.mark.parametrize("block", [1, 7, 8192])
-def test_common_passage_with_changing_surroundings(spark, monkeypatch, block):
+@pytest.mark.parametrize("remove, block", [(remove_repeated, 1), (remove_repeated, 7), (remove_repeated, 8192), (remove_substrings, 7), (remove_substrings, 1500)])
+def test_common_passage_with_changing_surroundings(spark, monkeypatch, remove, block):
     """Made-up texts that cut one passage at different places, so that neighbours agree on one side only."""
     monkeypatch.setattr(suffixes, "BLOCK", block)
+    monkeypatch.setattr(substrings, "INDEX_PASSAGES", block)
     rng = np.random.default_rng(4)
     fill = lambda n: " ".join(f"v{x}" for x in rng.integers(0, 10**6, n))
     shared = fill(130).split()
@@ -86,4 +86,4 @@ def test_common_passage_with_changing_surroundings(spark, monkeypatch, block):
         a = int(rng.integers(0, 80))
         rows.append((doc_id, f"{fill(5)} {' '.join(shared[a : a + int(rng.integers(30, 90))])} {fill(5)}"))
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    assert sorted((tuple(r) for r in remove_repeated(docs, digest=True).collect()), key=repr) == plain(rows)
+    assert sorted((tuple(r) for r in remove(docs, digest=True).collect()), key=repr) == plain(rows)
