@@ -7,7 +7,7 @@ forward-backward pass, weighted by line length, give the document's quality.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,9 @@ from clintab.llm.words import slices, split_words, text_bytes
 TRAINING_ROWS = 20_000
 FOLDS, HELD_FOLD = 4, 2
 THRESHOLD = 0.7
-_EPOCHS, _BATCH, _STEP = 12, 64, 0.1
+#: How often they are streamed through the training task.
+ROUNDS = 4
+_BATCH, _STEP = 24, 0.1
 
 _B = np.arange(256)
 _SHAPES = np.stack([
@@ -110,30 +112,39 @@ def _doc_logit(good: np.ndarray, length: np.ndarray, splits: np.ndarray) -> np.n
     return np.log(mean / (1 - mean))
 
 
-def fit(features: np.ndarray, length: np.ndarray, splits: np.ndarray, label: np.ndarray) -> np.ndarray:
-    """Weights, the four label-change scores and the two calibration values, in one vector.
+def fit(pieces: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]], rounds: int) -> np.ndarray | None:
+    """Weights, the four label-change scores and the two calibration values, in one vector; None without texts.
 
-    Each line learns its document's label, every document with equal weight;
-    a logistic curve over the line average is then fitted to the documents' labels.
+    ``pieces`` are line features, line lengths, splits between texts and labels
+    of a few texts each, all texts ``rounds`` times over; one piece is held at a
+    time.  Each line learns its document's label, every document with equal
+    weight; a logistic curve over the line average, as it was when a document
+    was last met, is then fitted to the documents' labels.
     """
-    rng = np.random.default_rng(7)
     w, seen = np.zeros(N_FEATURES + 4), np.full(N_FEATURES + 4, 1e-6)
-    for _ in range(_EPOCHS):
-        for docs in np.array_split(rng.permutation(len(label)), max(1, len(label) // _BATCH)):
-            sizes = np.diff(splits)[docs]
-            own = np.concatenate([[0], np.cumsum(sizes)])
-            at = np.repeat(splits[docs] - own[:-1], sizes) + np.arange(own[-1])
-            x, y, share = features[at], np.repeat(label[docs], sizes), np.repeat(1 / sizes, sizes)
+    logits, labels = [], []
+    for features, length, splits, label in pieces:
+        for i in range(0, len(label), _BATCH):
+            y_doc = label[i : i + _BATCH]
+            a, b = splits[i], splits[i + len(y_doc)]
+            x, own = features[a:b], splits[i : i + len(y_doc) + 1] - a
+            sizes = np.diff(own)
+            y, share = np.repeat(y_doc, sizes), np.repeat(1 / sizes, sizes)
             good, pairs = marginals(x @ w[:N_FEATURES], w[N_FEATURES:].reshape(2, 2), own)
+            logits.append(_doc_logit(good, length[a:b], own))
+            labels.append(y_doc)
             missed = -pairs
             later = np.ones(len(y), bool)
             later[own[:-1]] = False
             missed[later, y[later], y[later]] += 1
-            gradient = np.append(x.T @ ((y - good) * share), (missed * share[:, None, None]).sum(axis=0)) / len(docs) - 1e-4 * w
+            gradient = np.append(x.T @ ((y - good) * share), (missed * share[:, None, None]).sum(axis=0)) / len(y_doc) - 1e-4 * w
             seen += gradient**2
             w += _STEP * gradient / np.sqrt(seen)
-    good, _ = marginals(features @ w[:N_FEATURES], w[N_FEATURES:].reshape(2, 2), splits)
-    logit, curve = _doc_logit(good, length, splits), np.array([1.0, 0.0])
+    if not labels:
+        return None
+    logit, label = np.concatenate(logits), np.concatenate(labels)
+    last = len(label) - len(label) // rounds
+    logit, label, curve = logit[last:], label[last:], np.array([1.0, 0.0])
     x = np.stack([logit, np.ones_like(logit)], axis=1)
     for _ in range(30):  # Newton steps with a small ridge
         p = 1 / (1 + np.exp(-np.clip(x @ curve, -35, 35)))
@@ -144,18 +155,15 @@ def fit(features: np.ndarray, length: np.ndarray, splits: np.ndarray, label: np.
 def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> np.ndarray:
     """Learn from ``labels`` (doc_id, quality); without any labels every text scores even.
 
-    At most about ``rows`` labelled texts are used; one task holds their line features.
+    At most about ``rows`` labelled texts are used, streamed ``ROUNDS`` times through one task.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [(*line_features(b.column("text")), np.asarray(b.column("label"))) for b in slices(batches)]
-        if parts:
-            x, length, splits, label = zip(*parts)
-            ends = np.concatenate([np.diff(s) for s in splits]).cumsum()
-            model = fit(np.concatenate(x), np.concatenate(length), np.append(0, ends), np.concatenate(label))
+        model = fit(((*line_features(b.column("text")), np.asarray(b.column("label"))) for b in slices(batches)), ROUNDS)
+        if model is not None:
             yield pa.RecordBatch.from_arrays([pa.array([model.tolist()])], ["model"])
 
-    chosen = training_texts(docs, labels, "quality", FOLDS, HELD_FOLD, rows)
+    chosen = training_texts(docs, labels, "quality", FOLDS, HELD_FOLD, rows, ROUNDS)
     found = chosen.mapInArrow(run, "model array<double>").collect()
     return np.array(found[0][0]) if found else np.zeros(N_FEATURES + 6)
 
