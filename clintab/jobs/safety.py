@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clintab.plans import safety
-from clintab.session import scratch_path
+from clintab.session import case_sensitive, scratch_path
 from clintab.sources.tables import load_domain, stored
 
 
@@ -123,6 +123,7 @@ def teae_summary_table(spark: SparkSession, data_dir: str, path: str | None = No
     display order (row, then arm); file formats compare names without case,
     so the arm denominator N is stored as N_ARM next to the count n.
     """
+    spark = case_sensitive(spark)
     table = safety.teae_summary_table(_adae(spark, data_dir), load_domain(spark, data_dir, "adsl"))
     written = stored(_stored_summary(table), path or scratch_path(spark, "summary"), ["row_order", "arm"])
     return written.toDF(*table.columns)

@@ -127,3 +127,13 @@ def test_forest_rows_start_with_arm_and_term(spark, sf001):
     assert safety.forest_plot_data(spark, sf001).columns == [
         "TRT01A", "AEDECOD", "n", "total_n", "proportion", "se", "lower", "upper", "position", "pct_label", "overall_n",
     ]
+
+
+@pytest.mark.parametrize("name", ["teae_summary_table"])
+def test_summary_can_be_written_with_its_own_names(spark, sf001, tmp_path, name):
+    table = getattr(jobs, name)(spark, sf001)
+    table.write.parquet(str(tmp_path / "out"))
+    back = table.sparkSession.read.parquet(str(tmp_path / "out"))
+    assert back.columns == table.columns and {"n", "N"} <= set(back.columns)
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, table.collect()))
+    assert spark.conf.get("spark.sql.caseSensitive") == "false"
