@@ -129,7 +129,7 @@ def test_forest_rows_start_with_arm_and_term(spark, sf001):
     ]
 
 
-@pytest.mark.parametrize("name", ["teae_summary_table"])
+@pytest.mark.parametrize("name", ["teae_summary_table", "teae_summary_table_by_study"])
 def test_summary_can_be_written_with_its_own_names(spark, sf001, tmp_path, name):
     table = getattr(jobs, name)(spark, sf001)
     table.write.parquet(str(tmp_path / "out"))
