@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clintab.functions.dates import earliest_day, iso_to_date
+from clintab.operators.records import join_facts
 from clintab.plans.subject_level import KEYS
 
 CONSENT, DEATH = "INFORMED CONSENT OBTAINED", "DEATH"
@@ -132,12 +133,13 @@ def deidentify(tables: dict[str, DataFrame], secret: str, anchor: date) -> dict[
     subject = F.sha2(F.concat_ws("|", F.lit(secret), "STUDYID", "USUBJID"), 256).alias("SUBJECT")
     out = {}
     for name, df in tables.items():
-        own = KEYS if name == "dm" else [*KEYS, f"{name.upper()}SEQ"]
-        rest = [
-            F.date_add(iso_to_date(F.col(c)), F.col("shift")).alias(c) if c.endswith("DTC") else F.col(c)
-            for c in df.columns if c not in (*KEYS, *IDENTIFYING)
-        ]
-        out[name] = df.dropDuplicates(own).join(shifts, KEYS, "left").select("STUDYID", subject, *rest)
+        kept = [c for c in df.columns if c not in (*KEYS, *IDENTIFYING)]
+        dated = df.select(*KEYS, *[iso_to_date(F.col(c)).alias(c) if c.endswith("DTC") else F.col(c) for c in kept])
+        if name == "dm":
+            known = dated.dropDuplicates(KEYS).join(shifts, KEYS, "left")
+        else:
+            known = join_facts(dated, shifts, KEYS, f"{name.upper()}SEQ", once=True)
+        out[name] = known.select("STUDYID", subject, *[F.date_add(c, F.col("shift")).alias(c) if c.endswith("DTC") else F.col(c) for c in kept])
     return out
 
 

@@ -3,7 +3,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from clintab.operators.records import number_rows, pick_per_key, sequence_within
+from clintab.operators.records import BLOCK, join_facts, number_rows, pick_per_key, sequence_within
 
 
 def _skewed_rows(n=3000, seed=7):
@@ -63,3 +63,15 @@ def test_dense_rank_non_null_and_running_count(spark):
     ).orderBy("k", "o").collect()
     assert [(r.r, r.c, r.c2) for r in got] == [
         (2, 1, 1), (None, None, 1), (2, None, 2), (1, None, 2), (None, None, 0), (1, None, 1)]
+
+
+def test_facts_join_records_that_stay_together(spark):
+    few = [(f"k{i % 40}", i // 40) for i in range(400)]
+    many = [("hot", i * BLOCK) for i in range(50)]
+    rows = [*few, *few[:30], *many, (None, 1), ("alone", None)]
+    facts = spark.createDataFrame([(f"k{i}", i) for i in range(39)] + [("hot", -1), ("unused", 0)], "k string, fact int")
+    joined = join_facts(spark.createDataFrame(rows, "k string, n long"), facts, ["k"], "n", once=True).withColumn("task", F.spark_partition_id()).collect()
+    known = {r.k: r.fact for r in facts.collect()}
+    assert sorted(((r.k, r.n, r.fact) for r in joined), key=repr) == sorted(((k, n, known.get(k)) for k, n in set(rows)), key=repr)
+    tasks = {k: {r.task for r in joined if r.k == k} for k, _ in rows}
+    assert all(len(tasks[k]) == 1 for k, _ in few) and len(tasks["hot"]) > 1
