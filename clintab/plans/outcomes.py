@@ -97,16 +97,18 @@ def change_vs_reference(changes: DataFrame, reference: str = "Placebo") -> DataF
         n.alias("n"), F.avg("BASE").alias("base"), F.avg("CHG").alias("chg"), (n * F.var_pop("BASE")).alias("xx"), (n * F.covar_pop("BASE", "CHG")).alias("xy"),
         (n * F.var_pop("CHG")).alias("yy"), (F.min("BASE") < F.max("BASE")).alias("varied"),
     )
-    of_reference = lambda c: F.max(F.when(F.col("TRT01A") == reference, F.col(c)))
-    fits = arms.groupBy("PARAMCD", "VISIT").agg(
-        F.coalesce(of_reference("n"), F.lit(0)).alias("n_ref"), of_reference("base").alias("base_ref"), of_reference("chg").alias("chg_ref"),
-        (F.sum("n") - F.count("*") - 1).alias("free"), F.sum("xx").alias("q"), F.sum("xy").alias("sxy"), F.sum("yy").alias("syy"), F.bool_or("varied").alias("varied"),
-    ).withColumn("slope", F.when((F.col("n_ref") > 0) & (F.col("free") >= 1) & F.col("varied"), F.col("sxy") / F.nullif("q", F.lit(0.0))))
+    # Windows over these few rows, so that the changes are worked out once.
+    together = Window.partitionBy("PARAMCD", "VISIT")
+    of_reference = lambda c: F.max(F.when(F.col("TRT01A") == reference, F.col(c))).over(together)
+    total = lambda c: F.sum(c).over(together)
+    fits = arms.where(F.col("VISIT").isNotNull()).withColumns({
+        "n_ref": F.coalesce(of_reference("n"), F.lit(0)), "base_ref": of_reference("base"), "chg_ref": of_reference("chg"),
+        "free": total("n") - F.count("*").over(together) - 1, "q": total("xx"), "sxy": total("xy"), "syy": total("yy"), "varied": F.bool_or("varied").over(together),
+    }).withColumn("slope", F.when((F.col("n_ref") > 0) & (F.col("free") >= 1) & F.col("varied"), F.col("sxy") / F.nullif("q", F.lit(0.0))))
     apart = F.col("base") - F.col("base_ref")
     noise = F.greatest(F.lit(0.0), F.col("syy") - F.col("slope") * F.col("sxy")) / F.nullif("free", F.lit(0))
     spread = F.try_divide(F.lit(1.0), F.col("n")) + F.try_divide(F.lit(1.0), F.col("n_ref")) + apart * apart / F.nullif("q", F.lit(0.0))
-    rows = arms.select("PARAMCD", "VISIT", "TRT01A", "n", "base", "chg").where(F.col("TRT01A") != reference).join(fits, ["PARAMCD", "VISIT"])
-    return rows.select(
+    return fits.where(F.col("TRT01A") != reference).select(
         "PARAMCD", "VISIT", "TRT01A", "n", "n_ref", "slope", (F.col("chg") - F.col("chg_ref") - F.col("slope") * apart).alias("diff"),
         F.when(F.col("slope").isNotNull(), F.sqrt(noise * spread)).alias("se"),
     ).withColumns({"lower": F.col("diff") - Z_95 * F.col("se"), "upper": F.col("diff") + Z_95 * F.col("se")})

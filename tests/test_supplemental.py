@@ -59,3 +59,9 @@ def test_adjusted_differences_equal_least_squares(spark):
     for k in (("SYSBP", "Week 2", "High"), ("TEMP", "Week 1", "High")):
         assert tuple(got[k])[5:] == (None,) * 5
     assert len(got) == 4
+
+
+def test_changes_are_read_once(spark):
+    rows = spark.createDataFrame([("PULSE", "Week 1", "Placebo", 60.0, 1.0)], "PARAMCD string, VISIT string, TRT01A string, BASE double, CHG double")
+    plan = change_vs_reference(rows)._jdf.queryExecution().analyzed().toString()
+    assert plan.count("LogicalRDD") + plan.count("LocalRelation") == 1
