@@ -4,11 +4,12 @@ from datetime import date
 from math import exp, isclose, sqrt
 
 import pytest
+from pyspark.sql import functions as F
 
 from clintab.plans.analysis_tables import build_adae, build_advs, vital_signs_change_table
 from clintab.plans.baseline import demographics_table
 from clintab.plans.outcomes import days_to_first_event, kaplan_meier, risk_vs_reference
-from clintab.plans.review import compare_tables, conformance_report, cut_report, cut_tables
+from clintab.plans.review import compare_tables, conformance_report, cut_report, cut_tables, deidentify
 
 ID = "STUDYID string, USUBJID string"
 
@@ -155,3 +156,18 @@ def test_comparison_lists_differing_values_and_lone_keys(spark):
     assert compare_tables(base, base, keys).count() == 0
     with pytest.raises(ValueError, match="columns differ"):
         compare_tables(base, other.drop("v"), keys)
+
+
+def test_records_of_a_subject_are_dealt_together(spark):
+    names = [f"s{i}" for i in range(20)]
+    vs = _table(spark, [(s, n, code, "Week 1", 60.0, "2020-01-12") for s in names for n, code in enumerate(["PULSE", "TEMP", "SYSBP", "DIASBP"])], "VSSEQ long, VSTESTCD string, VISIT string, VSSTRESN double, VSDTC string")
+    ex = _doses(spark, [(s, 1, "2020-01-05", None) for s in names])
+    dm = _table(spark, [(s, "2020-01-05", None) for s in names], "RFSTDTC string, DMDTC string")
+    merged = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        for table, subject in ((build_advs(vs, ex), "USUBJID"), (deidentify({"dm": dm, "vs": vs}, "key", date(2000, 1, 1))["vs"], "SUBJECT")):
+            tasks = table.select(subject, F.spark_partition_id().alias("task")).groupBy(subject).agg(F.count_distinct("task").alias("tasks")).collect()
+            assert len(tasks) == len(names) and {r.tasks for r in tasks} == {1}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", merged)
