@@ -72,6 +72,9 @@ def test_baseline_is_the_last_result_up_to_the_first_dose(spark):
     table = _rows(vital_signs_change_table(advs, _arms(spark, a="Drug", b="Drug", c="Drug")))
     assert table == [("Drug", "PULSE", "Week 1", 2, 57.0, 1.5, pytest.approx(sqrt(40.5)), 1.5, -3.0, 6.0)]
     assert [r.chg_sd for r in vital_signs_change_table(advs, _arms(spark, a="Drug", c=None)).collect()] == [None]
+    # Arms that the records already carry give the same table.
+    doses = _doses(spark, [("a", 1, "2020-01-05", None), ("c", 1, "2020-01-05", None)])
+    assert _rows(vital_signs_change_table(build_advs(_vitals(spark), doses, _arms(spark, a="Drug", b="Drug", c="Drug")))) == table
 
 
 def test_survival_steps_down_at_events_and_can_reach_zero(spark):
