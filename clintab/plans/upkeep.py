@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clintab.plans.disposition import build_ds, subject_id
+from clintab.plans.disposition import subject_id, with_row_columns, with_subject_columns
 from clintab.session import scratch_path
 from clintab.sources.tables import written
 from clintab.sources.versions import part_of, read_table, write_table
@@ -34,30 +34,43 @@ def _parts(df: DataFrame, keys: Sequence[str], buckets: int) -> list[int]:
 
 def replace_subjects(
     spark: SparkSession, path: str, rows: DataFrame, keys: Sequence[str],
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int = DEFAULT_BUCKETS, touched: DataFrame | None = None,
 ) -> None:
     """Replace all stored rows of the subjects present in ``rows`` by ``rows``.
 
-    Only the parts holding those subjects are read and written.
+    Only the parts holding those subjects are written.  ``touched`` has their
+    keys, if the caller knows them; ``rows`` are then computed only once, as
+    they are written, and need not be stored before.
     """
     current = read_table(spark, path)
     if current is None:
         write_table(rows, path, keys, buckets)
         return
-    new = written(rows, scratch_path(spark, "upsert"))
-    touched = _parts(new, keys, buckets)
-    if touched:
-        kept = current.where(part_of(keys, buckets).isin(touched)).join(new.select(*keys).distinct(), list(keys), "left_anti")
-        write_table(kept.select(*current.columns).unionByName(new.select(*current.columns)), path, keys, buckets, touched)
+    if touched is None:
+        touched = rows = written(rows, scratch_path(spark, "upsert"))
+    parts = _parts(touched, keys, buckets)
+    if parts:
+        # One shuffle, by part, serves both the choice of a subject's rows and the write.
+        part = part_of(keys, buckets)
+        stored = current.where(part.isin(parts)).withColumn("_new", F.lit(0))
+        both = stored.unionByName(rows.select(*current.columns).withColumn("_new", F.lit(1))).repartition(part)
+        newest = F.max("_new").over(Window.partitionBy(part, *keys))
+        merged = both.withColumn("_newest", newest).where("_new = _newest").select(*current.columns)
+        write_table(merged, path, keys, buckets, parts)
 
 
 def rebuild_ds_subjects(
     raw_rows: DataFrame, touched: DataFrame, study_ct: DataFrame, corrected: bool = False
 ) -> DataFrame:
-    """build_ds over every raw entry of the touched subjects (row_id kept)."""
-    ids = touched.select(F.col("USUBJID").alias("_touched")).distinct()
-    mine = raw_rows.join(ids, subject_id(F.col("PATNUM")) == F.col("_touched"), "left_semi").dropDuplicates(["row_id"])
-    return build_ds(mine, study_ct, corrected)
+    """build_ds over every raw entry of the touched subjects (row_id kept).
+
+    Entries are shuffled once, by subject: picking the touched subjects,
+    dropping repeated entries and the steps within a subject all use that.
+    """
+    ids = touched.select(F.col("USUBJID").alias("_touched"))
+    mine = raw_rows.join(ids, subject_id(F.col("PATNUM")) == F.col("_touched"), "left_semi")
+    rows = with_row_columns(mine, study_ct, corrected).dropDuplicates(["USUBJID", "row_id"])
+    return with_subject_columns(rows, corrected)
 
 
 def apply_ds_increment(
@@ -70,9 +83,10 @@ def apply_ds_increment(
     raw entries (history and increment, identified by row_id), so its
     sequence numbers, study days and visit numbers shift as they should.
     """
-    touched = increment.select(subject_id(F.col("PATNUM")).alias("USUBJID")).distinct()
+    subjects = increment.select(subject_id(F.col("PATNUM")).alias("USUBJID")).distinct()
+    touched = written(subjects, scratch_path(spark, "touched"))
     rebuilt = rebuild_ds_subjects(raw_history.unionByName(increment), touched, study_ct, corrected)
-    replace_subjects(spark, path, rebuilt, ["USUBJID"], buckets)
+    replace_subjects(spark, path, rebuilt, ["USUBJID"], buckets, touched)
 
 
 def refresh_table(spark: SparkSession, path: str, current: DataFrame, keys: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> dict:

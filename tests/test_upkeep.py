@@ -1,11 +1,12 @@
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from clintab.jobs import upkeep as jobs
 from clintab.plans import disposition
-from clintab.plans.upkeep import apply_ds_increment, refresh_table, write_bucketed
+from clintab.plans.upkeep import apply_ds_increment, rebuild_ds_subjects, refresh_table, write_bucketed
 from clintab.sources import versions
 from clintab.sources.tables import load_tables
 from clintab.sources.versions import read_table, write_table
@@ -49,6 +50,23 @@ def test_upsert_touches_only_affected_buckets_and_is_idempotent(spark, sf001, tm
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in full.collect())
 
 
+def test_rebuild_shuffles_entries_once_and_counts_repeats_once(spark, sf001):
+    raw, ct = load_tables(spark, sf001, "ds_raw", "study_ct")
+    touched = raw.where("row_id % 7 = 0").select(disposition.subject_id(F.col("PATNUM")).alias("USUBJID"))
+    rebuilt = rebuild_ds_subjects(raw.unionByName(raw), touched, ct)
+    want = disposition.build_ds(raw, ct).join(touched, "USUBJID", "left_semi").select(*rebuilt.columns)
+    assert sorted(map(tuple, rebuilt.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+    # Large sets of touched subjects aren't broadcast.
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = rebuild_ds_subjects(raw, touched, ct)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    shuffled_by = re.findall(r"Exchange hashpartitioning\((\w+)", plan)
+    assert sorted(shuffled_by) == ["_touched", "concat", "spelling", "term"]
+
+
 def test_refresh_inserts_changes_deletes_and_settles(spark, tmp_path):
     cols = "STUDYID string, USUBJID string, v string"
     old = spark.createDataFrame([("T", "a", "1"), ("T", "b", "1"), ("T", "gone", "1")], cols)
